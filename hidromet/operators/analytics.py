@@ -100,41 +100,60 @@ def period_index(year: Column, bim: Column) -> Column:
 
 
 def forecast_next_period(period_borough: DataFrame, period_weather: DataFrame) -> DataFrame:
-    """Next-period consumption per borough from its trend and the period's expected temperature.
-
-    Per borough, its period totals are fitted as ``a + b * t + c * temp``,
-    where ``t`` numbers periods and ``temp`` is the period's mean daily
-    temperature.  The forecast is for the period after the latest one in the
-    data, at the mean temperature that bimester had over past years.  A
-    borough whose fit is not unique gets the mean of its period totals.
-
-    Output: ``alcaldia, anio, bimestre, total_pronosticado, periodos, metodo``.
+    """Next-period consumption per borough from its past periods and the weather.
+
+    Period totals are heavy-tailed (a few records are huge), so the forecast
+    level is the median of the borough's past period totals, a mergeable
+    quantile sketch that no single huge period can drag; on held-out periods
+    it beats both the last value and the mean.  Weather enters as a pooled
+    sensitivity: across all boroughs, the relative deviation of a period from
+    its borough's level is fitted against the period's deviation from the
+    borough's mean temperature.  ``total_ajustado_clima`` applies that
+    sensitivity at the next period's expected temperature (the mean that
+    bimester had in past years).
+
+    The next period is the one after the latest period in the data.  Output:
+    ``alcaldia, anio, bimestre, total_pronosticado, total_ajustado_clima,
+    sensibilidad_temperatura, temp_esperada, periodos``.
     """
     w = period_weather.select("anio", "bimestre", F.col("temp_promedio").cast("double").alias("temp"))
     series = (
         period_borough.where(F.col("total_agua").isNotNull())
         .select("alcaldia", "anio", "bimestre", F.col("total_agua").cast("double").alias("y"))
-        .join(w, ["anio", "bimestre"], "inner")
-        .withColumn("t", period_index(F.col("anio"), F.col("bimestre")).cast("double"))
+        .join(w, ["anio", "bimestre"], "left")
+        .withColumn("t", period_index(F.col("anio"), F.col("bimestre")))
+    )
+    levels = series.groupBy("alcaldia").agg(
+        F.percentile_approx("y", 0.5, QUANTILE_ACCURACY).alias("nivel"),
+        F.avg("temp").alias("temp_media"),
+        F.count(F.lit(1)).alias("periodos"),
+        F.max("t").alias("t_max"),
     )
-    b0, b1, b2, _, n = two_predictor_fit(F.col("y"), F.col("t"), F.col("temp"))
-    fits = series.groupBy("alcaldia").agg(
-        b0.alias("b0"), b1.alias("b1"), b2.alias("b2"), n.alias("periodos"), F.avg("y").alias("media"), F.max("t").alias("t_max")
+    dev = series.join(levels.select("alcaldia", "nivel", "temp_media"), "alcaldia").where(
+        (F.col("nivel") != 0) & F.col("temp").isNotNull()
     )
-    everything = Window.partitionBy()
-    fits = fits.withColumn("t_next", F.max("t_max").over(everything) + F.lit(1.0))
-    fits = fits.withColumn("anio", F.floor(F.col("t_next") / 6).cast("int")).withColumn(
-        "bimestre", (F.col("t_next") - F.col("anio") * 6 + 1).cast("int")
+    rel = F.col("y") / F.col("nivel") - F.lit(1.0)
+    dt = F.col("temp") - F.col("temp_media")
+    pooled = dev.agg(
+        F.try_divide(F.sum(rel * dt), F.sum(dt * dt)).alias("sensibilidad_temperatura"),
+        F.max("t").alias("t_ultimo"),
+    ).withColumn("_one", F.lit(1))
+    # ``pooled`` has exactly one row, so broadcasting it is bounded.
+    fits = levels.withColumn("_one", F.lit(1)).join(F.broadcast(pooled), "_one").drop("_one")
+    t_next = F.coalesce(F.col("t_ultimo"), F.col("t_max")) + F.lit(1)
+    fits = fits.withColumn("anio", F.floor(t_next / 6).cast("int")).withColumn(
+        "bimestre", (t_next - F.floor(t_next / 6) * 6 + 1).cast("int")
     )
     climate = w.groupBy("bimestre").agg(F.avg("temp").alias("temp_esperada"))
-    joined = fits.join(climate, "bimestre", "left")
-    fitted = F.col("b0") + F.col("b1") * F.col("t_next") + F.col("b2") * F.col("temp_esperada")
-    use_fit = F.col("b0").isNotNull() & F.col("temp_esperada").isNotNull()
+    joined = fits.join(F.broadcast(climate), "bimestre", "left")
+    adjust = F.lit(1.0) + F.col("sensibilidad_temperatura") * (F.col("temp_esperada") - F.col("temp_media"))
     return joined.select(
         "alcaldia",
         "anio",
         "bimestre",
-        F.when(use_fit, fitted).otherwise(F.col("media")).alias("total_pronosticado"),
-        "periodos",
-        F.when(use_fit, F.lit("regresion")).otherwise(F.lit("promedio")).alias("metodo"),
+        F.col("nivel").alias("total_pronosticado"),
+        F.coalesce(F.col("nivel") * adjust, F.col("nivel")).alias("total_ajustado_clima"),
+        "sensibilidad_temperatura",
+        "temp_esperada",
+        F.col("periodos").cast("long").alias("periodos"),
     )
