@@ -1,12 +1,18 @@
 """Dimensions, surrogate keys and insert-only dimension loads.
 
-Dimension rows are unique by natural key.  Surrogate keys are consecutive
-integers with no meaning; they are assigned without sending the dimension
-through one task: rows are range-partitioned on the natural key, numbered
-within their partition, and shifted by the sizes of the partitions before them
-(a table with one row per partition, so its broadcast is bounded by the
-partition count).  The partitioned rows are checkpointed first, so both passes
-see the same partitions.
+Dimension rows are unique by natural key.  ``dimension_candidates`` finds the
+rows of all three dimensions in one pass over the consumption records (one
+aggregation with three grouping sets) plus one pass over the weather dates,
+and checkpoints that small result, so the records are read once for every
+dimension.
+
+Surrogate keys are consecutive integers with no meaning.  A dimension of at
+most ``SINGLE_TASK_KEY_ROWS`` rows is numbered by one window; a larger one is
+numbered without passing through one task: rows are range-partitioned on the
+natural key, numbered within their partition, and shifted by the sizes of the
+partitions before them (a table with one row per partition, so its broadcast
+is bounded by the partition count).  The partitioned rows are checkpointed
+first, so both passes see the same partitions.
 """
 
 from __future__ import annotations
@@ -17,6 +23,9 @@ from pyspark.sql import functions as F
 from hidromet.functions.periods import bimester
 from hidromet.session import shared_dir
 
+# Largest dimension numbered by a single window task.
+SINGLE_TASK_KEY_ROWS = 1_000_000
+
 
 def date_spine(consumption: DataFrame, weather: DataFrame) -> DataFrame:
     """Distinct non-NULL dates observed in either source: ``fecha``.  No calendar filling."""
@@ -54,13 +63,19 @@ def dev_index_rows(consumption: DataFrame) -> DataFrame:
     return consumption.where(F.col("indice_des").isNotNull()).select("indice_des").distinct()
 
 
-def assign_surrogate_keys(df: DataFrame, id_col: str, order_cols: list[str], start: int = 1) -> DataFrame:
+def assign_surrogate_keys(df: DataFrame, id_col: str, order_cols: list[str], start: int = 1, rows: int | None = None) -> DataFrame:
     """Add ``id_col``: consecutive integers from ``start`` in ``order_cols`` order.
 
-    Rows are range-partitioned and checkpointed, so the partition sizes and the
+    ``rows`` is the frame's row count when already known.  Up to
+    ``SINGLE_TASK_KEY_ROWS`` rows one window numbers them; beyond that, rows are
+    range-partitioned and checkpointed, so the partition sizes and the
     numbering come from the same partitions, and every partition is numbered by
     its own task.
     """
+    n = df.count() if rows is None else rows
+    if n <= SINGLE_TASK_KEY_ROWS:
+        keyed = df.withColumn(id_col, (F.lit(start) + F.row_number().over(Window.orderBy(*order_cols)) - F.lit(1)).cast("int"))
+        return keyed.select(id_col, *df.columns)
     shared_dir(df.sparkSession)
     parts = df.repartitionByRange(*order_cols).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -77,6 +92,69 @@ def assign_surrogate_keys(df: DataFrame, id_col: str, order_cols: list[str], sta
     return keyed.select(id_col, *[c for c in df.columns])
 
 
+def dimension_candidates(consumption: DataFrame, weather: DataFrame) -> DataFrame:
+    """Rows of all three dimensions, tagged by ``conjunto`` (``fecha``, ``ubicacion``, ``indice``).
+
+    One aggregation over the records with three grouping sets (date; borough
+    and neighbourhood, with mean coordinates; class) and the distinct weather
+    dates.  NULL keys are dropped; the result is checkpointed, because every
+    dimension is cut from it.
+    """
+    shared_dir(consumption.sparkSession)
+    c = consumption.select(
+        F.col("fecha_referencia").alias("fecha"), "alcaldia", "colonia", "indice_des", "latitud", "longitud"
+    )
+    sets = c.groupingSets([["fecha"], ["alcaldia", "colonia"], ["indice_des"]], "fecha", "alcaldia", "colonia", "indice_des")
+    grouped = sets.agg(
+        F.avg("latitud").alias("latitud"),
+        F.avg("longitud").alias("longitud"),
+        F.when(F.grouping("fecha") == 0, F.lit("fecha"))
+        .when(F.grouping("alcaldia") == 0, F.lit("ubicacion"))
+        .otherwise(F.lit("indice"))
+        .alias("conjunto"),
+    )
+    kept = grouped.where(
+        ((F.col("conjunto") == "fecha") & F.col("fecha").isNotNull())
+        | ((F.col("conjunto") == "ubicacion") & F.col("alcaldia").isNotNull() & F.col("colonia").isNotNull())
+        | ((F.col("conjunto") == "indice") & F.col("indice_des").isNotNull())
+    )
+    weather_dates = (
+        weather.select(F.to_date("fecha_hora").alias("fecha"))
+        .where(F.col("fecha").isNotNull())
+        .distinct()
+        .select(
+            "fecha",
+            F.lit(None).cast("string").alias("alcaldia"),
+            F.lit(None).cast("string").alias("colonia"),
+            F.lit(None).cast("string").alias("indice_des"),
+            F.lit(None).cast(kept.schema["latitud"].dataType).alias("latitud"),
+            F.lit(None).cast(kept.schema["longitud"].dataType).alias("longitud"),
+            F.lit("fecha").alias("conjunto"),
+        )
+    )
+    return kept.unionByName(weather_dates).checkpoint(eager=True)
+
+
+def dimensions_from_candidates(candidates: DataFrame) -> dict[str, DataFrame]:
+    """The three keyed dimensions cut from ``dimension_candidates``.
+
+    Row counts per set come from the small checkpointed table; dates seen in
+    both inputs count twice there, which only makes the bound stricter.
+    """
+    sizes = {r["conjunto"]: r["count"] for r in candidates.groupBy("conjunto").count().collect()}
+    def part(name: str) -> DataFrame:
+        return candidates.where(F.col("conjunto") == name)
+
+    dates = part("fecha").select("fecha").distinct()
+    places = part("ubicacion").select("alcaldia", "colonia", "latitud", "longitud")
+    classes = part("indice").select("indice_des")
+    return {
+        "dim_tiempo": assign_surrogate_keys(time_attributes(dates), "id_tiempo", ["fecha"], rows=sizes.get("fecha", 0)),
+        "dim_ubicacion": assign_surrogate_keys(places, "id_ubicacion", ["alcaldia", "colonia"], rows=sizes.get("ubicacion", 0)),
+        "dim_indice_des": assign_surrogate_keys(classes, "id_indice_des", ["indice_des"], rows=sizes.get("indice", 0)),
+    }
+
+
 def build_dim_time(dates: DataFrame) -> DataFrame:
     """``dim_tiempo``: ``id_tiempo, fecha, anio, mes, dia, bimestre``."""
     return assign_surrogate_keys(time_attributes(dates), "id_tiempo", ["fecha"])

@@ -12,23 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hidromet.operators.dimensions import (
-    build_dim_dev_index,
-    build_dim_location,
-    build_dim_time,
-    date_spine,
-)
+from hidromet.operators.dimensions import dimension_candidates, dimensions_from_candidates
 from hidromet.operators.facts import FACT_COLUMNS, accepted_consumption, daily_weather
 from hidromet.operators.quality import bounded_broadcast
 from hidromet.schemas import MEASURES
 
 
 def build_dimensions(consumption: DataFrame, weather: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "dim_tiempo": build_dim_time(date_spine(consumption, weather)),
-        "dim_ubicacion": build_dim_location(consumption),
-        "dim_indice_des": build_dim_dev_index(consumption),
-    }
+    """The three keyed dimensions, from one pass over each input."""
+    return dimensions_from_candidates(dimension_candidates(consumption, weather))
 
 
 def build_fact_consumption(consumption: DataFrame, dim_time: DataFrame, dim_location: DataFrame, dim_dev_index: DataFrame) -> DataFrame:
