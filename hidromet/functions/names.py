@@ -13,9 +13,10 @@ Two keys exist because two consumers match names differently:
 Spark has no Unicode normalisation function, so ``normalize_key`` applies a
 ``translate`` table generated once, on the driver, from Python's
 ``unicodedata``: every code point whose decomposition, once its marks are
-removed, is a single different character maps to that character.  Composed
-and decomposed spellings then meet, and the whole key stays a chain of JVM
-string functions with no Python in the data path.
+removed, is a single ASCII letter or digit maps to it.  Any other character
+ends up a separator in the key whatever its decomposition, so it needs no
+entry.  Composed and decomposed spellings then meet, and the whole key stays a
+chain of JVM string functions with no Python in the data path.
 """
 
 from __future__ import annotations
@@ -48,12 +49,7 @@ def _strip_marks(text: str) -> str:
 @functools.lru_cache(maxsize=1)
 def decomposition_table() -> tuple[str, str]:
     """``(from, to)`` strings for ``translate``: characters whose canonical
-    decomposition without combining marks is one other character.
-
-    Characters that decompose into several base characters keep their
-    composed form; none of them decomposes into a letter or digit of
-    ``a-z0-9`` plus marks, so the key treats both forms as separators alike.
-    """
+    decomposition without combining marks is one ASCII letter or digit."""
     src, dst = [], []
     for cp in range(sys.maxunicode + 1):
         if 0xD800 <= cp <= 0xDFFF:
@@ -62,7 +58,7 @@ def decomposition_table() -> tuple[str, str]:
         if unicodedata.decomposition(ch) == "":
             continue
         base = _strip_marks(ch)
-        if len(base) == 1 and base != ch:
+        if len(base) == 1 and base != ch and base.isascii() and base.isalnum():
             src.append(ch)
             dst.append(base)
     return "".join(src), "".join(dst)
