@@ -58,3 +58,21 @@ def normalize_names(spark: SparkSession, folder: str) -> DataFrame:
     polygons = features(spark, folder).select("nombre")
     names = records.unionByName(polygons).distinct()
     return names.withColumn("clave", normalize_key(F.col("nombre")))
+
+
+def borough_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Borough spellings of the fact rows grouped by their loose map key.
+
+    One row per key: ``variantes`` distinct spellings, ``registros`` fact
+    rows, and the first and last spelling in binary order, so a reviewer sees
+    which spellings one borough arrives under without gathering them into one
+    list.  Keys with more spellings come first.
+    """
+    facts = inputs.fact_rows(spark, folder).withColumn("clave", normalize_key(F.col("alcaldia")))
+    grouped = facts.groupBy("clave").agg(
+        F.count_distinct("alcaldia").alias("variantes"),
+        F.count(F.lit(1)).alias("registros"),
+        F.min("alcaldia").alias("primera_variante"),
+        F.max("alcaldia").alias("ultima_variante"),
+    )
+    return grouped.orderBy(F.col("variantes").desc(), F.col("clave"))

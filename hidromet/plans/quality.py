@@ -100,3 +100,41 @@ def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
 
 CHECK_CONSTRAINTS_SQL = """SELECT * FROM (VALUES ('dim_tiempo', 0::BIGINT), ('dim_ubicacion', 0::BIGINT),
     ('dim_indice_des', 0::BIGINT), ('fact_consumo_agua', 0::BIGINT), ('fact_clima', 0::BIGINT)) t(tabla, violaciones)"""
+
+
+# Plausible ranges of a reading; the feed writes sensor errors as 999.9 or
+# -99.9 degrees, humidity outside 0..100 and negative rain.
+TEMP_MIN_C = -50
+TEMP_MAX_C = 60
+HUMIDITY_MIN = 0
+HUMIDITY_MAX = 100
+
+
+def weather_sensor_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day with readings: how many readings carry an implausible value, by kind.
+
+    The daily weather table keeps such values as given, so this report shows
+    which days they distort.  Only days with at least one flagged reading are
+    listed.  Columns: ``fecha, lecturas, temperatura_fuera_de_rango,
+    humedad_fuera_de_rango, lluvia_negativa``.
+    """
+    readings = inputs.weather_staging(spark, folder).where(F.col("fecha_hora").isNotNull())
+    t, h, r = F.col("temperatura"), F.col("humedad_relativa"), F.col("lluvia")
+    daily = readings.groupBy(F.to_date("fecha_hora").alias("fecha")).agg(
+        F.count(F.lit(1)).alias("lecturas"),
+        F.count_if((t < TEMP_MIN_C) | (t > TEMP_MAX_C)).alias("temperatura_fuera_de_rango"),
+        F.count_if((h < HUMIDITY_MIN) | (h > HUMIDITY_MAX)).alias("humedad_fuera_de_rango"),
+        F.count_if(r < 0).alias("lluvia_negativa"),
+    )
+    flagged = (F.col("temperatura_fuera_de_rango") + F.col("humedad_fuera_de_rango") + F.col("lluvia_negativa")) > 0
+    return daily.where(flagged).orderBy("fecha")
+
+
+WEATHER_SENSOR_ERRORS_SQL = f"""SELECT * FROM (
+    SELECT CAST(fecha_hora AS DATE) AS fecha, count(*) AS lecturas,
+           count(*) FILTER (WHERE temperatura < {TEMP_MIN_C} OR temperatura > {TEMP_MAX_C}) AS temperatura_fuera_de_rango,
+           count(*) FILTER (WHERE humedad_relativa < {HUMIDITY_MIN} OR humedad_relativa > {HUMIDITY_MAX}) AS humedad_fuera_de_rango,
+           count(*) FILTER (WHERE lluvia < 0) AS lluvia_negativa
+    FROM clima_crudo WHERE fecha_hora IS NOT NULL GROUP BY 1)
+WHERE temperatura_fuera_de_rango + humedad_fuera_de_rango + lluvia_negativa > 0
+ORDER BY fecha"""

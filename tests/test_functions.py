@@ -58,3 +58,14 @@ def test_exact_rounded_mean_is_exact(spark, pairs, digits):
 def test_exact_rounded_mean_without_values_is_null(spark):
     df = spark.createDataFrame([(None, 0), (Decimal("1.5"), 0)], "s decimal(34,10), n long")
     assert [r.r for r in df.select(exact_rounded_mean(F.col("s"), F.col("n"), 10).alias("r")).collect()] == [None, None]
+
+
+def test_name_variants_group_by_key(spark, data_dir):
+    from hidromet.plans import inputs, maps
+
+    folder = f"{data_dir}/odd"
+    got = {r.clave: (r.variantes, r.registros, r.primera_variante, r.ultima_variante) for r in maps.borough_name_variants(spark, folder).collect()}
+    want = {}
+    for r in inputs.fact_rows(spark, folder).select("alcaldia").collect():
+        want.setdefault(brute_key(r.alcaldia), []).append(r.alcaldia)
+    assert got == {k: (len(set(v)), len(v), min(v), max(v)) for k, v in want.items()}

@@ -115,3 +115,24 @@ def test_quarantine_reasons(spark, golden):
     assert got == ["colonia", "indice_des"]
     rec = reports.load_reconciliation(spark, golden).first()
     assert (rec.filas_staging, rec.filas_hecho, rec.filas_descartadas) == (10, 8, 2)
+
+
+def test_sensor_errors_and_name_variants(spark, golden):
+    from hidromet.plans import quality as q
+
+    assert q.weather_sensor_errors(spark, golden).count() == 0
+    variants = maps.borough_name_variants(spark, golden).collect()
+    assert {(r.clave, r.variantes, r.registros) for r in variants} == {("coyoacan", 1, 3), ("tlahuac", 1, 4), ("milpa alta", 1, 1)}
+
+
+def test_json_export_keeps_nulls_as_null(spark, golden):
+    import glob
+    import json
+
+    target = tempfile.mkdtemp(prefix="json-") + "/out"
+    back = dashboard.export_report_json(spark, golden, target)
+    lines = [json.loads(line) for path in sorted(glob.glob(f"{target}/part-*")) for line in open(path, encoding="utf-8")]
+    milpa = next(o for o in lines if o["alcaldia"] == "Milpa Alta")
+    assert milpa == {"alcaldia": "Milpa Alta", "total_agua": None, "consumo_promedio": None, "registros": 1, "ranking": 1}
+    assert isinstance(next(o for o in lines if o["alcaldia"] == "Coyoacán")["total_agua"], float)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in dashboard.borough_ranking(spark, golden).collect())
