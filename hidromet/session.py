@@ -25,8 +25,18 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:
             configured = None
     if not configured:
-        configured = tempfile.mkdtemp(prefix="hidromet-")
-        spark.conf.set(CHECKPOINT_KEY, configured)
+        current = spark.sparkContext.getCheckpointDir()
+        if current:
+            # Already chosen earlier in this session: keep using its parent folder.
+            configured = current.rsplit("/", 1)[0]
+        else:
+            configured = tempfile.mkdtemp(prefix="hidromet-")
+            try:
+                spark.conf.set(CHECKPOINT_KEY, configured)
+            except Exception:
+                # Some sessions refuse runtime changes to core settings; the
+                # checkpoint directory below is what the jobs rely on.
+                pass
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
