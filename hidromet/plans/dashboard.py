@@ -7,14 +7,15 @@ averages.  ``ranking`` numbers boroughs by total, NULL first, ties by name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hidromet.operators import rankings
 from hidromet.operators import reports as rep
 from hidromet.operators.maps import lookup_borough as lookup
 from hidromet.plans import inputs
-from hidromet.plans.sql import FACT_CTE, PERIOD_REPORT_CTE, as_double, grouped_cte, rollup_select
+from hidromet.functions.periods import period_filter
+from hidromet.plans.sql import FACT_CTE, as_double, grouped_cte, rollup_select
 from hidromet.sources.sinks import export_report_json as export_json
 from hidromet.session import scratch_path
 
@@ -133,8 +134,6 @@ def dashboard_snapshot(spark: SparkSession, folder: str, b: int | None = None, l
     report and the per-period borough aggregate are each computed once and
     shared by the reports built on them.
     """
-    from hidromet.functions.periods import period_filter
-
     report = inputs.period_report(spark, folder)
     borough = inputs.period_borough(spark, folder)
     dev = inputs.period_dev_index(spark, folder)
@@ -151,8 +150,6 @@ def dashboard_snapshot(spark: SparkSession, folder: str, b: int | None = None, l
         ("indice", dev_roll, rankings.total_order(["indice_des"])),
         ("correlacion", rep.weather_correlation(report, b), [F.lit(1)]),
     ]
-    from pyspark.sql import Window
-
     out = None
     for name, df, order in parts:
         shown = rep.as_report(df)

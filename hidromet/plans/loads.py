@@ -15,7 +15,8 @@ from hidromet.operators.dimensions import insert_if_absent, location_rows
 from hidromet.plans import inputs
 from hidromet.plans import warehouse as wh_mod
 from hidromet.plans.sql import DAY_CTE, FACT_CTE
-from hidromet.schemas import DIM_UBICACION
+from hidromet.operators.warehouse_tables import consumption_rows, weather_days
+from hidromet.schemas import DIM_UBICACION, MEASURES
 from hidromet.session import scratch_path
 from hidromet.sources.sinks import cast_to
 from hidromet.sources.tables import read_table
@@ -114,9 +115,6 @@ def build_dim_dev_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_fact_consumption(spark: SparkSession, folder: str) -> DataFrame:
     """The published consumption fact, shown by natural keys with its eight measures."""
-    from hidromet.operators.warehouse_tables import consumption_rows
-    from hidromet.schemas import MEASURES
-
     rows = consumption_rows(session_warehouse(spark, folder))
     return rows.select("id_fact", "fecha", "alcaldia", "colonia", "indice_des", *MEASURES)
 
@@ -131,8 +129,6 @@ WHERE fecha_referencia IS NOT NULL AND alcaldia IS NOT NULL AND colonia IS NOT N
 
 def build_fact_weather(spark: SparkSession, folder: str) -> DataFrame:
     """The published daily weather fact, shown by date, measures as doubles."""
-    from hidromet.operators.warehouse_tables import weather_days
-
     days = weather_days(session_warehouse(spark, folder))
     return days.select(
         "id_fact_clima",

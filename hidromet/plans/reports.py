@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hidromet.functions.periods import period_filter
 from hidromet.operators import rankings
 from hidromet.operators import reports as rep
-from hidromet.operators.facts import dropped_consumption
+from hidromet.operators.facts import dropped_consumption, keys_present
 from hidromet.plans import inputs
 from hidromet.plans.sql import (
     DAY_CTE,
@@ -314,8 +314,6 @@ GROUP BY ALL"""
 
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """One row: staging rows = fact rows + quarantined rows, counted in one pass."""
-    from hidromet.operators.facts import keys_present
-
     staged = inputs.consumption_staging(spark, folder)
     return staged.agg(
         F.count(F.lit(1)).alias("filas_staging"),

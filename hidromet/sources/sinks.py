@@ -24,7 +24,8 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.schema(schema).parquet(path) if not partition_by else df.sparkSession.read.parquet(path)
+    stored = df.sparkSession.read.parquet(path)
+    return stored.select(*[F.col(f.name) for f in schema.fields])
 
 
 def export_report_json(report: DataFrame, path: str) -> DataFrame:

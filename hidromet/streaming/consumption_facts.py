@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from hidromet.operators.dimensions import insert_if_absent, location_rows, time_attributes
 from hidromet.operators.facts import FACT_COLUMNS, accepted_consumption
 from hidromet.operators.quality import bounded_broadcast
-from hidromet.schemas import CONSUMPTION_STAGING, DIM_INDICE_DES, DIM_TIEMPO, DIM_UBICACION, MEASURES
+from hidromet.schemas import CONSUMPTION_STAGING, DIM_INDICE_DES, DIM_TIEMPO, DIM_UBICACION, FACT_CONSUMO_AGUA, MEASURES
 from hidromet.sources import files
 from hidromet.sources.sinks import cast_to
 
@@ -98,8 +98,6 @@ def run_consumption_facts(records: DataFrame, table: str, checkpoint: str) -> Da
 
 def stored_facts(spark: SparkSession, table: str) -> DataFrame:
     """The stored fact rows shown by natural keys: ``fecha, alcaldia, colonia, indice_des`` and measures."""
-    from hidromet.schemas import FACT_CONSUMO_AGUA
-
     fact_path = f"{table}/fact_consumo_agua"
     if not files.exists(spark, fact_path):
         fact = spark.createDataFrame([], FACT_CONSUMO_AGUA)

@@ -17,9 +17,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hidromet.operators.facts import daily_weather_aggregates
-from hidromet.schemas import WEATHER_STAGING
+from hidromet.schemas import DEC, MEAN_DEC, WEATHER_STAGING
 from hidromet.sources import files
 
 DAY_COLUMNS = ["fecha", "temp_maxima", "temp_minima", "temp_promedio", "humedad_promedio", "lluvia_total"]
@@ -95,11 +96,8 @@ def run_daily_weather(readings: DataFrame, table: str, checkpoint: str) -> DataF
     return result
 
 
-def daily_table_schema():
-    from pyspark.sql import types as T
-
-    from hidromet.schemas import DEC, MEAN_DEC
-
+def daily_table_schema() -> T.StructType:
+    """Schema of the stored daily table."""
     return T.StructType(
         [
             T.StructField("fecha", T.DateType()),

@@ -9,11 +9,11 @@ are all NULL ranks first, and a day whose readings are all NULL still exists.
 from __future__ import annotations
 
 import os
-from decimal import Decimal
-
 from pyspark.sql import SparkSession
+from pyspark.sql import types as T
 
-from hidromet.schemas import BOUNDARY_FEATURE, CONSUMPTION_STAGING, WEATHER_STAGING
+from hidromet.schemas import BOUNDARY_FEATURE
+from hidromet.sources.staging import read_consumption_csv, read_weather_csv
 
 CONSUMPTION_CSV = """fecha_referencia,anio,bimestre,consumo_total_mixto,consumo_prom_dom,consumo_total_dom,consumo_prom_mixto,consumo_total,consumo_prom,consumo_prom_no_dom,consumo_total_no_dom,indice_des,colonia,alcaldia,latitud,longitud
 2019-02-28,2019,1,1,2,3,4,100.005,10,5,6,ALTO,Centro,Coyoacán,19.30,-99.10
@@ -57,13 +57,9 @@ def write_golden(spark: SparkSession, folder: str) -> str:
         fh.write(CONSUMPTION_CSV)
     with open(w_csv, "w", encoding="utf-8") as fh:
         fh.write(WEATHER_CSV)
-    from hidromet.sources.staging import read_consumption_csv, read_weather_csv
-
     read_consumption_csv(spark, c_csv).write.parquet(os.path.join(folder, "consumo_crudo.parquet"))
     read_weather_csv(spark, w_csv).write.parquet(os.path.join(folder, "clima_crudo.parquet"))
     features = [("Feature", (name,), ("Polygon", square(-99.0 - i * 0.1, 19.0))) for i, name in enumerate(BOROUGHS)]
-    from pyspark.sql import types as T
-
     schema = T.StructType(
         [
             T.StructField("archivo", T.StringType()),
@@ -79,9 +75,3 @@ def write_golden(spark: SparkSession, folder: str) -> str:
     )
     return folder
 
-
-def dec(text: str) -> Decimal:
-    return Decimal(text)
-
-
-__all__ = ["BOROUGHS", "CONSUMPTION_STAGING", "WEATHER_STAGING", "write_golden"]
