@@ -10,9 +10,13 @@ equations in closed form: one aggregation, no Python per row.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hidromet.functions.stats import cross_moment, exact_decimals
+
 # Relative standard deviation of the distinct-count sketch: 1%, so a 5% error
 # bound holds at five standard deviations.
 DISTINCT_RSD = 0.01
@@ -50,7 +54,8 @@ def two_predictor_fit(y: Column, x1: Column, x2: Column) -> list[Column]:
 
     Returns ``[b0, b1, b2, r2, n]`` columns; all but ``n`` are NULL when the
     fit is not unique (fewer than three rows, or collinear or constant
-    predictors).  ``r2`` is also NULL when ``y`` is constant.
+    predictors).  ``r2`` is also NULL when ``y`` is constant.  The inputs are
+    doubles; population covariances come from Spark's one-pass aggregates.
     """
     n = F.count(F.lit(1))
     c11 = F.var_pop(x1) * n
@@ -59,32 +64,48 @@ def two_predictor_fit(y: Column, x1: Column, x2: Column) -> list[Column]:
     c1y = F.covar_pop(x1, y) * n
     c2y = F.covar_pop(x2, y) * n
     cyy = F.var_pop(y) * n
+    return _solve(c11, c22, c12, c1y, c2y, cyy, F.avg(y), F.avg(x1), F.avg(x2), n.cast("long"))
+
+
+def _solve(c11, c22, c12, c1y, c2y, cyy, my, m1, m2, n) -> list[Column]:
+    """Closed-form two-predictor least squares from (equally scaled) centred moments."""
     det = c11 * c22 - c12 * c12
     unique = (n >= 3) & (c11 > 0) & (c22 > 0) & (det > F.lit(SINGULAR_TOLERANCE) * c11 * c22)
     b1 = (c1y * c22 - c2y * c12) / det
     b2 = (c2y * c11 - c1y * c12) / det
-    b0 = F.avg(y) - b1 * F.avg(x1) - b2 * F.avg(x2)
+    b0 = my - b1 * m1 - b2 * m2
     sse = cyy - b1 * c1y - b2 * c2y
     r2 = F.when(cyy > 0, F.lit(1.0) - sse / cyy)
-    return [
-        F.when(unique, b0),
-        F.when(unique, b1),
-        F.when(unique, b2),
-        F.when(unique, r2),
-        n.cast("long"),
-    ]
+    return [F.when(unique, b0), F.when(unique, b1), F.when(unique, b2), F.when(unique, r2), n]
+
+
+def exact_two_predictor_fit(y: Column, x1: Column, x2: Column, scale: int = 2) -> list[Column]:
+    """``two_predictor_fit`` for decimal inputs with at most ``scale`` fraction digits.
+
+    The centred moments are exact integer sums (see ``hidromet.functions.stats``),
+    so the fit does not depend on partitioning; on overflow it falls back to
+    the floating-point version.
+    """
+    yi, ai, bi = ((c * F.lit(10**scale)).cast("decimal(38,0)") for c in (y, x1, x2))
+    n = F.count(F.lit(1)).cast("decimal(38,0)")
+    moments = [cross_moment(p, q, n) for p, q in ((ai, ai), (bi, bi), (ai, bi), (ai, yi), (bi, yi), (yi, yi))]
+    exact_ok = reduce(lambda a, b: a & b, [m.isNotNull() for m in moments])
+    c11, c22, c12, c1y, c2y, cyy = (m.cast("double") for m in moments)
+    exact = _solve(c11, c22, c12, c1y, c2y, cyy, F.avg(y).cast("double"), F.avg(x1).cast("double"), F.avg(x2).cast("double"), F.count(F.lit(1)).cast("long"))
+    approx = two_predictor_fit(y.cast("double"), x1.cast("double"), x2.cast("double"))
+    return [F.when(exact_ok, e).otherwise(a) for e, a in zip(exact[:4], approx[:4])] + [exact[4]]
 
 
 def consumption_weather_regression(period_report: DataFrame) -> DataFrame:
     """One row: ``total_agua ~ temp_promedio + total_lluvia`` across periods with all three values."""
     rows = period_report.where(
         F.col("total_agua").isNotNull() & F.col("temp_promedio").isNotNull() & F.col("total_lluvia").isNotNull()
-    ).select(
-        F.col("total_agua").cast("double").alias("y"),
-        F.col("temp_promedio").cast("double").alias("x1"),
-        F.col("total_lluvia").cast("double").alias("x2"),
     )
-    b0, b1, b2, r2, n = two_predictor_fit(F.col("y"), F.col("x1"), F.col("x2"))
+    y, x1, x2 = F.col("total_agua"), F.col("temp_promedio"), F.col("total_lluvia")
+    if exact_decimals(period_report, ["total_agua", "temp_promedio", "total_lluvia"]):
+        b0, b1, b2, r2, n = exact_two_predictor_fit(y, x1, x2)
+    else:
+        b0, b1, b2, r2, n = two_predictor_fit(y.cast("double"), x1.cast("double"), x2.cast("double"))
     return rows.agg(
         b0.alias("intercepto"),
         b1.alias("coef_temperatura"),

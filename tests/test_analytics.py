@@ -129,3 +129,28 @@ def test_forecast_beats_last_value_on_held_out_periods(spark, data_dir, scale):
         naive.append(np.mean([abs(latest[k][1] - actual[k]) for k in common]))
     borough.unpersist()
     assert np.mean(ours) < np.mean(naive)
+
+
+def test_correlation_is_null_for_constant_side_on_any_partitioning(spark):
+    from decimal import Decimal
+
+    from hidromet.operators.reports import weather_correlation
+
+    for rain in ("0", "0.1"):
+        rows = [(2019, b, Decimal(f"{100 + 7 * b}.25"), Decimal(f"{10 + b}.50"), Decimal(rain)) for b in range(1, 7)] * 5
+        df = spark.createDataFrame(rows, "anio int, bimestre int, total_agua decimal(20,2), temp_promedio decimal(20,2), total_lluvia decimal(20,2)")
+        for parts in (1, 4, 9):
+            got = weather_correlation(df.repartition(parts)).first()
+            assert got.correlacion_consumo_lluvia is None
+            assert got.correlacion_consumo_temperatura == pytest.approx(1.0)
+
+
+def test_correlation_of_doubles_uses_floating_point(spark):
+    from hidromet.operators.reports import weather_correlation
+
+    df = spark.createDataFrame([(1.5, 2.25, 0.0), (2.5, 4.125, 0.0), (3.5, 5.0625, 0.0)], "total_agua double, temp_promedio double, total_lluvia double")
+    got = weather_correlation(df).first()
+    import numpy as np
+
+    assert got.correlacion_consumo_temperatura == pytest.approx(np.corrcoef([1.5, 2.5, 3.5], [2.25, 4.125, 5.0625])[0, 1])
+    assert got.correlacion_consumo_lluvia is None
