@@ -93,14 +93,18 @@ def assign_surrogate_keys(df: DataFrame, id_col: str, order_cols: list[str], sta
 
 
 def dimension_candidates(consumption: DataFrame, weather: DataFrame) -> DataFrame:
+    """``dimension_candidate_rows``, checkpointed, because every dimension is cut from it."""
+    shared_dir(consumption.sparkSession)
+    return dimension_candidate_rows(consumption, weather).checkpoint(eager=True)
+
+
+def dimension_candidate_rows(consumption: DataFrame, weather: DataFrame) -> DataFrame:
     """Rows of all three dimensions, tagged by ``conjunto`` (``fecha``, ``ubicacion``, ``indice``).
 
     One aggregation over the records with three grouping sets (date; borough
     and neighbourhood, with mean coordinates; class) and the distinct weather
-    dates.  NULL keys are dropped; the result is checkpointed, because every
-    dimension is cut from it.
+    dates.  NULL keys are dropped.
     """
-    shared_dir(consumption.sparkSession)
     c = consumption.select(
         F.col("fecha_referencia").alias("fecha"), "alcaldia", "colonia", "indice_des", "latitud", "longitud"
     )
@@ -132,7 +136,7 @@ def dimension_candidates(consumption: DataFrame, weather: DataFrame) -> DataFram
             F.lit("fecha").alias("conjunto"),
         )
     )
-    return kept.unionByName(weather_dates).checkpoint(eager=True)
+    return kept.unionByName(weather_dates)
 
 
 def dimensions_from_candidates(candidates: DataFrame) -> dict[str, DataFrame]:

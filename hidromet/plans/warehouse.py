@@ -5,8 +5,11 @@
 1. Stage both inputs with their declared schemas.  Staging is written once to
    the new build's folder; row counts and over-long strings are counted by
    ``observe`` during that same write, and an empty or invalid input stops
-   the load.
-2. Build the three dimensions from staging and key them; write them.
+   the load.  With ``stage=False`` (for inputs that are already typed
+   Parquet) nothing is copied: the counts ride on the one pass that finds the
+   dimension rows, and the facts read the input itself.
+2. Build the three dimensions from one pass over staging and key them; write
+   them.
 3. Key the facts against the written dimensions (so keys never change under
    recomputation) and write them.
 4. Gate: both facts must have rows, and every declared constraint must hold.
@@ -30,8 +33,8 @@ from pyspark.sql import functions as F
 
 from hidromet.operators import quality
 from hidromet.operators import reports as rep
+from hidromet.operators.dimensions import dimension_candidate_rows, dimensions_from_candidates
 from hidromet.operators.warehouse_tables import (
-    build_dimensions,
     build_fact_consumption,
     build_fact_weather,
     consumption_rows,
@@ -81,6 +84,12 @@ def _stage(df: DataFrame, schema, path: str, what: str, rules: dict) -> DataFram
     return staged.sparkSession.read.schema(schema).parquet(path)
 
 
+def _materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write an intermediate result of this build and read it back (a lineage cut)."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _write(df: DataFrame, name: str, base: str) -> DataFrame:
     schema = WAREHOUSE_TABLES[name]
     path = f"{base}/{name}"
@@ -95,6 +104,7 @@ def load_warehouse(
     root: str,
     force: bool = False,
     fail_after: str | None = None,
+    stage: bool = True,
 ) -> DataFrame:
     """Load ``consumption`` and ``weather`` into a new published build under ``root``.
 
@@ -103,6 +113,7 @@ def load_warehouse(
     missing, empty or invalid, a fact would be empty, or a constraint breaks.
     ``fail_after`` names a table after whose write the run stops, as a
     stopped job would; it exists so the recovery path can be exercised.
+    ``stage=False`` skips the staging copy (see the module notes).
     """
     if not force:
         current = open_warehouse(spark, root)
@@ -112,11 +123,24 @@ def load_warehouse(
     build_id = _new_build_id()
     base = f"{root}/builds/{build_id}"
     try:
-        staging_c = _stage(consumption, CONSUMPTION_STAGING, f"{base}/_staging/consumo", "consumo", consumption_violations())
-        staging_w = _stage(weather, WEATHER_STAGING, f"{base}/_staging/clima", "clima", {})
+        if stage:
+            staging_c = _stage(consumption, CONSUMPTION_STAGING, f"{base}/_staging/consumo", "consumo", consumption_violations())
+            staging_w = _stage(weather, WEATHER_STAGING, f"{base}/_staging/clima", "clima", {})
+            candidates = _materialize(dimension_candidate_rows(staging_c, staging_w), f"{base}/_staging/candidatos")
+        else:
+            staging_c = conform(consumption, CONSUMPTION_STAGING, "consumo")
+            staging_w = conform(weather, WEATHER_STAGING, "clima")
+            obs_c, obs_w = Observation("consumo"), Observation("clima")
+            rows = dimension_candidate_rows(
+                staging_c.observe(obs_c, *staging_metrics(consumption_violations())),
+                staging_w.observe(obs_w, *staging_metrics({})),
+            )
+            candidates = _materialize(rows, f"{base}/_staging/candidatos")
+            raise_on_metrics(obs_c.get, "consumo")
+            raise_on_metrics(obs_w.get, "clima")
 
         wh: dict[str, DataFrame] = {}
-        for name, df in build_dimensions(staging_c, staging_w).items():
+        for name, df in dimensions_from_candidates(candidates).items():
             wh[name] = _write(df, name, base)
             if fail_after == name:
                 raise InterruptedError(f"stopped after writing {name}")

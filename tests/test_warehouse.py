@@ -30,6 +30,31 @@ def counts(df):
     return dict((r.tabla, r.registros) for r in df.collect())
 
 
+@pytest.mark.parametrize("stage", [True, False])
+def test_unstaged_load_equals_staged_load(spark, golden, stage):
+    root = tempfile.mkdtemp(prefix="wh-")
+    c, w = inputs(spark, golden)
+    got = counts(wh.load_warehouse(spark, c, w, root, stage=stage))
+    assert got == {"dim_tiempo": 8, "dim_ubicacion": 3, "dim_indice_des": 4, "fact_consumo_agua": 8, "fact_clima": 5}
+    built = wh.open_warehouse(spark, root)
+    loc = {(r.alcaldia, r.colonia): float(r.latitud) for r in built["dim_ubicacion"].collect()}
+    assert loc[("Coyoacán", "Centro")] == pytest.approx(19.33)
+    latest = wh.published_builds(spark, root)[-1]
+    assert not os.path.exists(os.path.join(root, "builds", latest, "_staging"))
+
+
+@pytest.mark.parametrize("stage", [True, False])
+def test_invalid_input_fails_on_both_paths(spark, golden, stage):
+    root = tempfile.mkdtemp(prefix="wh-")
+    c, w = inputs(spark, golden)
+    with pytest.raises(StagingError, match="empty"):
+        wh.load_warehouse(spark, c, w.limit(0), root, stage=stage)
+    long_place = c.withColumn("colonia", F.when(F.col("colonia") == "Norte", F.lit("N" * 256)).otherwise(F.col("colonia")))
+    with pytest.raises(StagingError, match="too long"):
+        wh.load_warehouse(spark, long_place, w, root, stage=stage)
+    assert wh.open_warehouse(spark, root) is None
+
+
 def test_rerun_is_a_no_op_and_force_rebuilds(spark, golden):
     root = tempfile.mkdtemp(prefix="wh-")
     c, w = inputs(spark, golden)
