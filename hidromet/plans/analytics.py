@@ -28,3 +28,11 @@ def forecast_period_consumption(spark: SparkSession, folder: str) -> DataFrame:
     """Next-period consumption per borough from its past periods and the weather."""
     weather = rep.weather_by_period(inputs.weather_days(spark, folder))
     return analytics.forecast_next_period(inputs.period_borough(spark, folder), weather).orderBy("alcaldia")
+
+
+__all__ = [
+    "approx_consumption_quantiles",
+    "approx_distinct_locations",
+    "consumption_weather_regression",
+    "forecast_period_consumption",
+]

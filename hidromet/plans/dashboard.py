@@ -160,3 +160,22 @@ def dashboard_snapshot(spark: SparkSession, folder: str, b: int | None = None, l
         )
         out = rows if out is None else out.unionByName(rows)
     return out
+
+
+__all__ = [
+    "BOROUGH_EXTREMES_SQL",
+    "BOROUGH_RANKING_BY_BIMESTER_SQL",
+    "BOROUGH_RANKING_SQL",
+    "EXPORT_REPORT_JSON_SQL",
+    "INTENSITY_CLASSES_SQL",
+    "TOP_BOROUGHS_ROLLUP_SQL",
+    "borough_extremes",
+    "borough_ranking",
+    "borough_ranking_by_bimester",
+    "boroughs_collated",
+    "dashboard_snapshot",
+    "export_report_json",
+    "intensity_classes",
+    "lookup_borough",
+    "top_boroughs_rollup",
+]

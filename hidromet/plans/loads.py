@@ -175,3 +175,28 @@ def register_views(spark: SparkSession, folder: str) -> DataFrame:
 
 REGISTER_VIEWS_SQL = """SELECT * FROM (VALUES ('vw_consumo_clima_bimestral'), ('vw_consumo_por_alcaldia'),
     ('vw_consumo_por_indice_desarrollo'), ('vw_correlacion_clima_consumo')) t(vista) ORDER BY vista"""
+
+
+__all__ = [
+    "BUILD_WAREHOUSE_SQL",
+    "DATE_SPINE_SQL",
+    "FACT_CONSUMPTION_NATURAL_SQL",
+    "FACT_WEATHER_NATURAL_SQL",
+    "LOAD_CONSUMPTION_STAGING_SQL",
+    "LOAD_WEATHER_STAGING_SQL",
+    "REGISTER_VIEWS_SQL",
+    "RERUN_WAREHOUSE_BUILD_SQL",
+    "TABLE_COUNTS_SQL",
+    "build_dim_dev_index",
+    "build_dim_location",
+    "build_dim_time",
+    "build_fact_consumption",
+    "build_fact_weather",
+    "build_warehouse",
+    "date_spine",
+    "load_consumption_staging",
+    "load_weather_staging",
+    "register_views",
+    "rerun_warehouse_build",
+    "upsert_dim_location",
+]

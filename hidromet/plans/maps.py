@@ -76,3 +76,15 @@ def borough_name_variants(spark: SparkSession, folder: str) -> DataFrame:
         F.max("alcaldia").alias("ultima_variante"),
     )
     return grouped.orderBy(F.col("variantes").desc(), F.col("clave"))
+
+
+__all__ = [
+    "FOLD_NAMES_SQL",
+    "READ_BOUNDARIES_SQL",
+    "borough_map_layer",
+    "borough_name_variants",
+    "fold_names",
+    "join_boundaries",
+    "normalize_names",
+    "read_boundaries",
+]

@@ -137,3 +137,25 @@ WEATHER_SENSOR_ERRORS_SQL = f"""SELECT * FROM (
     FROM clima_crudo WHERE fecha_hora IS NOT NULL GROUP BY 1)
 WHERE temperatura_fuera_de_rango + humedad_fuera_de_rango + lluvia_negativa > 0
 ORDER BY fecha"""
+
+
+__all__ = [
+    "CHECK_CONSTRAINTS_SQL",
+    "CHECK_COVERAGE_SQL",
+    "CHECK_DUPLICATE_DATES_SQL",
+    "CHECK_DUPLICATE_LOCATIONS_SQL",
+    "CHECK_NOT_EMPTY_SQL",
+    "CHECK_ORPHANS_SQL",
+    "DISTINCT_DATE_COUNT_SQL",
+    "TABLE_ROW_COUNTS_SQL",
+    "WEATHER_SENSOR_ERRORS_SQL",
+    "check_constraints",
+    "check_coverage",
+    "check_duplicate_dates",
+    "check_duplicate_locations",
+    "check_not_empty",
+    "check_orphans",
+    "distinct_date_count",
+    "table_row_counts",
+    "weather_sensor_errors",
+]

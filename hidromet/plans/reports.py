@@ -8,7 +8,7 @@ date.  Days are the calendar dates of the weather readings.  See
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hidromet.functions.periods import period_filter
@@ -343,3 +343,83 @@ DROPPED_CONSUMPTION_ROWS_SQL = """SELECT *, concat_ws(',',
         CASE WHEN indice_des IS NULL THEN 'indice_des' END) AS motivo
 FROM consumo_crudo
 WHERE fecha_referencia IS NULL OR alcaldia IS NULL OR colonia IS NULL OR indice_des IS NULL"""
+
+
+def borough_period_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Per borough and period: the total beside the immediately preceding period's, and the change.
+
+    ``total_anterior`` is the borough's total in the period just before
+    (NULL when that period has no records for it); ``cambio`` is the
+    difference and ``cambio_pct`` the change in percent of the earlier total
+    (NULL when that is NULL or zero).  The window is partitioned by borough
+    over per-period rows, so each task sees one borough's few dozen periods.
+    """
+    per = rep.consumption_by(inputs.fact_rows(spark, folder), PERIOD + ["alcaldia"], count=False)
+    idx = F.col("anio") * 6 + F.col("bimestre") - 1
+    w = Window.partitionBy("alcaldia").orderBy("anio", "bimestre")
+    prev_idx = F.lag(idx).over(w)
+    prev_total = F.when(prev_idx == idx - 1, F.lag("total_agua").over(w))
+    out = per.withColumn("total_anterior", prev_total).withColumn("cambio", F.col("total_agua") - F.col("total_anterior"))
+    pct = F.when(F.col("total_anterior") != 0, F.col("cambio").cast("double") / F.col("total_anterior").cast("double") * 100)
+    return rep.as_report(
+        out.select("anio", "bimestre", "alcaldia", "total_agua", "total_anterior", "cambio", pct.alias("cambio_pct"))
+    ).orderBy("alcaldia", "anio", "bimestre")
+
+
+BOROUGH_PERIOD_CHANGE_SQL = f"""WITH {FACT_CTE},
+{grouped_cte('g', 'anio, bimestre, alcaldia', count=False)},
+l AS (
+    SELECT anio, bimestre, alcaldia, total_c,
+           CASE WHEN lag(anio * 6 + bimestre - 1) OVER w = anio * 6 + bimestre - 2 THEN lag(total_c) OVER w END AS prev_c
+    FROM g WINDOW w AS (PARTITION BY alcaldia ORDER BY anio, bimestre)
+)
+SELECT anio, bimestre, alcaldia, {as_double('total_c')} AS total_agua, {as_double('prev_c')} AS total_anterior,
+       {as_double('total_c - prev_c')} AS cambio,
+       CASE WHEN prev_c <> 0 THEN (total_c - prev_c)::DOUBLE / prev_c::DOUBLE * 100 END AS cambio_pct
+FROM l ORDER BY alcaldia, anio, bimestre"""
+
+
+__all__ = [
+    "BOROUGH_PERIOD_CHANGE_SQL",
+    "CONSUMPTION_BY_BOROUGH_DEV_INDEX_SQL",
+    "CONSUMPTION_BY_BOROUGH_PERIOD_SQL",
+    "CONSUMPTION_BY_DEV_INDEX_PERIOD_SQL",
+    "CONSUMPTION_BY_PERIOD_SQL",
+    "CONSUMPTION_WEATHER_BY_PERIOD_SQL",
+    "DASHBOARD_KPIS_SQL",
+    "DEV_INDEX_ROLLUP_SQL",
+    "DEV_INDEX_TOTALS_SQL",
+    "DROPPED_CONSUMPTION_ROWS_SQL",
+    "KPIS_BY_BIMESTER_SQL",
+    "LOAD_RECONCILIATION_SQL",
+    "PERIOD_LEADERBOARD_BOROUGH_SQL",
+    "PERIOD_LEADERBOARD_DEV_INDEX_SQL",
+    "PERIOD_SERIES_SQL",
+    "SOURCE_PERIOD_MISMATCH_SQL",
+    "TOP_BOROUGHS_SQL",
+    "TOP_BOROUGH_PERIODS_SQL",
+    "WEATHER_BY_PERIOD_SQL",
+    "WEATHER_CONSUMPTION_CORRELATION_SQL",
+    "WEATHER_SUMMARY_BY_PERIOD_SQL",
+    "borough_period_change",
+    "consumption_by_borough_dev_index",
+    "consumption_by_borough_period",
+    "consumption_by_dev_index_period",
+    "consumption_by_period",
+    "consumption_weather_by_period",
+    "dashboard_kpis",
+    "dev_index_rollup",
+    "dev_index_totals",
+    "dropped_consumption_rows",
+    "kpis_by_bimester",
+    "load_reconciliation",
+    "period_leaderboard_borough",
+    "period_leaderboard_dev_index",
+    "period_series",
+    "source_period_mismatch",
+    "top_borough_periods",
+    "top_boroughs",
+    "weather_by_period",
+    "weather_consumption_correlation",
+    "weather_summary_by_period",
+]

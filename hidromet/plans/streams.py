@@ -39,3 +39,11 @@ def stream_consumption_facts(
 
 
 STREAM_CONSUMPTION_FACTS_SQL = FACT_CONSUMPTION_NATURAL_SQL
+
+
+__all__ = [
+    "STREAM_CONSUMPTION_FACTS_SQL",
+    "STREAM_WEATHER_DAILY_SQL",
+    "stream_consumption_facts",
+    "stream_weather_daily",
+]

@@ -136,3 +136,13 @@ def test_json_export_keeps_nulls_as_null(spark, golden):
     assert milpa == {"alcaldia": "Milpa Alta", "total_agua": None, "consumo_promedio": None, "registros": 1, "ranking": 1}
     assert isinstance(next(o for o in lines if o["alcaldia"] == "Coyoacán")["total_agua"], float)
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in dashboard.borough_ranking(spark, golden).collect())
+
+
+def test_borough_period_change(spark, golden):
+    got = {(r.alcaldia, r.bimestre): (r.total_anterior, r.cambio, r.cambio_pct) for r in reports.borough_period_change(spark, golden).collect()}
+    assert got[("TLAHUAC", 1)] == (None, None, None)
+    assert got[("TLAHUAC", 2)] == (40.0, 160.0, 400.0)
+    assert got[("TLAHUAC", 3)] == (200.0, -50.0, -25.0)
+    assert got[("TLAHUAC", 4)] == (150.0, -90.0, -60.0)
+    assert got[("Coyoacán", 2)][:2] == (300.01, -0.01)
+    assert got[("Milpa Alta", 3)] == (None, None, None)
