@@ -22,7 +22,7 @@ def with_period(df: DataFrame, date_col: str, year: str = "anio", bim: str = "bi
     return df.withColumn(year, F.year(d)).withColumn(bim, bimester(d))
 
 
-def period_filter(df: DataFrame, b: int | None, bim: str = "bimestre") -> DataFrame:
+def filter_period(df: DataFrame, b: int | None, bim: str = "bimestre") -> DataFrame:
     """Keep one bimester across all years; ``None`` or ``0`` keeps every period.
 
     A bimester outside 1..6 simply matches no row.  The predicate is on a

@@ -56,7 +56,7 @@ def require_not_empty(counts: DataFrame) -> None:
             raise QualityError(f"{row['tabla']} is empty; the load stops and publishes nothing")
 
 
-def duplicates(df: DataFrame, keys: list[str]) -> DataFrame:
+def check_duplicates(df: DataFrame, keys: list[str]) -> DataFrame:
     """Keys occurring more than once, with their count ``duplicados``."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("duplicados")).where(F.col("duplicados") > 1)
 

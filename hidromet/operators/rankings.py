@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hidromet.functions.periods import period_filter
+from hidromet.functions.periods import filter_period
 from hidromet.operators.reports import PERIOD, filters_of_period, rollup
 
 # Allowed range of the dashboard's top-borough limit.
@@ -32,7 +32,7 @@ def numbered(df: DataFrame, name: str, order: list[Column], partition: list[str]
 
 def borough_ranking(period_borough: DataFrame, b: int | None = None) -> DataFrame:
     """Boroughs by per-period measures: ``alcaldia, total_agua, consumo_promedio, registros, ranking``."""
-    per = rollup(period_filter(period_borough, b), ["alcaldia"])
+    per = rollup(filter_period(period_borough, b), ["alcaldia"])
     ranked = numbered(per, "ranking", total_order(["alcaldia"]))
     return ranked.select("alcaldia", "total_agua", "consumo_promedio", "registros", "ranking").orderBy("ranking")
 

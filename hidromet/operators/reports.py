@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hidromet.functions.measures import exact_mean
-from hidromet.functions.periods import period_filter
+from hidromet.functions.periods import filter_period
 from hidromet.functions.stats import exact_decimals, guarded_pearson
 
 PERIOD = ["anio", "bimestre"]
@@ -112,7 +112,7 @@ def correlations(period_report: DataFrame) -> list:
 
 def weather_correlation(period_report: DataFrame, b: int | None = None) -> DataFrame:
     """One row of the two correlations across the kept periods."""
-    kept = period_filter(period_report, b)
+    kept = filter_period(period_report, b)
     return kept.agg(*correlations(kept))
 
 
@@ -126,7 +126,7 @@ def kpi_aggregates(period_report: DataFrame) -> list:
 
 def kpis(period_report: DataFrame, b: int | None = None) -> DataFrame:
     """Headline indicators over the kept periods; with none, ``bimestres`` is 0 and the rest NULL."""
-    kept = period_filter(period_report, b)
+    kept = filter_period(period_report, b)
     return kept.agg(*kpi_aggregates(kept))
 
 

@@ -14,7 +14,7 @@ from hidromet.operators import rankings
 from hidromet.operators import reports as rep
 from hidromet.operators.maps import lookup_borough as lookup
 from hidromet.plans import inputs
-from hidromet.functions.periods import period_filter
+from hidromet.functions.periods import filter_period
 from hidromet.plans.sql import FACT_CTE, as_double, grouped_cte, rollup_select
 from hidromet.sources.sinks import export_report_json as export_json
 from hidromet.session import scratch_path
@@ -137,11 +137,11 @@ def dashboard_snapshot(spark: SparkSession, folder: str, b: int | None = None, l
     report = inputs.period_report(spark, folder)
     borough = inputs.period_borough(spark, folder)
     dev = inputs.period_dev_index(spark, folder)
-    kept = period_filter(report, b)
+    kept = filter_period(report, b)
     series = kept.withColumn("etiqueta", rep.series_label())
     ranking = rankings.borough_ranking(borough, b)
     top = ranking.where(F.col("ranking") <= rankings.clamp_limit(limit))
-    dev_roll = rep.rollup(period_filter(dev, b), ["indice_des"], count=False)
+    dev_roll = rep.rollup(filter_period(dev, b), ["indice_des"], count=False)
     parts = [
         ("kpis", rep.kpis(report, b), [F.lit(1)]),
         ("serie", series, [F.col("anio"), F.col("bimestre")]),

@@ -62,7 +62,7 @@ CHECK_ORPHANS_SQL = "SELECT CAST(0 AS BIGINT) AS hechos_agua_huerfanos"
 
 def check_duplicate_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Dates occurring more than once in the time dimension (none for a correct load)."""
-    return quality.duplicates(session_warehouse(spark, folder)["dim_tiempo"], ["fecha"])
+    return quality.check_duplicates(session_warehouse(spark, folder)["dim_tiempo"], ["fecha"])
 
 
 CHECK_DUPLICATE_DATES_SQL = "SELECT CAST(NULL AS DATE) AS fecha, CAST(NULL AS BIGINT) AS duplicados WHERE false"
@@ -70,7 +70,7 @@ CHECK_DUPLICATE_DATES_SQL = "SELECT CAST(NULL AS DATE) AS fecha, CAST(NULL AS BI
 
 def check_duplicate_locations(spark: SparkSession, folder: str) -> DataFrame:
     """Borough-neighbourhood pairs occurring more than once in the location dimension."""
-    return quality.duplicates(session_warehouse(spark, folder)["dim_ubicacion"], ["alcaldia", "colonia"])
+    return quality.check_duplicates(session_warehouse(spark, folder)["dim_ubicacion"], ["alcaldia", "colonia"])
 
 
 CHECK_DUPLICATE_LOCATIONS_SQL = (

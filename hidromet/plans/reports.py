@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hidromet.functions.periods import period_filter
+from hidromet.functions.periods import filter_period
 from hidromet.operators import rankings
 from hidromet.operators import reports as rep
 from hidromet.operators.facts import dropped_consumption, keys_present
@@ -139,7 +139,7 @@ FROM g ORDER BY total_c DESC NULLS FIRST, indice_des"""
 
 def dev_index_rollup(spark: SparkSession, folder: str, b: int | None = None) -> DataFrame:
     """Per class: sum of period totals and mean of period averages, optionally one bimester."""
-    per = rep.rollup(period_filter(inputs.period_dev_index(spark, folder), b), ["indice_des"], count=False)
+    per = rep.rollup(filter_period(inputs.period_dev_index(spark, folder), b), ["indice_des"], count=False)
     return rep.as_report(per).orderBy(*rankings.total_order(["indice_des"]))
 
 
@@ -206,7 +206,7 @@ FROM filters f LEFT JOIN agg a ON f.filtro = a.filtro ORDER BY f.filtro"""
 
 def period_series(spark: SparkSession, folder: str, b: int | None = None) -> DataFrame:
     """The period report in time order with the dashboard label, such as ``2019 B1``."""
-    kept = period_filter(inputs.period_report(spark, folder), b)
+    kept = filter_period(inputs.period_report(spark, folder), b)
     labelled = kept.withColumn("etiqueta", rep.series_label()).select(
         "anio",
         "bimestre",

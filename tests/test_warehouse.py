@@ -158,7 +158,7 @@ def test_checks_report_injected_faults(spark, golden):
     bad_time = t.unionByName(
         spark.createDataFrame([(999, date(2019, 1, 1), 2019, 13, 1, 1)], t.schema)
     ).unionByName(spark.createDataFrame([(1000, None, 2019, 1, 1, 1)], "id_tiempo int, fecha date, anio int, mes int, dia int, bimestre int"))
-    assert [(r.fecha, r.duplicados) for r in quality.duplicates(bad_time, ["fecha"]).collect()] == [(date(2019, 1, 1), 2)]
+    assert [(r.fecha, r.duplicados) for r in quality.check_duplicates(bad_time, ["fecha"]).collect()] == [(date(2019, 1, 1), 2)]
     i = tables["dim_indice_des"]
     bad_dev = i.unionByName(spark.createDataFrame([(50, "X" * 51)], i.schema))
     fact = tables["fact_consumo_agua"]
