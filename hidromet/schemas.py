@@ -99,9 +99,10 @@ DIM_TIEMPO = T.StructType(
     )
 )
 
+# Coordinates are means of the records' coordinates, kept like other means.
 DIM_UBICACION = T.StructType(
     _fields(("id_ubicacion", T.IntegerType()), ("alcaldia", T.StringType()), ("colonia", T.StringType()), nullable=False)
-    + _fields(("latitud", DEC), ("longitud", DEC))
+    + _fields(("latitud", MEAN_DEC), ("longitud", MEAN_DEC))
 )
 
 DIM_INDICE_DES = T.StructType(
