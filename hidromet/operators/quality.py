@@ -40,8 +40,11 @@ def _any(rules: list[Column]) -> Column:
 
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """``tabla, registros`` for each named table, in the given order."""
-    parts = [df.agg(F.count(F.lit(1)).alias("registros")).select(F.lit(name).alias("tabla"), "registros") for name, df in tables.items()]
-    return reduce(DataFrame.unionByName, parts)
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("registros")).select(F.lit(i).alias("_orden"), F.lit(name).alias("tabla"), "registros")
+        for i, (name, df) in enumerate(tables.items())
+    ]
+    return reduce(DataFrame.unionByName, parts).orderBy("_orden").drop("_orden")
 
 
 def fact_counts(fact_consumption: DataFrame, fact_weather: DataFrame) -> DataFrame:

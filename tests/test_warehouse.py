@@ -212,3 +212,12 @@ def test_upsert_job_keeps_previous_keys(spark, data_dir):
     assert seen <= set(pairs)
     twice = append_new_locations(spark, staged, target)
     assert twice.count() == out.count()
+
+
+def test_gate_names_consumption_first_when_both_facts_are_empty(spark):
+    empty_c = spark.createDataFrame([], "id_fact long")
+    empty_w = spark.createDataFrame([], "id_fact_clima long")
+    with pytest.raises(quality.QualityError, match="fact_consumo_agua"):
+        quality.require_not_empty(quality.fact_counts(empty_c, empty_w))
+    with pytest.raises(quality.QualityError, match="fact_clima"):
+        quality.require_not_empty(quality.fact_counts(spark.range(3).withColumnRenamed("id", "id_fact"), empty_w))
