@@ -85,10 +85,11 @@ def consumption_weather(facts: DataFrame, days: DataFrame) -> DataFrame:
     """Consumption beside weather per period; a period missing on either side is absent.
 
     Both sides are aggregated first, so the join sees one row per period on
-    each side and adaptive execution broadcasts whichever is smaller.
+    each side.  The weather side has at most six rows per calendar year, a
+    bound that holds by construction, so it is broadcast.
     """
     water = consumption_by(facts, PERIOD, count=False)
-    return water.join(weather_by_period(days), PERIOD, "inner").select(
+    return water.join(F.broadcast(weather_by_period(days)), PERIOD, "inner").select(
         "anio",
         "bimestre",
         "total_agua",
