@@ -7,7 +7,7 @@ import pytest
 from hidromet.plans import dashboard, loads, maps, reports
 from hidromet.sources.tables import read_table
 
-from conftest import duck_for
+from helpers import duck_for
 from test_functions import brute_key
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from hidromet.plans import dashboard, reports, streams
 
-from conftest import as_multiset
+from helpers import as_multiset
 
 JOBS = [
     reports.consumption_weather_by_period,

@@ -4,7 +4,7 @@ import pytest
 
 from hidromet.plans import analytics, dashboard, loads, maps, quality, reports, streams
 
-from conftest import as_multiset, duck_for, norm
+from helpers import as_multiset, duck_for, norm
 
 MODULES = [reports, dashboard, maps, loads, quality, analytics, streams]
 
