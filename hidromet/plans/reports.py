@@ -379,7 +379,38 @@ SELECT anio, bimestre, alcaldia, {as_double('total_c')} AS total_agua, {as_doubl
 FROM l ORDER BY alcaldia, anio, bimestre"""
 
 
+
+def borough_weather_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per borough: Pearson correlation of its period totals with the period's temperature and rain.
+
+    Over the periods where the borough has records and the weather has days
+    (the per-record period total, mean daily temperature and total rain, each
+    rounded to 2).  NULL for fewer than two periods or a constant side.  The
+    exact integer moments are summed per borough with partial aggregation, so
+    no borough's periods are gathered in one place.
+    """
+    per = inputs.period_borough(spark, folder).select(*PERIOD, "alcaldia", "total_agua")
+    weather = F.broadcast(rep.weather_by_period(inputs.weather_days(spark, folder)))
+    joined = per.join(weather, PERIOD, "inner")
+    return joined.groupBy("alcaldia").agg(
+        *rep.correlations(joined), F.count(F.lit(1)).alias("periodos")
+    ).orderBy("alcaldia")
+
+
+BOROUGH_WEATHER_CORRELATION_SQL = f"""WITH {FACT_CTE},
+{DAY_CTE},
+{WEATHER_PERIOD_CTE},
+{grouped_cte('g', 'anio, bimestre, alcaldia', count=False)},
+d AS (SELECT g.alcaldia, {as_double('g.total_c')} AS y, {as_double('w.temp_c')} AS t, {as_double('w.lluvia_c')} AS l
+      FROM g JOIN weather w ON g.anio = w.anio AND g.bimestre = w.bimestre)
+SELECT alcaldia, {guarded_corr('y', 't')} AS correlacion_consumo_temperatura,
+       {guarded_corr('y', 'l')} AS correlacion_consumo_lluvia, count(*) AS periodos
+FROM d GROUP BY alcaldia ORDER BY alcaldia"""
+
+
 __all__ = [
+    "BOROUGH_WEATHER_CORRELATION_SQL",
+    "borough_weather_correlation",
     "BOROUGH_PERIOD_CHANGE_SQL",
     "CONSUMPTION_BY_BOROUGH_DEV_INDEX_SQL",
     "CONSUMPTION_BY_BOROUGH_PERIOD_SQL",
