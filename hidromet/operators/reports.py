@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hidromet.functions.measures import exact_mean
+from hidromet.functions.measures import exact_mean, exact_rounded_mean
 from hidromet.functions.periods import filter_period
 from hidromet.functions.stats import exact_decimals, guarded_pearson
 
@@ -46,6 +46,32 @@ def consumption_by(facts: DataFrame, keys: list[str], count: bool = True) -> Dat
     return facts.groupBy(*keys).agg(*aggs)
 
 
+def record_sums(facts: DataFrame, keys: list[str]) -> DataFrame:
+    """Additive per-record sums per ``keys``: exact decimal sums and counts.
+
+    Coarser groupings roll these up without losing exactness
+    (``measures_from_sums``), so one pass over the records serves several
+    report grains.
+    """
+    return facts.groupBy(*keys).agg(
+        F.sum("consumo_total").alias("suma_total"),
+        F.sum("consumo_prom").alias("suma_prom"),
+        F.count("consumo_prom").alias("n_prom"),
+        F.count(F.lit(1)).alias("registros"),
+    )
+
+
+def measures_from_sums(sums: DataFrame, keys: list[str], count: bool = True) -> DataFrame:
+    """The per-record measures per ``keys`` from finer ``record_sums`` rows; equal to ``consumption_by``."""
+    aggs = [
+        F.round(F.sum("suma_total"), 2).alias("total_agua"),
+        exact_rounded_mean(F.sum("suma_prom"), F.sum("n_prom"), scale=10).alias("consumo_promedio"),
+    ]
+    if count:
+        aggs.append(F.sum("registros").cast("long").alias("registros"))
+    return sums.groupBy(*keys).agg(*aggs)
+
+
 def rollup(period_rows: DataFrame, keys: list[str], count: bool = True) -> DataFrame:
     """Per-period measures per ``keys``: sum of period totals, unweighted mean of period averages."""
     aggs = [
@@ -88,8 +114,12 @@ def consumption_weather(facts: DataFrame, days: DataFrame) -> DataFrame:
     each side.  The weather side has at most six rows per calendar year, a
     bound that holds by construction, so it is broadcast.
     """
-    water = consumption_by(facts, PERIOD, count=False)
-    return water.join(F.broadcast(weather_by_period(days)), PERIOD, "inner").select(
+    return join_period_sides(consumption_by(facts, PERIOD, count=False), weather_by_period(days))
+
+
+def join_period_sides(water: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per-period consumption beside per-period weather; periods on one side only are absent."""
+    return water.join(F.broadcast(weather), PERIOD, "inner").select(
         "anio",
         "bimestre",
         "total_agua",

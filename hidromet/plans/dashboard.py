@@ -17,7 +17,7 @@ from hidromet.plans import inputs
 from hidromet.functions.periods import filter_period
 from hidromet.plans.sql import FACT_CTE, as_double, grouped_cte, rollup_select
 from hidromet.sources.sinks import export_report_json as export_json
-from hidromet.session import scratch_path
+from hidromet.session import scratch_path, shared_dir
 
 # Borough looked up when no name is given.
 DEFAULT_LOOKUP_NAME = "CERRO INDIGO"
@@ -130,13 +130,19 @@ def dashboard_snapshot(spark: SparkSession, folder: str, b: int | None = None, l
 
     One row per report row: ``reporte`` names the report (``kpis``, ``serie``,
     ``top_alcaldias``, ``ranking``, ``indice``, ``correlacion``), ``orden``
-    its row's position, and ``datos`` the row as a JSON object.  The period
-    report and the per-period borough aggregate are each computed once and
-    shared by the reports built on them.
+    its row's position, and ``datos`` the row as a JSON object.
+
+    The records are read once: their exact sums per period, borough and class
+    are checkpointed (a table bounded by periods x boroughs x classes), and
+    every report grain rolls up from it; the weather is read once into
+    per-period rows, checkpointed too.
     """
-    report = inputs.period_report(spark, folder)
-    borough = inputs.period_borough(spark, folder)
-    dev = inputs.period_dev_index(spark, folder)
+    shared_dir(spark)
+    sums = rep.record_sums(inputs.fact_rows(spark, folder), rep.PERIOD + ["alcaldia", "indice_des"]).checkpoint(eager=True)
+    weather = rep.weather_by_period(inputs.weather_days(spark, folder)).checkpoint(eager=True)
+    report = rep.join_period_sides(rep.measures_from_sums(sums, rep.PERIOD, count=False), weather)
+    borough = rep.measures_from_sums(sums, rep.PERIOD + ["alcaldia"])
+    dev = rep.measures_from_sums(sums, rep.PERIOD + ["indice_des"])
     kept = filter_period(report, b)
     series = kept.withColumn("etiqueta", rep.series_label())
     ranking = rankings.borough_ranking(borough, b)
