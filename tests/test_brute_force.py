@@ -82,3 +82,15 @@ def test_snapshot_holds_each_report(spark, folder):
     assert [{k: d[k] for k in ("alcaldia", "total_agua", "consumo_promedio")} for _, d in sorted(by_report["top_alcaldias"], key=lambda x: x[0])] == top
     classes = [r.asDict() for r in reports.dev_index_rollup(spark, folder, b=2).collect()]
     assert [d for _, d in sorted(by_report["indice"], key=lambda x: x[0])] == classes
+
+
+@pytest.mark.parametrize("keys", [["anio", "bimestre"], ["anio", "bimestre", "alcaldia"], ["indice_des"], ["alcaldia"]])
+def test_sums_roll_up_to_every_grain(spark, folder, keys):
+    from hidromet.operators import reports as rep
+    from hidromet.plans import inputs
+
+    facts = inputs.fact_rows(spark, folder)
+    sums = rep.record_sums(facts, ["anio", "bimestre", "alcaldia", "indice_des"])
+    rolled = {tuple(r[k] for k in keys): (r.total_agua, r.consumo_promedio, r.registros) for r in rep.measures_from_sums(sums, keys).collect()}
+    direct = {tuple(r[k] for k in keys): (r.total_agua, r.consumo_promedio, r.registros) for r in rep.consumption_by(facts, keys).collect()}
+    assert rolled == direct
