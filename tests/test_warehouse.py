@@ -221,3 +221,24 @@ def test_gate_names_consumption_first_when_both_facts_are_empty(spark):
         quality.require_not_empty(quality.fact_counts(empty_c, empty_w))
     with pytest.raises(quality.QualityError, match="fact_clima"):
         quality.require_not_empty(quality.fact_counts(spark.range(3).withColumnRenamed("id", "id_fact"), empty_w))
+
+
+def test_registered_views_answer_sql_like_the_jobs(spark, data_dir):
+    from hidromet.plans import dashboard, loads, reports
+
+    folder = f"{data_dir}/odd"
+    assert [r.vista for r in loads.register_views(spark, folder).collect()] == [
+        "vw_consumo_clima_bimestral",
+        "vw_consumo_por_alcaldia",
+        "vw_consumo_por_indice_desarrollo",
+        "vw_correlacion_clima_consumo",
+    ]
+    by_sql = spark.sql("SELECT * FROM vw_consumo_clima_bimestral ORDER BY anio, bimestre").collect()
+    assert [tuple(r) for r in by_sql] == [tuple(r) for r in reports.consumption_weather_by_period(spark, folder).collect()]
+    per_borough = spark.sql("SELECT * FROM vw_consumo_por_alcaldia").collect()
+    assert sorted(map(tuple, per_borough), key=repr) == sorted(map(tuple, reports.consumption_by_borough_period(spark, folder).collect()), key=repr)
+    corr = spark.sql("SELECT * FROM vw_correlacion_clima_consumo").first()
+    assert tuple(corr) == tuple(reports.weather_consumption_correlation(spark, folder).first())
+    counts = spark.sql("SELECT count(*) AS n FROM fact_consumo_agua").first().n
+    assert counts == dict((r.tabla, r.registros) for r in loads.build_warehouse(spark, folder).collect())["fact_consumo_agua"]
+    assert dashboard.borough_ranking(spark, folder).count() == spark.sql("SELECT count(DISTINCT alcaldia) AS n FROM vw_consumo_por_alcaldia").first().n
