@@ -1,7 +1,7 @@
-"""Building blocks of the DuckDB reference queries.
+"""Building blocks of the DuckDB statements that state what the jobs return.
 
 DuckDB's ``avg`` of a decimal goes through a double and can miss half-cent
-ties, so the reference queries take exact means from integer sums: a value
+ties, so these statements take exact means from integer sums: a value
 with 10 fraction digits is summed as a ``HUGEINT`` of its unscaled digits and
 rounded half away from zero with integer division.
 """

@@ -1,6 +1,6 @@
 """Declared schemas of the raw inputs and of the five warehouse tables.
 
-Table and column names are Spanish because they are the data contract of the
+Table and column names are Spanish because they are the names of the
 source files and of the published warehouse.
 """
 

@@ -1,4 +1,4 @@
-"""Jobs without a reference query, checked against plain-Python versions on the odd tables."""
+"""Jobs without a DuckDB statement of their result, checked against plain-Python versions on the odd tables."""
 
 import json
 

@@ -1,4 +1,4 @@
-"""Every job with a reference query returns the same multiset of rows as DuckDB."""
+"""Every job with a DuckDB statement of its result returns the same multiset of rows."""
 
 import pytest
 
@@ -22,7 +22,7 @@ def paired_jobs():
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", paired_jobs())
-def test_job_matches_reference_sql(spark, data_dir, scale, job, sql):
+def test_job_matches_its_sql(spark, data_dir, scale, job, sql):
     folder = f"{data_dir}/{scale}"
     got = job(spark, folder)
     want = duck_for(folder).sql(sql).fetchall()
