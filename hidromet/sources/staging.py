@@ -89,11 +89,14 @@ def load_weather_staging(df: DataFrame, validate: bool = True) -> DataFrame:
     return staged
 
 
-def read_consumption_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_consumption_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read consumption CSV files by position: header skipped, ``NA`` as NULL.
 
     ``FAILFAST`` raises on a value that does not parse as its column's type
-    once that column is read; staging reads every column.
+    once that column is read; staging reads every column.  Leading and
+    trailing spaces are kept: names compare exactly.  ``multi_line`` allows
+    line breaks inside quoted fields, at the price of reading each file in
+    one task.
     """
     return spark.read.schema(CONSUMPTION_STAGING).csv(
         path,
@@ -103,6 +106,9 @@ def read_consumption_csv(spark: SparkSession, path: str) -> DataFrame:
         mode="FAILFAST",
         encoding="UTF-8",
         enforceSchema=True,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        multiLine=multi_line,
     )
 
 
@@ -116,4 +122,6 @@ def read_weather_csv(spark: SparkSession, path: str, null_value: str = "NA") ->
         mode="FAILFAST",
         encoding="UTF-8",
         enforceSchema=True,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
     )

@@ -61,3 +61,38 @@ def test_weather_csv_with_empty_fields_as_null(spark):
     assert str(rows[0].fecha_hora) == "2019-01-01 05:00:00"
     assert rows[0].humedad_relativa is None
     assert rows[1].fecha_hora is None and rows[1].lluvia is None
+
+
+@pytest.mark.parametrize("table,reader", [("consumo_crudo", "consumption"), ("clima_crudo", "weather")])
+def test_csv_round_trip_is_exact(spark, data_dir, table, reader):
+    from hidromet.sources.staging import read_consumption_csv
+
+    src = spark.read.parquet(f"{data_dir}/odd/{table}.parquet")
+    out = tempfile.mkdtemp(prefix="csv-rt-") + "/csv"
+    (
+        src.write.option("header", True)
+        .option("nullValue", "NA")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+        .csv(out)
+    )
+    back = read_consumption_csv(spark, out) if reader == "consumption" else read_weather_csv(spark, out)
+    assert back.count() == src.count()
+    assert src.exceptAll(back).count() == 0 and back.exceptAll(src).count() == 0
+
+
+def test_quoted_line_breaks_and_doubled_quotes(spark):
+    from hidromet.sources.staging import read_consumption_csv
+
+    from golden import CONSUMPTION_CSV
+
+    header, first = CONSUMPTION_CSV.splitlines()[:2]
+    # A made-up neighbourhood name with a comma, doubled quotes and a line break.
+    odd = first.replace(",Centro,", ',"Centro, ""Sur""\nbis",')
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-ml-"), "c.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(header + "\n" + odd + "\n")
+    rows = read_consumption_csv(spark, path, multi_line=True).collect()
+    assert [r.colonia for r in rows] == ['Centro, "Sur"\nbis']
