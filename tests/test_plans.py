@@ -74,3 +74,19 @@ def test_dimension_joins_are_broadcast(spark, data_dir):
 def test_aggregations_are_partial_before_the_shuffle(spark, data_dir):
     text = formatted(reports.consumption_by_borough_period(spark, f"{data_dir}/sf0.001"))
     assert "partial_sum" in text and "partial_count" in text
+
+
+def test_dimensions_come_from_one_scan_of_each_input(spark, data_dir):
+    from hidromet.operators.dimensions import dimension_candidate_rows
+
+    folder = f"{data_dir}/sf0.001"
+    rows = dimension_candidate_rows(read_table(spark, folder, "consumo_crudo"), read_table(spark, folder, "clima_crudo"))
+    text = formatted(rows)
+    scans = [line for line in text.splitlines() if line.startswith("(") and "Scan parquet" in line]
+    assert len(scans) == 2
+    assert "Expand" in text
+
+
+def test_snapshot_reads_no_raw_table_in_its_final_plan(spark, data_dir):
+    text = formatted(dashboard.dashboard_snapshot(spark, f"{data_dir}/sf0.001"))
+    assert "Scan parquet" not in text
