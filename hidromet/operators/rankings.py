@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hidromet.functions.periods import filter_period
-from hidromet.operators.reports import PERIOD, filters_of_period, rollup
+from hidromet.operators.reports import filters_of_period, rollup
 
 # Allowed range of the dashboard's top-borough limit.
 TOP_LIMIT_MIN = 1
@@ -149,7 +149,6 @@ def boroughs_collated(boroughs: DataFrame, locale: str = "es") -> DataFrame:
 
 
 __all__ = [
-    "PERIOD",
     "borough_extremes",
     "borough_ranking",
     "borough_ranking_by_filter",
