@@ -163,6 +163,19 @@ def load_warehouse(
     return row_counts(open_warehouse(spark, root, build_id))
 
 
+def published_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Fact rows by natural keys and the daily weather of the newest published build.
+
+    Every report operator takes these as it takes rows derived from the raw
+    tables, so a warehouse loaded once serves reports from its compact fact
+    (three integer keys and the measures) and broadcast dimensions.
+    """
+    wh = open_warehouse(spark, root)
+    if wh is None:
+        raise FileNotFoundError(f"no published warehouse under {root}")
+    return consumption_rows(wh), weather_days(wh)
+
+
 # Names under which ``register_views`` exposes the analysis views.
 VIEW_NAMES = (
     "vw_consumo_clima_bimestral",

@@ -242,3 +242,21 @@ def test_registered_views_answer_sql_like_the_jobs(spark, data_dir):
     counts = spark.sql("SELECT count(*) AS n FROM fact_consumo_agua").first().n
     assert counts == dict((r.tabla, r.registros) for r in loads.build_warehouse(spark, folder).collect())["fact_consumo_agua"]
     assert dashboard.borough_ranking(spark, folder).count() == spark.sql("SELECT count(DISTINCT alcaldia) AS n FROM vw_consumo_por_alcaldia").first().n
+
+
+def test_reports_from_a_published_build_equal_reports_from_raw_tables(spark, data_dir):
+    from hidromet.operators import rankings
+    from hidromet.operators import reports as rep
+    from hidromet.plans import dashboard, reports
+
+    folder = f"{data_dir}/odd"
+    root = tempfile.mkdtemp(prefix="wh-pub-")
+    c, w = inputs(spark, folder)
+    wh.load_warehouse(spark, c, w, root)
+    facts, days = wh.published_inputs(spark, root)
+    from_build = rep.as_report(rep.consumption_weather(facts, days)).orderBy("anio", "bimestre").collect()
+    assert [tuple(r) for r in from_build] == [tuple(r) for r in reports.consumption_weather_by_period(spark, folder).collect()]
+    ranking = rep.as_report(rankings.borough_ranking(rep.consumption_by(facts, rep.PERIOD + ["alcaldia"]))).collect()
+    assert [tuple(r) for r in ranking] == [tuple(r) for r in dashboard.borough_ranking(spark, folder).collect()]
+    with pytest.raises(FileNotFoundError):
+        wh.published_inputs(spark, tempfile.mkdtemp(prefix="wh-none-"))
