@@ -87,3 +87,58 @@ def test_period_borough_report_and_ranking(spark, records):
 
     ranking = [tuple(r) for r in dashboard.borough_ranking(spark, folder).collect()]
     assert ranking == [(a, as_float(t), as_float(m), n, k) for a, t, m, n, k in expected_ranking(want)]
+
+
+stamp = st.one_of(
+    st.none(),
+    st.builds(
+        lambda d, m: dt.datetime(2019, 1, 1) + dt.timedelta(days=d, minutes=m),
+        st.integers(min_value=0, max_value=130),
+        st.integers(min_value=0, max_value=1439),
+    ),
+)
+temperature = st.one_of(st.none(), st.sampled_from([Decimal("999.9"), Decimal("-99.9")]), st.integers(min_value=-50, max_value=400).map(lambda v: Decimal(v).scaleb(-1)))
+rain = st.one_of(st.none(), st.integers(min_value=-20, max_value=300).map(lambda v: Decimal(v).scaleb(-2)))
+reading = st.tuples(stamp, temperature, st.one_of(st.none(), st.integers(min_value=-5, max_value=120)), rain)
+
+
+def expected_weather(readings):
+    days = {}
+    for ts, t, h, r in readings:
+        if ts is None:
+            continue
+        d = days.setdefault(ts.date(), {"t": [], "r": []})
+        if t is not None:
+            d["t"].append(t)
+        if r is not None:
+            d["r"].append(r)
+    periods = {}
+    for day, d in days.items():
+        p = periods.setdefault((day.year, (day.month + 1) // 2), {"means": [], "hot": 0, "cold": 0, "rain": []})
+        if d["t"]:
+            p["means"].append((sum(d["t"]) / len(d["t"])).quantize(Decimal("1e-14"), rounding=ROUND_HALF_UP))
+            p["hot"] += max(d["t"]) >= 28
+            p["cold"] += min(d["t"]) <= 10
+        if d["r"]:
+            p["rain"].append(sum(d["r"]))
+    return {
+        k: (
+            as_float(cents(sum(p["means"]) / len(p["means"]))) if p["means"] else None,
+            p["hot"],
+            p["cold"],
+            as_float(cents(sum(p["rain"]))) if p["rain"] else None,
+        )
+        for k, p in periods.items()
+    }
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(reading, min_size=1, max_size=80))
+def test_weather_by_period(spark, readings):
+    from hidromet.schemas import WEATHER_STAGING
+
+    folder = tempfile.mkdtemp(prefix="prop-w-")
+    readings = list(readings) + list(readings[:2])  # exact repeats count twice
+    spark.createDataFrame(readings, WEATHER_STAGING).write.parquet(os.path.join(folder, "clima_crudo.parquet"))
+    got = {(r.anio, r.bimestre): (r.temp_promedio, r.dias_ola_calor, r.dias_frio, r.total_lluvia) for r in reports.weather_by_period(spark, folder).collect()}
+    assert got == expected_weather(readings)
