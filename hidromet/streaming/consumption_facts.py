@@ -1,9 +1,9 @@
 """The consumption fact, appended from records that arrive as a stream.
 
-Each micro-batch keeps the records with all four natural keys, adds the
-dimension rows it sees for the first time (insert-only, keyed after the
-largest stored key), then appends its facts carrying the stored surrogate
-keys.  Everything a batch writes goes to folders named by its batch id and
+Each micro-batch finds the rows of all three dimensions in one grouping-sets
+pass, adds those it sees for the first time (insert-only, keyed after the
+largest stored key), then appends its records with all four natural keys as
+facts carrying the stored surrogate keys.  Everything a batch writes goes to folders named by its batch id and
 written with ``overwrite``, and a batch reads only what earlier batches
 wrote, so a batch replayed after a restart reproduces the same keys and rows:
 nothing is lost and nothing doubles.
@@ -17,10 +17,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hidromet.operators.dimensions import insert_if_absent, location_rows, time_attributes
+from hidromet.operators.dimensions import dimension_candidate_rows, insert_if_absent, time_attributes
 from hidromet.operators.facts import FACT_COLUMNS, accepted_consumption
 from hidromet.operators.quality import bounded_broadcast
-from hidromet.schemas import CONSUMPTION_STAGING, DIM_INDICE_DES, DIM_TIEMPO, DIM_UBICACION, FACT_CONSUMO_AGUA, MEASURES
+from hidromet.schemas import (
+    CONSUMPTION_STAGING,
+    DIM_INDICE_DES,
+    DIM_TIEMPO,
+    DIM_UBICACION,
+    FACT_CONSUMO_AGUA,
+    MEASURES,
+    WEATHER_STAGING,
+)
 from hidromet.sources import files
 from hidromet.sources.sinks import cast_to
 
@@ -51,12 +59,17 @@ def _stored(spark: SparkSession, path: str, schema, before: int | None = None) -
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def _incoming(name: str, rows: DataFrame, staged: DataFrame) -> DataFrame:
-    if name == "dim_tiempo":
-        return time_attributes(rows.select("fecha").distinct())
-    if name == "dim_ubicacion":
-        return location_rows(staged)
-    return rows.select("indice_des").distinct()
+def _incoming(candidates: DataFrame) -> dict[str, DataFrame]:
+    """The batch's rows of each dimension, cut from one grouping-sets pass."""
+
+    def part(name: str) -> DataFrame:
+        return candidates.where(F.col("conjunto") == name)
+
+    return {
+        "dim_tiempo": time_attributes(part("fecha").select("fecha")),
+        "dim_ubicacion": part("ubicacion").select("alcaldia", "colonia", "latitud", "longitud"),
+        "dim_indice_des": part("indice").select("indice_des"),
+    }
 
 
 def append_batch(table: str):
@@ -64,22 +77,26 @@ def append_batch(table: str):
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = accepted_consumption(batch).cache()
+        # One pass over the batch finds the rows of all three dimensions; the
+        # result is small (bounded by the batch's distinct keys) and kept.
+        no_weather = spark.createDataFrame([], WEATHER_STAGING)
+        candidates = dimension_candidate_rows(batch, no_weather).persist()
+        incoming = _incoming(candidates)
         dims = {}
         for name, (schema, keys, id_col) in DIMENSIONS.items():
             path = f"{table}/{name}"
             existing = _stored(spark, path, schema, before=batch_id)
-            added = insert_if_absent(existing, _incoming(name, rows, batch), keys, id_col)
+            added = insert_if_absent(existing, incoming[name], keys, id_col)
             cast_to(added, schema).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
             dims[name] = _stored(spark, path, schema, before=batch_id + 1)
+        candidates.unpersist()
         t = bounded_broadcast(dims["dim_tiempo"].select("id_tiempo", "fecha"))
         u = bounded_broadcast(dims["dim_ubicacion"].select("id_ubicacion", "alcaldia", "colonia"))
         i = bounded_broadcast(dims["dim_indice_des"].select("id_indice_des", "indice_des"))
-        facts = rows.join(t, "fecha").join(u, ["alcaldia", "colonia"]).join(i, "indice_des").select(
+        facts = accepted_consumption(batch).join(t, "fecha").join(u, ["alcaldia", "colonia"]).join(i, "indice_des").select(
             F.monotonically_increasing_id().alias("id_fact"), "id_tiempo", "id_ubicacion", "id_indice_des", *MEASURES
         )
         facts.write.mode("overwrite").parquet(f"{table}/fact_consumo_agua/batch_id={batch_id}")
-        rows.unpersist()
 
     return apply
 
