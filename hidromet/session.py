@@ -2,8 +2,10 @@
 
 Checkpoints, published warehouse builds and exports live under the folder the
 cluster names in ``spark.checkpoint.dir``: a shared file system every executor
-and the driver can reach.  A session without one (a test, a notebook) gets a
-fresh private folder, set once as that session's checkpoint directory.
+and the driver can reach.  A local-mode session without one (a test, a
+notebook) gets a fresh private folder, set once as that session's checkpoint
+directory; a cluster session without one is an error, because a folder on
+one machine is not shared.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ def shared_dir(spark: SparkSession) -> str:
             # Already chosen earlier in this session: keep using its parent folder.
             configured = current.rsplit("/", 1)[0]
         else:
+            if not spark.sparkContext.master.startswith("local"):
+                raise ValueError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
             configured = tempfile.mkdtemp(prefix="hidromet-")
             try:
                 spark.conf.set(CHECKPOINT_KEY, configured)
