@@ -69,3 +69,16 @@ def test_name_variants_group_by_key(spark, data_dir):
     for r in inputs.fact_rows(spark, folder).select("alcaldia").collect():
         want.setdefault(brute_key(r.alcaldia), []).append(r.alcaldia)
     assert got == {k: (len(set(v)), len(v), min(v), max(v)) for k, v in want.items()}
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.integers(min_value=-(10**15), max_value=10**15), st.integers(min_value=1, max_value=10**5)), min_size=1, max_size=40), st.sampled_from([(2, 22), (14, 34)]))
+def test_exact_rounded_mean_at_other_scales(spark, pairs, scale_precision):
+    scale, precision = scale_precision
+    rows = [(Decimal(s).scaleb(-scale), n) for s, n in pairs]
+    # Exact half-cent means: an odd number of cents over two.
+    rows += [(Decimal(2 * k + 1).scaleb(-2), 2) for k in (3, -5, 40)]
+    df = spark.createDataFrame(rows, f"s decimal({precision},{scale}), n long")
+    got = [r.r for r in df.select(exact_rounded_mean(F.col("s"), F.col("n"), scale).alias("r")).collect()]
+    want = [(s / n).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) for s, n in rows]
+    assert got == want
