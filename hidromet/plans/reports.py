@@ -408,7 +408,46 @@ SELECT alcaldia, {guarded_corr('y', 't')} AS correlacion_consumo_temperatura,
 FROM d GROUP BY alcaldia ORDER BY alcaldia"""
 
 
+
+def consumption_weather_by_borough_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Per period and borough: consumption beside that period's weather, for a map of one period.
+
+    The borough's per-record measures and record count, and the period's mean
+    daily temperature, hot and cold days and rain; a period without weather
+    is absent, as in the period report.  The weather side has one row per
+    period and is broadcast.
+    """
+    per = inputs.period_borough(spark, folder)
+    weather = F.broadcast(rep.weather_by_period(inputs.weather_days(spark, folder)))
+    joined = per.join(weather, PERIOD, "inner").select(
+        "anio",
+        "bimestre",
+        "alcaldia",
+        "total_agua",
+        "consumo_promedio",
+        "registros",
+        "temp_promedio",
+        "dias_ola_calor",
+        "dias_frio",
+        "total_lluvia",
+    )
+    return rep.as_report(joined).orderBy(*PERIOD, "alcaldia")
+
+
+CONSUMPTION_WEATHER_BY_BOROUGH_PERIOD_SQL = f"""WITH {FACT_CTE},
+{DAY_CTE},
+{WEATHER_PERIOD_CTE},
+{grouped_cte('g', 'anio, bimestre, alcaldia')}
+SELECT g.anio, g.bimestre, g.alcaldia, {as_double('g.total_c')} AS total_agua, {as_double('g.prom_c')} AS consumo_promedio,
+       g.registros, {as_double('w.temp_c')} AS temp_promedio, w.dias_ola_calor, w.dias_frio,
+       {as_double('w.lluvia_c')} AS total_lluvia
+FROM g JOIN weather w ON g.anio = w.anio AND g.bimestre = w.bimestre
+ORDER BY g.anio, g.bimestre, g.alcaldia"""
+
+
 __all__ = [
+    "CONSUMPTION_WEATHER_BY_BOROUGH_PERIOD_SQL",
+    "consumption_weather_by_borough_period",
     "BOROUGH_WEATHER_CORRELATION_SQL",
     "borough_weather_correlation",
     "BOROUGH_PERIOD_CHANGE_SQL",
