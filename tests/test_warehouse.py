@@ -260,3 +260,30 @@ def test_reports_from_a_published_build_equal_reports_from_raw_tables(spark, dat
     assert [tuple(r) for r in ranking] == [tuple(r) for r in dashboard.borough_ranking(spark, folder).collect()]
     with pytest.raises(FileNotFoundError):
         wh.published_inputs(spark, tempfile.mkdtemp(prefix="wh-none-"))
+
+
+def test_quarantine_and_fact_partition_the_staged_records(spark, data_dir):
+    from hidromet.plans import loads, reports
+
+    folder = f"{data_dir}/odd"
+    dropped = reports.dropped_consumption_rows(spark, folder).count()
+    facts = loads.build_fact_consumption(spark, folder).count()
+    assert dropped + facts == read_table(spark, folder, "consumo_crudo").count()
+
+
+def test_unforced_rerun_leaves_published_files_untouched(spark, golden):
+    root = tempfile.mkdtemp(prefix="wh-")
+    c, w = inputs(spark, golden)
+    wh.load_warehouse(spark, c, w, root)
+
+    def snapshot():
+        out = {}
+        for dirpath, _, names in os.walk(root):
+            for n in names:
+                p = os.path.join(dirpath, n)
+                out[p] = (os.path.getsize(p), os.path.getmtime(p))
+        return out
+
+    before = snapshot()
+    wh.load_warehouse(spark, c, w, root).collect()
+    assert snapshot() == before
