@@ -52,7 +52,10 @@ from hidromet.sources.staging import (
 
 
 def _new_build_id() -> str:
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:12]
+    """A build id that sorts by creation time, to the nanosecond, then a random suffix."""
+    ns = time.time_ns()
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(ns // 10**9))
+    return f"{stamp}.{ns % 10**9:09d}-{uuid.uuid4().hex[:12]}"
 
 
 def published_builds(spark: SparkSession, root: str) -> list[str]:

@@ -287,3 +287,8 @@ def test_unforced_rerun_leaves_published_files_untouched(spark, golden):
     before = snapshot()
     wh.load_warehouse(spark, c, w, root).collect()
     assert snapshot() == before
+
+
+def test_build_ids_sort_by_creation_time():
+    ids = [wh._new_build_id() for _ in range(50)]
+    assert ids == sorted(ids) and len(set(ids)) == len(ids)
