@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hidromet.llm import contamination, packing, quality, tokencount
+from hidromet.llm import chunks, contamination, language, neardup, packing, perplexity, quality, shards, suffixes, tokencount
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,3 +45,46 @@ def unigram_token_counts(spark: SparkSession, folder: str, tokenizers: str | Non
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts of each document and whether the rules keep it."""
     return quality.quality_report(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def _held_out(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == 2
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from three quarters of the labelled ones."""
+    return language.predict_languages(_table(spark, folder, "documents"), _held_out(4))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without passages that another document holds already."""
+    rows = chunks.remove_repeats(_table(spark, folder, "documents"))
+    return rows.select("document.doc_id", "document.text", "removed_words")
+
+
+def balanced_shards(spark: SparkSession, folder: str, count: int = 24) -> DataFrame:
+    """The shard of each document and its place there, for shards of near equal bytes."""
+    rows = shards.assign_shards(_table(spark, folder, "documents"), count, ["n_chars", "lang", "source"])
+    return rows.select("*", F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near duplicates of each document: runs of five words, at least 0.8 alike."""
+    return neardup.near_duplicates(_table(spark, folder, "documents")).drop("text_key", "class_key")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of each document, learned from six sevenths of them."""
+    return perplexity.score_texts(_table(spark, folder, "documents"), _held_out(7))
+
+
+def without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the strings of 400 bytes that start elsewhere too."""
+    rows = suffixes.cut_repeated_strings(_table(spark, folder, "documents"))
+    return rows.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        (F.size("bounds") / 2).cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
