@@ -25,6 +25,8 @@ from hidromet.llm.arrays import Fingerprints, mix, text_slices
 from hidromet.session import scratch_path
 
 SLICE_BYTES = 2 << 20
+CELL = 32  # starts that are ranked together at the full length
+CODEC = pa.Codec("zstd")
 LOW = np.uint64(0xFFFFFFFF)
 
 
@@ -34,12 +36,12 @@ def window_of(length: int) -> int:
 
 
 def runs_of_starts(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """First start, number of starts, row, fingerprint of the place, and fingerprint of all the run covers."""
+    """First start, number of starts, row, way to the place, its fingerprint, and that of all the run covers."""
     window = window_of(length)
     short = length - window + 1
     none = np.zeros(0, np.int64)
     if len(data) < length:
-        return none, none, none, none.view(np.uint64), none.view(np.uint64)
+        return none, none, none, none, none.view(np.uint64), none.view(np.uint64)
     prints = Fingerprints(data)
     place = np.arange(len(data) - short + 1)
     ranks = prints.of(place, place + short)
@@ -52,43 +54,64 @@ def runs_of_starts(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(at)]
     starts = np.flatnonzero(np.arange(len(at)) + length <= offsets[row + 1])
     if not len(starts):
-        return none, none, none, none.view(np.uint64), none.view(np.uint64)
+        return none, none, none, none, none.view(np.uint64), none.view(np.uint64)
     at = at[starts]
     first = np.flatnonzero(np.append(True, (at[1:] != at[:-1]) | (starts[1:] != starts[:-1] + 1)))
     count = np.diff(np.append(first, len(starts)))
     begin, middle = starts[first], at[first]
     whole = mix(prints.of(begin, begin + count - 1 + length) * np.uint64(31) + (middle - begin).astype(np.uint64))
-    return begin, count, row[begin], ranks[middle], whole
+    return begin, count, row[begin], middle - begin, ranks[middle], whole
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress each text, so that it can be moved at less than half its size."""
+    for batch in batches:
+        texts = batch.column("text")
+        sizes = pa.array([len(t.as_buffer()) for t in texts], pa.int64())
+        packed = pa.array([CODEC.compress(t.as_buffer(), asbytes=True) for t in texts], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("doc"), sizes, packed], ["id", "doc", "n_bytes", "text"])
+
+
+def _unpacked(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    for size, packed in zip(batch.column("n_bytes").to_pylist(), batch.column("text")):
+        yield np.frombuffer(CODEC.decompress(packed.as_buffer(), size), np.uint8) if size else np.zeros(0, np.uint8)
 
 
 def _runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, data, offsets in text_slices(batch.column("text"), SLICE_BYTES):
-            begin, count, row, place, whole = runs_of_starts(data, offsets, length)
+            begin, count, row, ahead, place, whole = runs_of_starts(data, offsets, length)
             bounds = pa.array(np.searchsorted(row, np.arange(len(offsets))).astype(np.int32))
-            values = (place.view(np.int64), whole.view(np.int64), (begin - offsets[row]).astype(np.int32), count.astype(np.int32))
-            lists = [pa.ListArray.from_arrays(bounds, pa.array(v)) for v in values]
-            yield pa.RecordBatch.from_arrays([batch.column("doc").slice(first, len(offsets) - 1), *lists], ["doc", "place", "whole", "at", "n"])
+            numbers = (x.astype(np.int32) for x in (begin - offsets[row], count, ahead))
+            lists = [pa.ListArray.from_arrays(bounds, pa.array(v)) for v in (place.view(np.int64), whole.view(np.int64), *numbers)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc").slice(first, len(offsets) - 1), *lists], ["doc", "place", "whole", "at", "n", "ahead"]
+            )
 
 
 def _ranks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Ranks at the full length for the starts of listed runs."""
+    """Ranks at the full length for the starts of listed runs, cut by their way to the place.
+
+    Equal strings are equally far from their place, so they meet in the same cell.
+    """
     for batch in batches:
-        for text, runs in zip(batch.column("text"), batch.column("runs")):
-            prints = Fingerprints(np.frombuffer(text.as_buffer(), np.uint8))
-            wholes, ranks = [], []
-            for run in runs.as_py():
-                start = np.arange(run["at"], run["at"] + run["n"])
-                wholes.append(run["whole"])
-                ranks.append(prints.of(start, start + length).view(np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(wholes, pa.int64()), pa.array(ranks, pa.list_(pa.int64()))], ["whole", "ranks"])
+        for data, runs in zip(_unpacked(batch), batch.column("runs")):
+            place, whole, at, n, ahead = (runs.values.field(k).to_numpy() for k in ("place", "whole", "at", "n", "ahead"))
+            run = np.repeat(np.arange(len(n)), n)
+            start = np.arange(len(run)) - np.repeat(np.cumsum(n) - n, n)
+            cell = (ahead[run] - start) // CELL
+            first = np.flatnonzero(np.append(True, (run[1:] != run[:-1]) | (cell[1:] != cell[:-1])))
+            ranks = Fingerprints(data).of(at[run] + start, at[run] + start + length).view(np.int64)
+            lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(run)).astype(np.int32)), pa.array(ranks))
+            run = run[first]
+            columns = [place[run], cell[first].astype(np.int32), whole[run], start[first].astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), lists], ["place", "cell", "whole", "begin", "ranks"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept, spans = [], []
-        for text, runs in zip(batch.column("text"), batch.column("runs")):
-            data = np.frombuffer(text.as_buffer(), np.uint8) if text.as_buffer().size else np.zeros(0, np.uint8)
+        for data, runs in zip(_unpacked(batch), batch.column("runs")):
             edges = np.zeros(len(data) + 1, np.int64)
             for run in runs.as_py() or ():
                 starts = run["at"] + (np.array(run["starts"]) if run["starts"] is not None else np.arange(run["n"]))
@@ -98,7 +121,7 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
             turns = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]])))
             kept.append(data[~gone].tobytes())
             spans.append(turns.tolist())
-        columns = [batch.column("id"), pa.array([len(t.as_buffer()) for t in batch.column("text")], pa.int64())]
+        columns = [batch.column("id"), batch.column("n_bytes")]
         yield pa.RecordBatch.from_arrays([*columns, pa.array(kept, pa.binary()), pa.array(spans, pa.list_(pa.int64()))], ["id", "n_bytes", "kept", "bounds"])
 
 
@@ -115,29 +138,34 @@ def cut_repeated_strings(docs: DataFrame, length: int = 400, doc_id: str = "doc_
     columns = docs.select(F.col(f"`{doc_id}`").alias("id"), F.xxhash64(body).alias("doc"), body.alias("text"))
     kind = columns.schema["id"].dataType.simpleString()
     path = scratch_path(spark, "repeats")
-    lists = "doc long, place array<long>, whole array<long>, at array<int>, n array<int>"
+    lists = "doc long, place array<long>, whole array<long>, at array<int>, n array<int>, ahead array<int>"
     columns.select("doc", "text").mapInArrow(partial(_runs, length=length), lists).write.parquet(f"{path}/runs")
-    runs = spark.read.parquet(f"{path}/runs").select("doc", F.inline(F.arrays_zip("place", "whole", "at", "n")))
-
-    # Rank at the short length: a place seen once, in one surrounding, has no repeats.
-    seen = runs.groupBy("place", "whole").agg(F.count("*").alias("times"), F.min("doc").alias("doc"), F.min_by("at", "doc").alias("at"), F.min("n").alias("n"))
-    places = seen.groupBy("place").agg(F.count("*").alias("surroundings"), F.sum("times").alias("all")).where("all > 1")
-    seen = seen.join(places, "place").select("whole", "times", "doc", "at", "n", "surroundings")
-    seen.write.parquet(f"{path}/seen")
-    seen = spark.read.parquet(f"{path}/seen")
+    runs = spark.read.parquet(f"{path}/runs").select("doc", F.inline(F.arrays_zip("place", "whole", "at", "n", "ahead")))
+    packed = columns.mapInArrow(_packed, f"id {kind}, doc long, n_bytes long, text binary")
+
+    # Rank at the short length: a place that is seen once has no repeats.
+    places = runs.groupBy("place").agg(F.count("*").alias("all")).where("all > 1").select("place")
+    runs.join(places, "place").write.parquet(f"{path}/met")
+    met = spark.read.parquet(f"{path}/met")
+    wholes = met.groupBy("place", "whole").agg(
+        F.count("*").alias("times"), F.min("doc").alias("doc"), *(F.min_by(c, "doc").alias(c) for c in ("at", "n", "ahead"))
+    )
+    unsure = met.groupBy("place").agg(F.min("whole").alias("low"), F.max("whole").alias("high")).where("low != high").select("place")
 
     # Rank at the full length, one copy of each surrounding.
-    unsure = seen.where("surroundings > 1").groupBy("doc").agg(F.collect_list(F.struct("whole", "at", "n")).alias("runs"))
-    texts = columns.select("doc", "text").join(unsure, "doc").dropDuplicates(["doc"])
-    ranks = texts.select("text", "runs").mapInArrow(partial(_ranks, length=length), "whole long, ranks array<long>")
-    ranks = ranks.select("whole", F.posexplode("ranks").alias("start", "rank"))
-    again = ranks.withColumn("times", F.count("*").over(Window.partitionBy("rank"))).where("times > 1")
-    again = again.groupBy("whole").agg(F.collect_list("start").alias("starts"))
-
-    once = seen.where("times = 1").select("whole").join(again, "whole")
-    repeated = seen.where("times > 1").select("whole", F.lit(None).cast("array<int>").alias("starts")).unionByName(once)
-    found = runs.select("doc", "whole", "at", "n").join(repeated, "whole")
+    listed = wholes.join(unsure, "place").groupBy("doc").agg(F.collect_list(F.struct("place", "whole", "at", "n", "ahead")).alias("runs"))
+    texts = packed.select("doc", "n_bytes", "text").join(listed, "doc").dropDuplicates(["doc"])
+    ranks = texts.select("n_bytes", "text", "runs").mapInArrow(
+        partial(_ranks, length=length), "place long, cell int, whole long, begin int, ranks array<long>"
+    )
+    ranks = ranks.repartition("place", "cell").select("place", "cell", "whole", "begin", F.posexplode("ranks").alias("at", "rank"))
+    again = ranks.withColumn("times", F.count("*").over(Window.partitionBy("place", "cell", "rank"))).where("times > 1")
+    again = again.groupBy("whole").agg(F.collect_list(F.col("begin") + F.col("at")).alias("starts"))
+
+    once = wholes.where("times = 1").select("whole").join(again, "whole")
+    repeated = wholes.where("times > 1").select("whole", F.lit(None).cast("array<int>").alias("starts")).unionByName(once)
+    found = met.select("doc", "whole", "at", "n").join(repeated, "whole")
     found = found.groupBy("doc").agg(F.collect_set(F.struct("at", "n", "starts")).alias("runs"))
-    rows = columns.join(found, "doc", "left").select("id", "text", "runs")
+    rows = packed.join(found, "doc", "left").select("id", "n_bytes", "text", "runs")
     out = rows.mapInArrow(partial(_cut, length=length), f"id {kind}, n_bytes long, kept binary, bounds array<long>")
     return out.withColumnRenamed("id", doc_id)
