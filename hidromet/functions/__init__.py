@@ -4,7 +4,6 @@ from hidromet.functions.measures import (
     exact_mean,
     exact_rounded_mean,
     rounded_sum,
-    to_double,
 )
 from hidromet.functions.names import fold_key, normalize_key
 from hidromet.functions.periods import bimester, with_period
@@ -18,6 +17,5 @@ __all__ = [
     "guarded_pearson",
     "normalize_key",
     "rounded_sum",
-    "to_double",
     "with_period",
 ]

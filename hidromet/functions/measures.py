@@ -54,9 +54,3 @@ def exact_mean(col: Column | str, scale: int, places: int = 2) -> Column:
     """Aggregate: the exact mean of the non-NULL values of ``col``, rounded."""
     c = F.col(col) if isinstance(col, str) else col
     return exact_rounded_mean(F.sum(c), F.count(c), scale, places)
-
-
-def to_double(col: Column | str) -> Column:
-    """Decimal to double for reports and exports."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.cast("double")

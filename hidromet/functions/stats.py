@@ -1,30 +1,9 @@
-"""Statistics that are exact where their inputs are, and NULL instead of failing.
-
-Report inputs to correlations and fits are decimals with two fraction digits,
-so their moments can be summed exactly as integers (the values times 100):
-``n * sum(ab) - sum(a) * sum(b)`` is ``n^2`` times the population covariance,
-with no rounding and no dependence on the order partial sums are merged in.
-Only the final quotient is taken in floating point.  A sum that would
-overflow ``decimal(38,0)`` comes out NULL (``try_`` arithmetic), and the
-statistic then falls back to Spark's floating-point aggregates.
-"""
+"""Correlation that is NULL where it is undefined, and exact sums for tests of uniqueness."""
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def _present(cols: list[Column]) -> Column:
-    return reduce(lambda a, b: a & b, [c.isNotNull() for c in cols])
-
-
-def _integral(c: Column, scale: int, where: Column) -> Column:
-    """``c * 10^scale`` as an exact ``decimal(38,0)``, only on rows where ``where`` holds."""
-    return F.when(where, (c * F.lit(10**scale)).cast("decimal(38,0)"))
 
 
 def cross_moment(a: Column, b: Column, n: Column) -> Column:
@@ -35,39 +14,15 @@ def cross_moment(a: Column, b: Column, n: Column) -> Column:
     )
 
 
-def _double_pearson(y: Column, x: Column) -> Column:
-    both = y.isNotNull() & x.isNotNull()
-    yy, xx = F.when(both, y), F.when(both, x)
-    varying = (F.min(yy) < F.max(yy)) & (F.min(xx) < F.max(xx))
-    r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-    return F.when(varying, r)
-
-
-def exact_decimals(df: DataFrame, cols: list[str], scale: int = 2) -> bool:
-    """Whether every column of ``cols`` is a decimal with at most ``scale`` fraction digits."""
-    return all(isinstance(df.schema[c].dataType, T.DecimalType) and df.schema[c].dataType.scale <= scale for c in cols)
-
-
-def guarded_pearson(y: Column, x: Column, scale: int | None = 2) -> Column:
+def guarded_pearson(y: Column, x: Column) -> Column:
     """Aggregate: Pearson correlation of ``y`` and ``x`` over rows where both are non-NULL.
 
-    NULL for fewer than two pairs or when either side is constant.  Inputs are
-    decimals with at most ``scale`` fraction digits; the moments are exact
-    integer sums, so a constant side has exactly zero variance and the result
-    does not depend on partitioning.  Spark's ``corr`` would divide by zero on
-    constant input under ANSI mode.  ``scale=None`` (inputs that are not such
-    decimals) uses the floating-point aggregates alone.
+    NULL for fewer than two pairs or when either side is constant, which its
+    least and largest values tell exactly.  Spark's ``corr`` would divide by
+    zero on constant input under ANSI mode.
     """
-    fallback = _double_pearson(y.cast("double"), x.cast("double"))
-    if scale is None:
-        return fallback
-    both = _present([y, x])
-    yi, xi = _integral(y, scale, both), _integral(x, scale, both)
-    n = F.count_if(both).cast("decimal(38,0)")
-    num, dx, dy = cross_moment(yi, xi, n), cross_moment(xi, xi, n), cross_moment(yi, yi, n)
-    exact_ok = num.isNotNull() & dx.isNotNull() & dy.isNotNull()
-    exact = F.when(
-        (dx > 0) & (dy > 0),
-        num.cast("double") / F.sqrt(dx.cast("double") * dy.cast("double")),
-    )
-    return F.when(F.count_if(both) >= 2, F.when(exact_ok, exact).otherwise(fallback))
+    y, x = y.cast("double"), x.cast("double")
+    both = y.isNotNull() & x.isNotNull()
+    yy, xx = F.when(both, y), F.when(both, x)
+    varying = (F.min(yy) < F.max(yy)) & (F.min(xx) < F.max(xx))
+    return F.when(varying, F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))))

@@ -10,12 +10,10 @@ equations in closed form: one aggregation, no Python per row.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hidromet.functions.stats import cross_moment, exact_decimals
+from hidromet.functions.stats import cross_moment
 
 # Relative standard deviation of the distinct-count sketch: 1%, so a 5% error
 # bound holds at five standard deviations.
@@ -24,9 +22,8 @@ DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile summary: ranks within n / 10000 of the exact ones.
 QUANTILE_ACCURACY = 10_000
 
-# A two-predictor fit is not unique when the predictors' covariance matrix is
-# singular; below this relative determinant it is treated as singular.
-SINGULAR_TOLERANCE = 1e-12
+# Fraction digits of the predictors that the test for a unique fit looks at.
+PREDICTOR_DIGITS = 4
 
 
 def approx_distinct(df: DataFrame, keys: list[str], col: str, alias: str) -> DataFrame:
@@ -54,46 +51,23 @@ def two_predictor_fit(y: Column, x1: Column, x2: Column) -> list[Column]:
 
     Returns ``[b0, b1, b2, r2, n]`` columns; all but ``n`` are NULL when the
     fit is not unique (fewer than three rows, or collinear or constant
-    predictors).  ``r2`` is also NULL when ``y`` is constant.  The inputs are
-    doubles; population covariances come from Spark's one-pass aggregates.
+    predictors).  That is tested on exact integer sums of the predictors alone.
+    ``r2`` is also NULL when ``y`` is constant.
     """
-    n = F.count(F.lit(1))
-    c11 = F.var_pop(x1) * n
-    c22 = F.var_pop(x2) * n
-    c12 = F.covar_pop(x1, x2) * n
-    c1y = F.covar_pop(x1, y) * n
-    c2y = F.covar_pop(x2, y) * n
-    cyy = F.var_pop(y) * n
-    return _solve(c11, c22, c12, c1y, c2y, cyy, F.avg(y), F.avg(x1), F.avg(x2), n.cast("long"))
-
-
-def _solve(c11, c22, c12, c1y, c2y, cyy, my, m1, m2, n) -> list[Column]:
-    """Closed-form two-predictor least squares from (equally scaled) centred moments."""
+    rows = F.count(F.lit(1))
+    a, b = ((x * F.lit(10**PREDICTOR_DIGITS)).cast("decimal(38,0)") for x in (x1, x2))
+    n = rows.cast("decimal(38,0)")
+    aa, bb, ab = cross_moment(a, a, n), cross_moment(b, b, n), cross_moment(a, b, n)
+    unique = (rows >= 3) & (F.try_multiply(aa, bb) > F.try_multiply(ab, ab))
+    y, x1, x2 = (c.cast("double") for c in (y, x1, x2))
+    c11, c22, c12 = F.var_pop(x1), F.var_pop(x2), F.covar_pop(x1, x2)
+    c1y, c2y, cyy = F.covar_pop(x1, y), F.covar_pop(x2, y), F.var_pop(y)
     det = c11 * c22 - c12 * c12
-    unique = (n >= 3) & (c11 > 0) & (c22 > 0) & (det > F.lit(SINGULAR_TOLERANCE) * c11 * c22)
-    b1 = (c1y * c22 - c2y * c12) / det
-    b2 = (c2y * c11 - c1y * c12) / det
-    b0 = my - b1 * m1 - b2 * m2
-    sse = cyy - b1 * c1y - b2 * c2y
-    r2 = F.when(cyy > 0, F.lit(1.0) - sse / cyy)
-    return [F.when(unique, b0), F.when(unique, b1), F.when(unique, b2), F.when(unique, r2), n]
-
-
-def exact_two_predictor_fit(y: Column, x1: Column, x2: Column, scale: int = 2) -> list[Column]:
-    """``two_predictor_fit`` for decimal inputs with at most ``scale`` fraction digits.
-
-    The centred moments are exact integer sums (see ``hidromet.functions.stats``),
-    so the fit does not depend on partitioning; on overflow it falls back to
-    the floating-point version.
-    """
-    yi, ai, bi = ((c * F.lit(10**scale)).cast("decimal(38,0)") for c in (y, x1, x2))
-    n = F.count(F.lit(1)).cast("decimal(38,0)")
-    moments = [cross_moment(p, q, n) for p, q in ((ai, ai), (bi, bi), (ai, bi), (ai, yi), (bi, yi), (yi, yi))]
-    exact_ok = reduce(lambda a, b: a & b, [m.isNotNull() for m in moments])
-    c11, c22, c12, c1y, c2y, cyy = (m.cast("double") for m in moments)
-    exact = _solve(c11, c22, c12, c1y, c2y, cyy, F.avg(y).cast("double"), F.avg(x1).cast("double"), F.avg(x2).cast("double"), F.count(F.lit(1)).cast("long"))
-    approx = two_predictor_fit(y.cast("double"), x1.cast("double"), x2.cast("double"))
-    return [F.when(exact_ok, e).otherwise(a) for e, a in zip(exact[:4], approx[:4])] + [exact[4]]
+    b1 = F.try_divide(c1y * c22 - c2y * c12, det)
+    b2 = F.try_divide(c2y * c11 - c1y * c12, det)
+    b0 = F.avg(y) - b1 * F.avg(x1) - b2 * F.avg(x2)
+    r2 = F.when(F.min(y) < F.max(y), F.try_divide(b1 * c1y + b2 * c2y, cyy))
+    return [F.when(unique, b0), F.when(unique, b1), F.when(unique, b2), F.when(unique, r2), rows.cast("long")]
 
 
 def consumption_weather_regression(period_report: DataFrame) -> DataFrame:
@@ -102,10 +76,7 @@ def consumption_weather_regression(period_report: DataFrame) -> DataFrame:
         F.col("total_agua").isNotNull() & F.col("temp_promedio").isNotNull() & F.col("total_lluvia").isNotNull()
     )
     y, x1, x2 = F.col("total_agua"), F.col("temp_promedio"), F.col("total_lluvia")
-    if exact_decimals(period_report, ["total_agua", "temp_promedio", "total_lluvia"]):
-        b0, b1, b2, r2, n = exact_two_predictor_fit(y, x1, x2)
-    else:
-        b0, b1, b2, r2, n = two_predictor_fit(y.cast("double"), x1.cast("double"), x2.cast("double"))
+    b0, b1, b2, r2, n = two_predictor_fit(y, x1, x2)
     return rows.agg(
         b0.alias("intercepto"),
         b1.alias("coef_temperatura"),
@@ -133,7 +104,7 @@ def forecast_next_period(period_borough: DataFrame, period_weather: DataFrame) -
     sensitivity at the next period's expected temperature (the mean that
     bimester had in past years).
 
-    The next period is the one after the latest period in the data.  Output:
+    The next period is the one after the latest period with consumption.  Output:
     ``alcaldia, anio, bimestre, total_pronosticado, total_ajustado_clima,
     sensibilidad_temperatura, temp_esperada, periodos``.
     """
@@ -148,7 +119,6 @@ def forecast_next_period(period_borough: DataFrame, period_weather: DataFrame) -
         F.percentile_approx("y", 0.5, QUANTILE_ACCURACY).alias("nivel"),
         F.avg("temp").alias("temp_media"),
         F.count(F.lit(1)).alias("periodos"),
-        F.max("t").alias("t_max"),
     )
     dev = series.join(levels.select("alcaldia", "nivel", "temp_media"), "alcaldia").where(
         (F.col("nivel") != 0) & F.col("temp").isNotNull()
@@ -157,11 +127,12 @@ def forecast_next_period(period_borough: DataFrame, period_weather: DataFrame) -
     dt = F.col("temp") - F.col("temp_media")
     pooled = dev.agg(
         F.try_divide(F.sum(rel * dt), F.sum(dt * dt)).alias("sensibilidad_temperatura"),
-        F.max("t").alias("t_ultimo"),
-    ).withColumn("_one", F.lit(1))
-    # ``pooled`` has exactly one row, so broadcasting it is bounded.
+    )
+    latest = period_borough.agg(F.max(period_index(F.col("anio"), F.col("bimestre"))).alias("t_ultimo"))
+    # Both sides have exactly one row, so broadcasting them is bounded.
+    pooled = pooled.withColumn("_one", F.lit(1)).join(F.broadcast(latest.withColumn("_one", F.lit(1))), "_one")
     fits = levels.withColumn("_one", F.lit(1)).join(F.broadcast(pooled), "_one").drop("_one")
-    t_next = F.coalesce(F.col("t_ultimo"), F.col("t_max")) + F.lit(1)
+    t_next = F.col("t_ultimo") + F.lit(1)
     fits = fits.withColumn("anio", F.floor(t_next / 6).cast("int")).withColumn(
         "bimestre", (t_next - F.floor(t_next / 6) * 6 + 1).cast("int")
     )

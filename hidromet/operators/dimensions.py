@@ -1,18 +1,14 @@
 """Dimensions, surrogate keys and insert-only dimension loads.
 
-Dimension rows are unique by natural key.  ``dimension_candidates`` finds the
-rows of all three dimensions in one pass over the consumption records (one
-aggregation with three grouping sets) plus one pass over the weather dates,
-and checkpoints that small result, so the records are read once for every
-dimension.
-
-Surrogate keys are consecutive integers with no meaning.  A dimension of at
-most ``SINGLE_TASK_KEY_ROWS`` rows is numbered by one window; a larger one is
-numbered without passing through one task: rows are range-partitioned on the
-natural key, numbered within their partition, and shifted by the sizes of the
-partitions before them (a table with one row per partition, so its broadcast
-is bounded by the partition count).  The partitioned rows are checkpointed
-first, so both passes see the same partitions.
+Dimension rows are unique by natural key.  ``dimension_candidate_rows``
+finds the rows of all three dimensions in one pass over the consumption records
+(one aggregation with three grouping sets) plus one pass over the weather dates.
+
+Surrogate keys are consecutive integers with no meaning.  Rows are
+range-partitioned on the natural key, numbered within their partition, and
+shifted by the sizes of the partitions before them (a table with one row per
+partition, so its broadcast is bounded by the partition count).  The partitioned
+rows are checkpointed first, so both passes see the same partitions.
 """
 
 from __future__ import annotations
@@ -23,9 +19,6 @@ from pyspark.sql import functions as F
 from hidromet.functions.periods import bimester
 from hidromet.session import shared_dir
 
-# Largest dimension numbered by a single window task.
-SINGLE_TASK_KEY_ROWS = 1_000_000
-
 
 def date_spine(consumption: DataFrame, weather: DataFrame) -> DataFrame:
     """Distinct non-NULL dates observed in either source: ``fecha``.  No calendar filling."""
@@ -58,24 +51,8 @@ def location_rows(consumption: DataFrame) -> DataFrame:
     )
 
 
-def dev_index_rows(consumption: DataFrame) -> DataFrame:
-    """Distinct non-NULL development classes, compared exactly."""
-    return consumption.where(F.col("indice_des").isNotNull()).select("indice_des").distinct()
-
-
-def assign_surrogate_keys(df: DataFrame, id_col: str, order_cols: list[str], start: int = 1, rows: int | None = None) -> DataFrame:
-    """Add ``id_col``: consecutive integers from ``start`` in ``order_cols`` order.
-
-    ``rows`` is the frame's row count when already known.  Up to
-    ``SINGLE_TASK_KEY_ROWS`` rows one window numbers them; beyond that, rows are
-    range-partitioned and checkpointed, so the partition sizes and the
-    numbering come from the same partitions, and every partition is numbered by
-    its own task.
-    """
-    n = df.count() if rows is None else rows
-    if n <= SINGLE_TASK_KEY_ROWS:
-        keyed = df.withColumn(id_col, (F.lit(start) + F.row_number().over(Window.orderBy(*order_cols)) - F.lit(1)).cast("int"))
-        return keyed.select(id_col, *df.columns)
+def assign_surrogate_keys(df: DataFrame, id_col: str, order_cols: list[str], start: int = 1) -> DataFrame:
+    """Add ``id_col``: consecutive integers from ``start`` in ``order_cols`` order."""
     shared_dir(df.sparkSession)
     parts = df.repartitionByRange(*order_cols).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -92,12 +69,6 @@ def assign_surrogate_keys(df: DataFrame, id_col: str, order_cols: list[str], sta
     return keyed.select(id_col, *[c for c in df.columns])
 
 
-def dimension_candidates(consumption: DataFrame, weather: DataFrame) -> DataFrame:
-    """``dimension_candidate_rows``, checkpointed, because every dimension is cut from it."""
-    shared_dir(consumption.sparkSession)
-    return dimension_candidate_rows(consumption, weather).checkpoint(eager=True)
-
-
 def dimension_candidate_rows(consumption: DataFrame, weather: DataFrame) -> DataFrame:
     """Rows of all three dimensions, tagged by ``conjunto`` (``fecha``, ``ubicacion``, ``indice``).
 
@@ -140,12 +111,8 @@ def dimension_candidate_rows(consumption: DataFrame, weather: DataFrame) -> Data
 
 
 def dimensions_from_candidates(candidates: DataFrame) -> dict[str, DataFrame]:
-    """The three keyed dimensions cut from ``dimension_candidates``.
+    """The three keyed dimensions cut from ``dimension_candidate_rows``."""
 
-    Row counts per set come from the small checkpointed table; dates seen in
-    both inputs count twice there, which only makes the bound stricter.
-    """
-    sizes = {r["conjunto"]: r["count"] for r in candidates.groupBy("conjunto").count().collect()}
     def part(name: str) -> DataFrame:
         return candidates.where(F.col("conjunto") == name)
 
@@ -153,27 +120,12 @@ def dimensions_from_candidates(candidates: DataFrame) -> dict[str, DataFrame]:
     places = part("ubicacion").select("alcaldia", "colonia", "latitud", "longitud")
     classes = part("indice").select("indice_des")
     return {
-        "dim_tiempo": assign_surrogate_keys(time_attributes(dates), "id_tiempo", ["fecha"], rows=sizes.get("fecha", 0)),
-        "dim_ubicacion": assign_surrogate_keys(places, "id_ubicacion", ["alcaldia", "colonia"], rows=sizes.get("ubicacion", 0)),
-        "dim_indice_des": assign_surrogate_keys(classes, "id_indice_des", ["indice_des"], rows=sizes.get("indice", 0)),
+        "dim_tiempo": assign_surrogate_keys(time_attributes(dates), "id_tiempo", ["fecha"]),
+        "dim_ubicacion": assign_surrogate_keys(places, "id_ubicacion", ["alcaldia", "colonia"]),
+        "dim_indice_des": assign_surrogate_keys(classes, "id_indice_des", ["indice_des"]),
     }
 
 
-def build_dim_time(dates: DataFrame) -> DataFrame:
-    """``dim_tiempo``: ``id_tiempo, fecha, anio, mes, dia, bimestre``."""
-    return assign_surrogate_keys(time_attributes(dates), "id_tiempo", ["fecha"])
-
-
-def build_dim_location(consumption: DataFrame) -> DataFrame:
-    """``dim_ubicacion``: ``id_ubicacion, alcaldia, colonia, latitud, longitud``."""
-    return assign_surrogate_keys(location_rows(consumption), "id_ubicacion", ["alcaldia", "colonia"])
-
-
-def build_dim_dev_index(consumption: DataFrame) -> DataFrame:
-    """``dim_indice_des``: ``id_indice_des, indice_des``; no value list is enforced."""
-    return assign_surrogate_keys(dev_index_rows(consumption), "id_indice_des", ["indice_des"])
-
-
 def insert_if_absent(existing: DataFrame, incoming: DataFrame, keys: list[str], id_col: str) -> DataFrame:
     """New rows of ``incoming`` whose natural key is absent from ``existing``, keyed after its largest id.
 
@@ -183,9 +135,3 @@ def insert_if_absent(existing: DataFrame, incoming: DataFrame, keys: list[str],
     fresh = incoming.join(existing.select(*keys), keys, "left_anti")
     top = existing.agg(F.max(id_col)).first()[0] or 0
     return assign_surrogate_keys(fresh, id_col, keys, start=top + 1)
-
-
-def upsert_dimension(existing: DataFrame, incoming: DataFrame, keys: list[str], id_col: str) -> DataFrame:
-    """``existing`` unchanged plus the keyed rows of ``insert_if_absent``."""
-    added = insert_if_absent(existing, incoming, keys, id_col)
-    return existing.unionByName(added.select(*existing.columns))

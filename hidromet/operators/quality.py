@@ -6,9 +6,8 @@ DataFrame of counts or offending keys; the ``require_*`` gates collect only
 that small result and raise ``QualityError``.
 
 Uniqueness is checked with grouped counts (partial aggregation, so a key held
-by a third of all rows still combines on the map side).  Foreign keys are
-checked against dimensions broadcast only below a row bound
-(``bounded_broadcast``), and by a shuffled join above it.
+by a third of all rows still combines on the map side), and the ids of facts
+by bitmaps.  Foreign keys are checked by joins whose kind Spark chooses.
 """
 
 from __future__ import annotations
@@ -21,19 +20,11 @@ from pyspark.sql import functions as F
 from hidromet.functions.names import fold_key
 from hidromet.schemas import MAX_LEN_DEV_INDEX, MAX_LEN_PLACE
 
-# Largest dimension that joins by broadcast; beyond it the join shuffles.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 class QualityError(RuntimeError):
     """A check failed; the build must not be published."""
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def _any(rules: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, [F.coalesce(r, F.lit(False)) for r in rules])
 
@@ -80,13 +71,13 @@ def _with_presence(fact: DataFrame, dims: list[tuple[DataFrame, str, str]]) -> D
     out = fact
     for dim, key, flag in dims:
         present = dim.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
-        out = out.join(bounded_broadcast(present), key, "left")
+        out = out.join(present, key, "left")
     return out
 
 
 def missing_expected(expected: DataFrame, present_names: DataFrame) -> DataFrame:
     """``alcaldia_sin_datos``: expected names whose validation key matches no present name, sorted."""
-    have = present_names.select(fold_key(F.col("alcaldia")).alias("clave")).where(F.col("clave").isNotNull()).distinct()
+    have = present_names.select("alcaldia").distinct().select(fold_key(F.col("alcaldia")).alias("clave")).where(F.col("clave").isNotNull()).distinct()
     want = expected.select("alcaldia").distinct().withColumn("clave", fold_key(F.col("alcaldia")))
     return (
         want.join(have, "clave", "left_anti")
@@ -98,19 +89,35 @@ def missing_expected(expected: DataFrame, present_names: DataFrame) -> DataFrame
 def count_violations(df: DataFrame, id_col: str, row_rules: list[Column], unique_keys: list[list[str]] | None = None) -> DataFrame:
     """Number of rows breaking any rule: a row rule, a repeated ``id_col``, or a repeated unique key.
 
-    Extra unique keys are flagged with a window count per key (dimensions
-    only); the id check is a grouped count, so facts never shuffle whole rows.
+    Extra unique keys are flagged with a window count per key (dimensions only).
+    Ids are counted by bitmaps over ranges of 32768, so a table with unique ids
+    moves one row per range and task; ids are compared singly only in ranges
+    that hold fewer distinct ids than rows.
     """
     flagged = df.withColumn("_row_bad", _any(row_rules) if row_rules else F.lit(False))
     for i, keys in enumerate(unique_keys or []):
         dup = F.count(F.lit(1)).over(Window.partitionBy(*keys)) > 1
         null_key = _any([F.col(k).isNull() for k in keys])
         flagged = flagged.withColumn("_row_bad", F.col("_row_bad") | (dup & ~null_key))
-    per_id = flagged.groupBy(id_col).agg(
-        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("_row_bad")).alias("_bad")
+    flagged = flagged.select(F.col(id_col).cast("long").alias("_id"), "_row_bad").withColumn("_range", F.bitmap_bucket_number("_id"))
+    ranges = flagged.groupBy("_range").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if("_row_bad").alias("_bad"),
+        F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("_id"))).alias("_distinct"),
+    )
+    single = F.col("_range").isNotNull() & (F.col("_n") == F.col("_distinct"))
+    sums = ranges.agg(
+        F.sum(F.when(single, F.col("_bad")).when(F.col("_range").isNull(), F.col("_n"))).alias("bad"),
+        F.count_if(F.col("_range").isNotNull() & ~single).alias("open"),
+    ).first()
+    total = F.lit(sums["bad"] or 0)
+    if not sums["open"]:
+        return df.sparkSession.range(1).select(total.cast("long").alias("violaciones"))
+    per_id = flagged.join(ranges.where(~single).select("_range"), "_range").groupBy("_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if("_row_bad").alias("_bad")
     )
-    bad = F.when(F.col(id_col).isNull() | (F.col("_n") > 1), F.col("_n")).otherwise(F.col("_bad"))
-    return per_id.agg(F.coalesce(F.sum(bad), F.lit(0)).cast("long").alias("violaciones"))
+    bad = F.when(F.col("_n") > 1, F.col("_n")).otherwise(F.col("_bad"))
+    return per_id.agg((total + F.coalesce(F.sum(bad), F.lit(0))).cast("long").alias("violaciones"))
 
 
 def constraint_violations(wh: dict[str, DataFrame]) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from hidromet.functions.measures import exact_mean, exact_rounded_mean
 from hidromet.functions.periods import filter_period
-from hidromet.functions.stats import exact_decimals, guarded_pearson
+from hidromet.functions.stats import guarded_pearson
 
 PERIOD = ["anio", "bimestre"]
 
@@ -134,10 +134,9 @@ def join_period_sides(water: DataFrame, weather: DataFrame) -> DataFrame:
 def correlations(period_report: DataFrame) -> list:
     """Aggregates: Pearson correlation of the rounded period totals with temperature and with rain."""
     y = F.col("total_agua")
-    scale = 2 if exact_decimals(period_report, ["total_agua", "temp_promedio", "total_lluvia"]) else None
     return [
-        guarded_pearson(y, F.col("temp_promedio"), scale).alias("correlacion_consumo_temperatura"),
-        guarded_pearson(y, F.col("total_lluvia"), scale).alias("correlacion_consumo_lluvia"),
+        guarded_pearson(y, F.col("temp_promedio")).alias("correlacion_consumo_temperatura"),
+        guarded_pearson(y, F.col("total_lluvia")).alias("correlacion_consumo_lluvia"),
     ]
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hidromet.operators import analytics
 from hidromet.operators import reports as rep
 from hidromet.plans import inputs
+from hidromet.session import shared_dir
 
 
 def approx_distinct_locations(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,8 +27,10 @@ def consumption_weather_regression(spark: SparkSession, folder: str) -> DataFram
 
 def forecast_period_consumption(spark: SparkSession, folder: str) -> DataFrame:
     """Next-period consumption per borough from its past periods and the weather."""
-    weather = rep.weather_by_period(inputs.weather_days(spark, folder))
-    return analytics.forecast_next_period(inputs.period_borough(spark, folder), weather).orderBy("alcaldia")
+    shared_dir(spark)
+    # The forecast uses both small tables several times; each input is read once.
+    weather = rep.weather_by_period(inputs.weather_days(spark, folder)).checkpoint()
+    return analytics.forecast_next_period(inputs.period_borough(spark, folder).checkpoint(), weather).orderBy("alcaldia")
 
 
 __all__ = [

@@ -2,7 +2,7 @@
 
 Jobs that show one warehouse table build (or reuse) a published warehouse
 under the session's shared folder: the first job in a session loads it, and
-later ones find it published and only read it, as a rerun of the load does.
+later ones find it published and only read it, until an input file changes.
 """
 
 from __future__ import annotations
@@ -18,15 +18,18 @@ from hidromet.plans.sql import DAY_CTE, FACT_CTE
 from hidromet.operators.warehouse_tables import consumption_rows, weather_days
 from hidromet.schemas import DIM_UBICACION, MEASURES
 from hidromet.session import scratch_path
+from hidromet.sources import files
 from hidromet.sources.sinks import cast_to
-from hidromet.sources.tables import read_table
+from hidromet.sources.staging import read_consumption_csv, read_weather_csv
+from hidromet.sources.tables import read_table, table_path
 
-_SESSION_ROOTS: dict[tuple[str, str], str] = {}
+_SESSION_ROOTS: dict[tuple, str] = {}
 
 
 def session_root(spark: SparkSession, folder: str) -> str:
-    """The warehouse root this session uses for ``folder``'s tables."""
-    key = (spark.sparkContext.applicationId, folder)
+    """The warehouse root this session uses for ``folder``'s tables as they are now."""
+    tables = (inputs.CONSUMPTION_TABLE, inputs.WEATHER_TABLE)
+    key = (spark.sparkContext.applicationId, folder, *(files.state(spark, table_path(folder, t)) for t in tables))
     if key not in _SESSION_ROOTS:
         _SESSION_ROOTS[key] = scratch_path(spark, "almacen")
     return _SESSION_ROOTS[key]
@@ -39,11 +42,22 @@ def session_warehouse(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return wh_mod.open_warehouse(spark, root)
 
 
-def build_warehouse(spark: SparkSession, folder: str, root: str | None = None, force: bool = False) -> DataFrame:
-    """Load both raw tables into a validated star schema; the row count of each published table."""
+def build_warehouse(
+    spark: SparkSession,
+    folder: str,
+    root: str | None = None,
+    force: bool = False,
+    consumption_csv: str | None = None,
+    weather_csv: str | None = None,
+) -> DataFrame:
+    """Load both raw tables into a validated star schema; the row count of each published table.
+
+    An input given as CSV is read from there instead of from ``folder``.  A
+    warehouse published under ``root`` before is left as it is unless ``force``.
+    """
     target = root or scratch_path(spark, "almacen")
-    c = read_table(spark, folder, inputs.CONSUMPTION_TABLE)
-    w = read_table(spark, folder, inputs.WEATHER_TABLE)
+    c = read_consumption_csv(spark, consumption_csv) if consumption_csv else read_table(spark, folder, inputs.CONSUMPTION_TABLE)
+    w = read_weather_csv(spark, weather_csv) if weather_csv else read_table(spark, folder, inputs.WEATHER_TABLE)
     return wh_mod.load_warehouse(spark, c, w, target, force=force)
 
 

@@ -68,10 +68,10 @@ def borough_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     which spellings one borough arrives under without gathering them into one
     list.  Keys with more spellings come first.
     """
-    facts = inputs.fact_rows(spark, folder).withColumn("clave", normalize_key(F.col("alcaldia")))
-    grouped = facts.groupBy("clave").agg(
-        F.count_distinct("alcaldia").alias("variantes"),
-        F.count(F.lit(1)).alias("registros"),
+    names = inputs.fact_rows(spark, folder).groupBy("alcaldia").agg(F.count(F.lit(1)).alias("registros"))
+    grouped = names.groupBy(normalize_key(F.col("alcaldia")).alias("clave")).agg(
+        F.count("alcaldia").alias("variantes"),
+        F.sum("registros").alias("registros"),
         F.min("alcaldia").alias("primera_variante"),
         F.max("alcaldia").alias("ultima_variante"),
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hidromet.plans import inputs
 from hidromet.plans.loads import FACT_CONSUMPTION_NATURAL_SQL, FACT_WEATHER_NATURAL_SQL
 from hidromet.session import scratch_path
+from hidromet.sources.tables import stream_path
 from hidromet.streaming import consumption_facts, weather_daily
 
 
@@ -20,7 +21,7 @@ def stream_weather_daily(spark: SparkSession, folder: str, table: str | None = N
     """Keep the daily weather table from the readings stream; the table once all input is processed."""
     table = table or scratch_path(spark, "clima_diario")
     checkpoint = checkpoint or scratch_path(spark, "clima_diario_checkpoint")
-    readings = weather_daily.readings_stream(spark, folder, f"{inputs.WEATHER_TABLE}.parquet")
+    readings = weather_daily.readings_stream(spark, stream_path(folder, inputs.WEATHER_TABLE))
     days = weather_daily.run_daily_weather(readings, table, checkpoint)
     return days.select("fecha", *[F.col(c).cast("double").alias(c) for c in weather_daily.DAY_COLUMNS[1:]]).orderBy("fecha")
 
@@ -34,7 +35,7 @@ def stream_consumption_facts(
     """Append the records stream to the fact table, growing dimensions; the facts by natural keys."""
     table = table or scratch_path(spark, "hechos_stream")
     checkpoint = checkpoint or scratch_path(spark, "hechos_stream_checkpoint")
-    records = consumption_facts.records_stream(spark, folder, f"{inputs.CONSUMPTION_TABLE}.parquet")
+    records = consumption_facts.records_stream(spark, stream_path(folder, inputs.CONSUMPTION_TABLE))
     return consumption_facts.run_consumption_facts(records, table, checkpoint)
 
 

@@ -106,7 +106,6 @@ def load_warehouse(
     weather: DataFrame,
     root: str,
     force: bool = False,
-    fail_after: str | None = None,
     stage: bool = True,
 ) -> DataFrame:
     """Load ``consumption`` and ``weather`` into a new published build under ``root``.
@@ -114,8 +113,6 @@ def load_warehouse(
     Returns the row count of each published table.  Raises
     ``StagingError`` or ``QualityError`` and publishes nothing when an input is
     missing, empty or invalid, a fact would be empty, or a constraint breaks.
-    ``fail_after`` names a table after whose write the run stops, as a
-    stopped job would; it exists so the recovery path can be exercised.
     ``stage=False`` skips the staging copy (see the module notes).
     """
     if not force:
@@ -145,18 +142,12 @@ def load_warehouse(
         wh: dict[str, DataFrame] = {}
         for name, df in dimensions_from_candidates(candidates).items():
             wh[name] = _write(df, name, base)
-            if fail_after == name:
-                raise InterruptedError(f"stopped after writing {name}")
         fact_c = build_fact_consumption(staging_c, wh["dim_tiempo"], wh["dim_ubicacion"], wh["dim_indice_des"])
         wh["fact_consumo_agua"] = _write(fact_c, "fact_consumo_agua", base)
-        if fail_after == "fact_consumo_agua":
-            raise InterruptedError("stopped after writing fact_consumo_agua")
         wh["fact_clima"] = _write(build_fact_weather(staging_w, wh["dim_tiempo"]), "fact_clima", base)
 
         quality.require_not_empty(quality.fact_counts(wh["fact_consumo_agua"], wh["fact_clima"]))
         quality.require_no_violations(quality.constraint_violations(wh))
-    except InterruptedError:
-        raise
     except Exception:
         files.remove_own(spark, base)
         raise

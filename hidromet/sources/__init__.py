@@ -1,7 +1,7 @@
 """Readers and writers: raw tables, typed staging, boundaries, sinks."""
 
 from hidromet.sources.boundaries import boundary_features, read_boundaries_json
-from hidromet.sources.sinks import export_report_json, write_table
+from hidromet.sources.sinks import export_report_json
 from hidromet.sources.staging import (
     StagingError,
     load_consumption_staging,
@@ -22,5 +22,4 @@ __all__ = [
     "read_table",
     "read_weather_csv",
     "table_path",
-    "write_table",
 ]

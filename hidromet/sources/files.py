@@ -7,6 +7,7 @@ disk), because they go through the same client Spark itself writes with.
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -28,6 +29,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def state(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Number of files under ``path`` and a hash of their paths, sizes and times; no content is read."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return tuple(found.agg(F.count("*"), F.coalesce(F.bit_xor(F.xxhash64("path", "length", "modificationTime")), F.lit(0))).first())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, failing if it already exists."""
     fs, p = _fs(spark, path)

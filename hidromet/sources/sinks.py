@@ -12,22 +12,6 @@ def cast_to(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def write_table(
-    df: DataFrame,
-    schema: T.StructType,
-    path: str,
-    mode: str = "errorifexists",
-    partition_by: list[str] | None = None,
-) -> DataFrame:
-    """Store ``df`` cast to ``schema`` as Parquet and return the stored table."""
-    writer = cast_to(df, schema).write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    stored = df.sparkSession.read.parquet(path)
-    return stored.select(*[F.col(f.name) for f in schema.fields])
-
-
 def export_report_json(report: DataFrame, path: str) -> DataFrame:
     """Write report rows as JSON Lines: decimals as floats, NULL fields written as null.
 

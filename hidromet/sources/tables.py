@@ -9,6 +9,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(folder: str, name: str) -> str:
+    """The same table as a pattern, which a stream accepts for one file and for a folder of part files alike."""
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one Parquet table; Catalyst prunes its columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(folder, name))

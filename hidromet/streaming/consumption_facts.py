@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from hidromet.operators.dimensions import dimension_candidate_rows, insert_if_absent, time_attributes
 from hidromet.operators.facts import FACT_COLUMNS, accepted_consumption
-from hidromet.operators.quality import bounded_broadcast
 from hidromet.schemas import (
     CONSUMPTION_STAGING,
     DIM_INDICE_DES,
@@ -39,14 +38,15 @@ DIMENSIONS = {
 }
 
 
-def records_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """Consumption records read as a stream from ``folder``, oldest files first."""
-    return (
-        spark.readStream.schema(CONSUMPTION_STAGING)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def records_stream(spark: SparkSession, path: str, bytes_per_batch: str | None = None) -> DataFrame:
+    """Consumption records read as a stream from the files under ``path``, oldest first.
+
+    A batch takes every file that has arrived, or about ``bytes_per_batch`` of them.
+    """
+    reader = spark.readStream.schema(CONSUMPTION_STAGING)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.parquet(path)
 
 
 def _stored(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame:
@@ -90,9 +90,9 @@ def append_batch(table: str):
             cast_to(added, schema).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
             dims[name] = _stored(spark, path, schema, before=batch_id + 1)
         candidates.unpersist()
-        t = bounded_broadcast(dims["dim_tiempo"].select("id_tiempo", "fecha"))
-        u = bounded_broadcast(dims["dim_ubicacion"].select("id_ubicacion", "alcaldia", "colonia"))
-        i = bounded_broadcast(dims["dim_indice_des"].select("id_indice_des", "indice_des"))
+        t = dims["dim_tiempo"].select("id_tiempo", "fecha")
+        u = dims["dim_ubicacion"].select("id_ubicacion", "alcaldia", "colonia")
+        i = dims["dim_indice_des"].select("id_indice_des", "indice_des")
         facts = accepted_consumption(batch).join(t, "fecha").join(u, ["alcaldia", "colonia"]).join(i, "indice_des").select(
             F.monotonically_increasing_id().alias("id_fact"), "id_tiempo", "id_ubicacion", "id_indice_des", *MEASURES
         )
@@ -121,9 +121,9 @@ def stored_facts(spark: SparkSession, table: str) -> DataFrame:
     else:
         fact = spark.read.option("basePath", fact_path).parquet(f"{fact_path}/batch_id=*")
     dims = {name: _stored(spark, f"{table}/{name}", schema) for name, (schema, _, _) in DIMENSIONS.items()}
-    t = bounded_broadcast(dims["dim_tiempo"].select("id_tiempo", "fecha"))
-    u = bounded_broadcast(dims["dim_ubicacion"].select("id_ubicacion", "alcaldia", "colonia"))
-    i = bounded_broadcast(dims["dim_indice_des"].select("id_indice_des", "indice_des"))
+    t = dims["dim_tiempo"].select("id_tiempo", "fecha")
+    u = dims["dim_ubicacion"].select("id_ubicacion", "alcaldia", "colonia")
+    i = dims["dim_indice_des"].select("id_indice_des", "indice_des")
     rows = fact.join(t, "id_tiempo").join(u, "id_ubicacion").join(i, "id_indice_des")
     cols = [c for c in FACT_COLUMNS if c not in ("anio", "bimestre")]
     return rows.select(*cols)

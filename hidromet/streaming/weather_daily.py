@@ -26,14 +26,15 @@ from hidromet.sources import files
 DAY_COLUMNS = ["fecha", "temp_maxima", "temp_minima", "temp_promedio", "humedad_promedio", "lluvia_total"]
 
 
-def readings_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """Weather readings read as a stream from ``folder``, oldest files first."""
-    return (
-        spark.readStream.schema(WEATHER_STAGING)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def readings_stream(spark: SparkSession, path: str, bytes_per_batch: str | None = None) -> DataFrame:
+    """Weather readings read as a stream from the files under ``path``, oldest first.
+
+    A batch takes every file that has arrived, or about ``bytes_per_batch`` of them.
+    """
+    reader = spark.readStream.schema(WEATHER_STAGING)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.parquet(path)
 
 
 def daily_updates(readings: DataFrame) -> DataFrame:
@@ -67,13 +68,14 @@ def upsert_days(table: str):
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changed = batch.select(*DAY_COLUMNS)
+        changed = batch.select(*DAY_COLUMNS).persist()  # used twice
         previous = read_daily_table(spark, table, before=batch_id)
         if previous is None:
             current = changed
         else:
             current = previous.join(changed.select("fecha"), "fecha", "left_anti").unionByName(changed)
         current.write.mode("overwrite").parquet(f"{table}/versions/v={batch_id}")
+        changed.unpersist()
 
     return apply
 

@@ -97,7 +97,7 @@ def test_forecast_matches_brute_force(spark, data_dir):
                 num += (y / levels[k] - 1) * (x - mean_t[k])
                 den += (x - mean_t[k]) ** 2
     slope = num / den
-    t_next = max(t for s in series.values() for t, x, _ in s if x is not None) + 1
+    t_next = max(t for s in series.values() for t, _, _ in s) + 1
     bim = t_next % 6 + 1
     clim = np.mean([v for (a, b), v in temps.items() if b == bim])
     for k in series:
@@ -131,6 +131,14 @@ def test_forecast_beats_last_value_on_held_out_periods(spark, data_dir, scale):
     assert np.mean(ours) < np.mean(naive)
 
 
+def test_forecast_follows_the_latest_consumption_where_weather_ends_earlier(spark, data_dir):
+    borough, weather = forecast_inputs(spark, f"{data_dir}/sf0.001")
+    idx = F.col("anio") * 6 + F.col("bimestre") - 1
+    last = borough.agg(F.max(idx)).first()[0]
+    got = analytics.forecast_next_period(borough, weather.where(idx <= last - 2))
+    assert {(r.anio, r.bimestre) for r in got.collect()} == {((last + 1) // 6, (last + 1) % 6 + 1)}
+
+
 def test_correlation_is_null_for_constant_side_on_any_partitioning(spark):
     from decimal import Decimal
 

@@ -3,6 +3,9 @@
 import tempfile
 
 from hidromet.__main__ import jobs, main
+from hidromet.plans.warehouse import open_warehouse, published_builds
+
+from golden import write_golden
 
 
 def test_every_job_takes_spark_and_folder():
@@ -22,3 +25,18 @@ def test_main_writes_a_report(spark, data_dir, capsys):
     assert len(rows) == 1 and rows[0].bimestres >= 1
     assert main(["--list"]) == 0
     assert "borough_ranking" in capsys.readouterr().out
+
+
+def test_load_from_csv_then_again_then_forced(spark, capsys):
+    folder = write_golden(spark, tempfile.mkdtemp(prefix="cli-csv-") + "/t")
+    root = f"{folder}/almacen"
+    load = ["build_warehouse", f"{folder}/none", "--root", root, "--consumption-csv", f"{folder}/consumo.csv", "--weather-csv", f"{folder}/clima.csv"]
+    assert main(load) == 0 and "fact_consumo_agua\t8" in capsys.readouterr().out
+    assert main(load) == 0 and len(published_builds(spark, root)) == 1
+    assert main([*load, "--force"]) == 0 and len(published_builds(spark, root)) == 2
+    assert open_warehouse(spark, root)["fact_consumo_agua"].count() == 8
+
+
+def test_printed_rows_and_borough_name(spark, data_dir, capsys):
+    assert main(["lookup_borough", f"{data_dir}/sf0.001", "--nombre", "cerro indigo"]) == 0
+    assert "Cerro" in capsys.readouterr().out

@@ -12,12 +12,10 @@ from hidromet.sources.boundaries import boundary_features, read_boundaries_json
 from hidromet.sources.staging import read_weather_csv
 
 
-@pytest.mark.parametrize("forced_rows", [None, 10**9])
-def test_surrogate_keys_are_consecutive_in_key_order(spark, forced_rows):
-    # ``forced_rows`` above the single-task bound takes the partitioned path.
+def test_surrogate_keys_are_consecutive_in_key_order(spark):
     names = [f"n{i:05d}" for i in range(3000)]
     df = spark.createDataFrame([(n,) for n in reversed(names)], "nombre string").repartition(7)
-    keyed = assign_surrogate_keys(df, "id", ["nombre"], start=11, rows=forced_rows)
+    keyed = assign_surrogate_keys(df, "id", ["nombre"], start=11)
     got = sorted((r.id, r.nombre) for r in keyed.collect())
     assert got == [(11 + i, n) for i, n in enumerate(names)]
     assert keyed.schema["id"].dataType.simpleString() == "int"
@@ -25,7 +23,7 @@ def test_surrogate_keys_are_consecutive_in_key_order(spark, forced_rows):
 
 def test_partitioned_keys_survive_recomputation(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7 % 5000).cast("string").alias("k")).distinct()
-    keyed = assign_surrogate_keys(df, "id", ["k"], rows=10**9)
+    keyed = assign_surrogate_keys(df, "id", ["k"])
     first = {r.k: r.id for r in keyed.collect()}
     second = {r.k: r.id for r in keyed.collect()}
     assert first == second

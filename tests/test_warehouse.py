@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from contextlib import contextmanager
 from datetime import date
 
 import pytest
@@ -68,22 +69,37 @@ def test_rerun_is_a_no_op_and_force_rebuilds(spark, golden):
     assert not os.path.exists(os.path.join(root, "builds", latest, "_staging"))
 
 
-def test_stopped_load_leaves_previous_build_readable_and_restart_completes(spark, golden):
+@contextmanager
+def failing_write(monkeypatch, table):
+    """Let the write of ``table`` fail, as on a full disk."""
+    write = wh._write
+
+    def failing(df, name, base):
+        if name == table:
+            raise OSError(f"no space left for {name}")
+        return write(df, name, base)
+
+    with monkeypatch.context() as m:
+        m.setattr(wh, "_write", failing)
+        yield
+
+
+def test_stopped_load_leaves_previous_build_readable_and_restart_completes(spark, golden, monkeypatch):
     root = tempfile.mkdtemp(prefix="wh-")
     c, w = inputs(spark, golden)
     first = counts(wh.load_warehouse(spark, c, w, root))
-    with pytest.raises(InterruptedError):
-        wh.load_warehouse(spark, c, w, root, force=True, fail_after="fact_consumo_agua")
+    with failing_write(monkeypatch, "fact_clima"), pytest.raises(OSError):
+        wh.load_warehouse(spark, c, w, root, force=True)
     assert len(wh.published_builds(spark, root)) == 1
     assert counts(wh.row_counts(wh.open_warehouse(spark, root))) == first
     assert counts(wh.load_warehouse(spark, c, w, root, force=True)) == first
 
 
-def test_stopped_first_load_publishes_nothing(spark, golden):
+def test_stopped_first_load_publishes_nothing(spark, golden, monkeypatch):
     root = tempfile.mkdtemp(prefix="wh-")
     c, w = inputs(spark, golden)
-    with pytest.raises(InterruptedError):
-        wh.load_warehouse(spark, c, w, root, fail_after="dim_tiempo")
+    with failing_write(monkeypatch, "dim_ubicacion"), pytest.raises(OSError):
+        wh.load_warehouse(spark, c, w, root)
     assert wh.open_warehouse(spark, root) is None
     assert counts(wh.load_warehouse(spark, c, w, root))["fact_consumo_agua"] == 8
 
