@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -85,8 +85,14 @@ class CachedTokenizer:
         return [self._encode([t])[0] if w is None else b"".join(map(ids, w)) for t, w in zip(texts, split)]
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> CachedTokenizer:
+    """One tokenizer per process, so that its words stay known from task to task."""
+    return CachedTokenizer(definition)
+
+
 def _tokenize(batches: Iterator[pa.RecordBatch], definition, end: int, rows: int = 500) -> Iterator[pa.RecordBatch]:
-    tokenizer = CachedTokenizer(definition.value)
+    tokenizer = _tokenizer(definition.value)
     part, total, tail = TaskContext.get().partitionId(), 0, np.array([end], "<u4").tobytes()
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
