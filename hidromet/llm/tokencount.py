@@ -11,8 +11,8 @@ neighbouring unknowns count as one piece.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterator, Sequence
+from functools import lru_cache, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,7 +26,7 @@ WORD_START = "▁"
 class PieceCounter:
     """Counts for texts whose words start with the word-start mark and are cut one by one."""
 
-    def __init__(self, vocabulary: list[tuple[str, float]]) -> None:
+    def __init__(self, vocabulary: Sequence[tuple[str, float]]) -> None:
         import ahocorasick
 
         self.automaton = ahocorasick.Automaton()
@@ -72,8 +72,14 @@ class PieceCounter:
         return sum(map(known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def _counter(vocabulary: tuple[tuple[str, float], ...]) -> PieceCounter:
+    """One counter per process, so that its words stay known from task to task."""
+    return PieceCounter(vocabulary)
+
+
 def _count(batches: Iterator[pa.RecordBatch], vocabulary) -> Iterator[pa.RecordBatch]:
-    counter = PieceCounter(vocabulary.value)
+    counter = _counter(vocabulary.value)
     for batch in batches:
         counts = [counter.count(t.as_py() or "") for t in batch.column("text")]
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(counts, pa.int64())], ["id", "n_tokens"])
@@ -86,7 +92,7 @@ def count_tokens(docs: DataFrame, vocabulary: list[tuple[str, float]], doc_id: s
     columns are not read.  ``vocabulary`` lists pieces with their scores; it is
     a tokenizer's vocabulary, so its size doesn't follow the documents.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
     columns = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text"))
     kind = columns.schema["id"].dataType.simpleString()
     return columns.mapInArrow(partial(_count, vocabulary=shared), f"id {kind}, n_tokens long").withColumnRenamed("id", doc_id)
