@@ -144,8 +144,9 @@ def cut_repeated_strings(docs: DataFrame, length: int = 400, doc_id: str = "doc_
     packed = columns.mapInArrow(_packed, f"id {kind}, doc long, n_bytes long, text binary")
 
     # Rank at the short length: a place that is seen once has no repeats.
-    places = runs.groupBy("place").agg(F.count("*").alias("all")).where("all > 1").select("place")
-    runs.join(places, "place").write.parquet(f"{path}/met")
+    # They are written first: a join of two plain tables can split a hot place.
+    runs.groupBy("place").agg(F.count("*").alias("all")).where("all > 1").select("place").write.parquet(f"{path}/places")
+    runs.join(spark.read.parquet(f"{path}/places"), "place").write.parquet(f"{path}/met")
     met = spark.read.parquet(f"{path}/met")
     wholes = met.groupBy("place", "whole").agg(
         F.count("*").alias("times"), F.min("doc").alias("doc"), *(F.min_by(c, "doc").alias(c) for c in ("at", "n", "ahead"))
