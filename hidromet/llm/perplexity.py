@@ -29,6 +29,8 @@ SLICE_BYTES = 2 << 20
 BLOCK_BYTES = 8 << 20
 GRAMS_PER_RANGE = 1 << 21
 HELD_OUT_BLOCKS = 8
+# A block's number has its partition in the upper half and its place there in the lower.
+HELD_OUT = f"pmod(shiftright(block, 32) + (block & 4294967295), {HELD_OUT_BLOCKS}) = 0"
 CELL = 0.25  # width of a cell of held-out counts, in natural logarithms
 END = np.uint64(0)
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -54,7 +56,6 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, sequence = np.unique(np.concatenate(words), return_inverse=True)
         values = [
             pa.array([(part << 32) + number]),
-            pa.array([(part + number) % HELD_OUT_BLOCKS == 0]),
             pa.array([len(sequence)]),
             pa.ListArray.from_arrays(pa.array([0, sum(map(len, ids))], pa.int32()), pa.concat_arrays(ids)),
             pa.array([np.concatenate(train).tobytes()], pa.binary()),
@@ -62,7 +63,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array([vocabulary.tobytes()], pa.binary()),
             pa.array([sequence.astype(np.uint32).tobytes()], pa.binary()),
         ]
-        return pa.RecordBatch.from_arrays(values, ["block", "held", "tokens", "ids", "train", "lengths", "vocabulary", "sequence"])
+        return pa.RecordBatch.from_arrays(values, ["block", "tokens", "ids", "train", "lengths", "vocabulary", "sequence"])
 
     for batch in batches:
         for first, data, offsets in text_slices(batch.column("text"), SLICE_BYTES):
@@ -184,7 +185,7 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     columns = docs.select(F.col(f"`{doc_id}`").alias("id"), F.coalesce(~held_out, F.lit(False)).alias("train"), body.alias("text"))
     kind = columns.schema["id"].dataType.simpleString()
     path = scratch_path(spark, "counts")
-    fields = f"block long, held boolean, tokens long, ids array<{kind}>, train binary, lengths binary, vocabulary binary, sequence binary"
+    fields = f"block long, tokens long, ids array<{kind}>, train binary, lengths binary, vocabulary binary, sequence binary"
     columns.mapInArrow(_blocks, fields).write.option("compression", "zstd").parquet(f"{path}/blocks")
     blocks = spark.read.parquet(f"{path}/blocks")
     size = blocks.agg(F.sum("tokens")).first()[0] or 0
@@ -197,16 +198,15 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     n, v = known.n or 0, known.v or 0
     answers = totals.select("block", "range", "totals")
 
-    def joined(rows: DataFrame, function, schema: str) -> DataFrame:
+    def joined(which: str, function, schema: str) -> DataFrame:
         def one(a: pa.Table, b: pa.Table) -> pa.Table:
             return function(a, b) if a.num_rows else pa.schema([]).empty_table()
 
-        return rows.groupBy("block").cogroup(answers.join(rows.select("block"), "block", "left_semi").groupBy("block")).applyInArrow(one, schema)
+        return blocks.where(which).groupBy("block").cogroup(answers.where(which).groupBy("block")).applyInArrow(one, schema)
 
-    held = blocks.where("held")
-    cells = joined(held, partial(_held_out_cells, n=n, v=v), "bucket long, two long, one long, times long")
+    cells = joined(HELD_OUT, partial(_held_out_cells, n=n, v=v), "bucket long, two long, one long, times long")
     cells = cells.groupBy("bucket", "two", "one").agg(F.sum("times").alias("times")).collect()  # a fixed grid at most
     weights = learn_weights([tuple(r) for r in cells])
     fields = f"id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double"
-    out = joined(blocks, partial(_score, weights=weights, n=n, v=v), fields)
+    out = joined("true", partial(_score, weights=weights, n=n, v=v), fields)
     return out.withColumn("train_tokens", F.lit(n).cast("long")).withColumnRenamed("id", doc_id)
