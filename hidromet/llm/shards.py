@@ -108,7 +108,9 @@ def assign_shards(docs: DataFrame, shards: int, dimensions: list[str], doc_id: s
         node = F.col("node")
         for n, (dim, key) in _split(tree, dims, parts).items():
             node = F.when((F.col("node") == n) & (F.col(dim) >= key), n + parts[n] // 2).otherwise(node)
-        tree = tree.withColumn("node", node)
+        # Each level is written, so that no plan holds the conditions of all levels.
+        tree.withColumn("node", node).write.parquet(f"{path}/{len(parts)}")
+        tree = spark.read.parquet(f"{path}/{len(parts)}")
         parts = {k: v for n, count in parts.items() for k, v in ((n, max(1, count // 2)), (n + count // 2, count - count // 2))}
     placed = rows.join(tree.select("text_hash", "part", F.col("node").alias("shard")), ["text_hash", "part"])
     return _numbered(placed.select("id", "row", "size", "text_crc32", "shard"), f"{path}/placed").withColumnRenamed("id", doc_id)
