@@ -19,10 +19,12 @@ def guarded_pearson(y: Column, x: Column) -> Column:
 
     NULL for fewer than two pairs or when either side is constant, which its
     least and largest values tell exactly.  Spark's ``corr`` would divide by
-    zero on constant input under ANSI mode.
+    zero on constant input under ANSI mode.  Rounded to 12 digits, since the last
+    ones depend on the order in which partial results are merged.
     """
     y, x = y.cast("double"), x.cast("double")
     both = y.isNotNull() & x.isNotNull()
     yy, xx = F.when(both, y), F.when(both, x)
     varying = (F.min(yy) < F.max(yy)) & (F.min(xx) < F.max(xx))
-    return F.when(varying, F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))))
+    r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    return F.when(varying, F.round(r, 12))
