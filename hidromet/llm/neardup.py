@@ -7,15 +7,17 @@ on one of the signature's places, and a place keeps its earliest point.  Two doc
 in a place with a chance equal to their weighted Jaccard similarity.  Points are
 made in order and only as far as the signature still needs them.
 
-Signatures are cut into bands.  Documents that share a band are compared with
-two members of it, by the exact overlap of their multisets, and verified links
-are closed to classes.
+Signatures are cut into bands.  Documents that share a band are compared by the
+exact overlap of their multisets, and verified links are closed to classes.  A
+band compares all its members with a few of them at a time, then leaves out what
+has become one class, so that a large group of copies costs few comparisons and
+yet no two documents of a band stay apart without having been compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -81,27 +83,21 @@ def _sketch(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Record
             runs, rows = shingles(data, offsets, words)
             new = np.append(True, (runs[1:] != runs[:-1]) | (rows[1:] != rows[:-1]))[: len(runs)]
             at = np.flatnonzero(new)
-            signature = bag_signatures(runs[at], rows[at], np.diff(np.append(at, len(runs))), n, BANDS * ROWS)
+            counts = np.diff(np.append(at, len(runs)))
+            signature = bag_signatures(runs[at], rows[at], counts, n, BANDS * ROWS)
             band = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), n)
             for k in range(ROWS):
                 band = mix(band * STEP + np.ascontiguousarray(signature[:, k::ROWS]).view(np.uint64).ravel())
             some = np.isfinite(signature[:, 0])
             bounds = np.append(0, np.cumsum(some * BANDS)).astype(np.int32)
             bands = pa.ListArray.from_arrays(pa.array(bounds), pa.array(band[np.repeat(some, BANDS)].view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column(c).slice(first, n) for c in ("id", "key")] + [bands], ["id", "key", "bands"])
-
-
-def _bags(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """Each run of words as a 32-bit number that also counts its repetitions."""
-    for batch in batches:
-        for first, data, offsets in text_slices(batch.column("text"), SLICE_BYTES):
-            runs, rows = shingles(data, offsets, words)
-            new = np.append(True, (runs[1:] != runs[:-1]) | (rows[1:] != rows[:-1]))[: len(runs)]
-            at = np.flatnonzero(new)
-            repetition = np.arange(len(runs)) - np.repeat(at, np.diff(np.append(at, len(runs))))
+            # A run of words as a 32-bit number that also counts its repetitions.
+            repetition = np.arange(len(runs)) - np.repeat(at, counts)
             marks = (mix(runs + STEP * repetition.astype(np.uint64)) >> np.uint64(32)).astype(np.uint32)
-            bounds = np.searchsorted(rows, np.arange(len(offsets)))
-            yield pa.RecordBatch.from_arrays([batch.column("key").slice(first, len(offsets) - 1), large_binary_rows(marks, bounds)], ["key", "bag"])
+            bag = large_binary_rows(marks, np.searchsorted(rows, np.arange(n + 1)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(c).slice(first, n) for c in ("id", "key")] + [bands, bag], ["id", "key", "bands", "bag"]
+            )
 
 
 def _verify(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
@@ -112,7 +108,45 @@ def _verify(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa
             both = np.sort(np.concatenate([x, y]))
             common = np.count_nonzero(both[1:] == both[:-1])
             keep.append(common >= similarity * (len(both) - common))
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        yield batch.select(["a", "b", "class_a", "class_b"]).filter(pa.array(keep, pa.bool_()))
+
+
+def _links(members: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
+    """Verified links ``a``, ``b`` that join all documents of a band that belong to one class.
+
+    ``members`` has a row per ``band`` and document ``key`` with its ``size``.
+    Each round compares the members of a band with some of them, the pivots,
+    unless both are in one class already.  Pivots then leave the band, and a band
+    whose other members are all of one class is done.
+    """
+    open_bands = members.withColumn("class", F.col("key"))
+    rounds, pivots = [], 2
+    while True:
+        part = F.pmod(F.xxhash64("key"), F.lit(pivots))
+        chosen = open_bands.groupBy("band", part.alias("part")).agg(F.min(F.struct("key", "class", "size")).alias("pivot"))
+        chosen = chosen.select("band", "pivot")
+        near = F.least("size", "pivot.size") >= similarity * F.greatest("size", "pivot.size")
+        met = open_bands.join(chosen, "band").where((F.col("class") != F.col("pivot.class")) & near)
+        own, other = F.struct("key", "class"), F.struct("pivot.key", "pivot.class")
+        pairs = met.select(F.least(own, other).alias("x"), F.greatest(own, other).alias("y")).distinct()
+        pairs = pairs.select(
+            F.col("x.key").alias("a"), F.col("y.key").alias("b"), F.col("x.class").alias("class_a"), F.col("y.class").alias("class_b")
+        )
+        found = pairs.join(bags.select(F.col("key").alias("a"), F.col("bag").alias("bag_a")), "a")
+        found = found.join(bags.select(F.col("key").alias("b"), F.col("bag").alias("bag_b")), "b")
+        found = found.select("a", "b", "class_a", "class_b", "bag_a", "bag_b")
+        links = found.mapInArrow(partial(_verify, similarity=similarity), "a long, b long, class_a long, class_b long").checkpoint()
+        rounds.append(links.select("a", "b"))
+        rest = open_bands.join(chosen.select("band", F.col("pivot.key").alias("key")), ["band", "key"], "left_anti")
+        if not links.isEmpty():
+            merged = connected(links.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
+            rest = rest.join(merged, F.col("class") == F.col("node"), "left")
+            rest = rest.select("band", "key", "size", F.coalesce("component", "class").alias("class"))
+        mixed = rest.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+        open_bands = rest.join(mixed, "band", "left_semi").checkpoint()
+        if open_bands.isEmpty():
+            return reduce(DataFrame.union, rounds)
+        pivots *= 4
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -128,16 +162,13 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, do
     columns = docs.select(F.col(f"`{doc_id}`").alias("id"), F.xxhash64(body).alias("key"), body.alias("text"))
     kind = columns.schema["id"].dataType.simpleString()
     path = scratch_path(spark, "sketches")
-    columns.mapInArrow(partial(_sketch, words=words), f"id {kind}, key long, bands array<long>").write.parquet(path)
+    columns.mapInArrow(partial(_sketch, words=words), f"id {kind}, key long, bands array<long>, bag binary").write.parquet(path)
     sketches = spark.read.parquet(path)
-    bands = sketches.select("key", F.explode("bands").alias("band")).distinct()
-    ends = bands.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low != high")
-    met = bands.join(ends, "band").select("key", F.explode(F.array("low", "high")).alias("other")).where("key != other")
-    pairs = met.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
-    bags = columns.select("key", "text").mapInArrow(partial(_bags, words=words), "key long, bag binary").dropDuplicates(["key"])
-    found = pairs.join(bags.select(F.col("key").alias("a"), F.col("bag").alias("bag_a")), "a")
-    found = found.join(bags.select(F.col("key").alias("b"), F.col("bag").alias("bag_b")), "b").select("a", "b", "bag_a", "bag_b")
-    links = found.mapInArrow(partial(_verify, similarity=similarity), "a long, b long").checkpoint()
+    bands = sketches.select("key", (F.octet_length("bag") / 4).cast("int").alias("size"), F.explode("bands").alias("band")).distinct()
+    shared = bands.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low != high")
+    members = bands.join(shared, "band", "left_semi").checkpoint()
+    bags = sketches.select("key", "bag").join(members.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"]).checkpoint()
+    links = _links(members, bags, similarity)
     degree = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("links"))
     classes = connected(links).join(degree, F.col("node") == F.col("key")).select("key", "component", "links")
     rows = sketches.select("id", "key").join(classes, "key", "left")

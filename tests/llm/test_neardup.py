@@ -34,6 +34,17 @@ def test_classes_equal_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(want))
 
 
+def test_a_group_whose_members_are_near_some_others_only(spark):
+    words = [f"w{i}" for i in range(200)]
+    texts = []
+    for i in range(24):  # each text changes one more word of the last, so the ends of the chain differ
+        words[i * 37 % 200] = f"new{i}"
+        texts.append(" ".join(words))
+    texts += [" ".join(words[:100]) + f" {i}" * 90 for i in range(20)]
+    got = {r.doc_id: r.class_id for r in near_duplicates(frame(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == expected(texts)
+
+
 def test_rows_without_ids_and_repeated_rows(spark):
     docs = spark.createDataFrame([(None, *r[1:]) for r in rows(["a b c d e f", "g h i j k l", "a b c d e f"])], frame(spark, []).schema)
     assert sorted(r.text for r in one_per_class(docs).collect()) == ["a b c d e f", "g h i j k l"]
