@@ -11,7 +11,9 @@ Signatures are cut into bands.  Documents that share a band are compared by the
 exact overlap of their multisets, and verified links are closed to classes.  A
 band compares all its members with a few of them at a time, then leaves out what
 has become one class, so that a large group of copies costs few comparisons and
-yet no two documents of a band stay apart without having been compared.
+yet no two documents of a band stay apart without having been compared.  Most
+pairs below the similarity are told apart by their parities, which cannot differ
+in more places than the multisets do, before any multiset is moved.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from hidromet.session import scratch_path
 
 BANDS, ROWS = 32, 7
 SLICE_BYTES = 2 << 20
+PARITY_WORDS = 16
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -76,6 +79,13 @@ def bag_signatures(runs: np.ndarray, rows: np.ndarray, counts: np.ndarray, n_row
     return out.reshape(n_rows, places)
 
 
+def parities(marks: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
+    """Per row ``PARITY_WORDS`` 64-bit numbers: for each bit, whether an odd number of marks fall on it."""
+    bits = 64 * PARITY_WORDS
+    odd = np.bincount(rows * bits + marks % bits, minlength=n_rows * bits).astype(np.uint8) & 1
+    return np.packbits(odd.reshape(n_rows, bits), axis=1).view(np.int64)
+
+
 def _sketch(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, data, offsets in text_slices(batch.column("text"), SLICE_BYTES):
@@ -95,8 +105,11 @@ def _sketch(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Record
             repetition = np.arange(len(runs)) - np.repeat(at, counts)
             marks = (mix(runs + STEP * repetition.astype(np.uint64)) >> np.uint64(32)).astype(np.uint32)
             bag = large_binary_rows(marks, np.searchsorted(rows, np.arange(n + 1)))
+            odd = pa.ListArray.from_arrays(
+                pa.array(np.arange(n + 1, dtype=np.int32) * PARITY_WORDS), pa.array(parities(marks, rows, n).ravel())
+            )
             yield pa.RecordBatch.from_arrays(
-                [batch.column(c).slice(first, n) for c in ("id", "key")] + [bands, bag], ["id", "key", "bands", "bag"]
+                [batch.column(c).slice(first, n) for c in ("id", "key")] + [bands, odd, bag], ["id", "key", "bands", "odd", "bag"]
             )
 
 
@@ -111,21 +124,24 @@ def _verify(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa
         yield batch.select(["a", "b", "class_a", "class_b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _links(members: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
-    """Verified links ``a``, ``b`` that join all documents of a band that belong to one class.
+def _links(members: DataFrame, bags: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Verified links ``a``, ``b``, and the ``component`` of each ``key``: the least key it is linked with.
 
-    ``members`` has a row per ``band`` and document ``key`` with its ``size``.
+    ``members`` has a row per ``band`` and document ``key`` with its ``size`` and parities ``odd``.
     Each round compares the members of a band with some of them, the pivots,
     unless both are in one class already.  Pivots then leave the band, and a band
     whose other members are all of one class is done.
     """
     open_bands = members.withColumn("class", F.col("key"))
+    classes = bags.select("key", F.col("key").alias("component"))
     rounds, pivots = [], 2
     while True:
         part = F.pmod(F.xxhash64("key"), F.lit(pivots))
-        chosen = open_bands.groupBy("band", part.alias("part")).agg(F.min(F.struct("key", "class", "size")).alias("pivot"))
+        chosen = open_bands.groupBy("band", part.alias("part")).agg(F.min(F.struct("key", "class", "size", "odd")).alias("pivot"))
         chosen = chosen.select("band", "pivot")
         near = F.least("size", "pivot.size") >= similarity * F.greatest("size", "pivot.size")
+        apart = sum(F.bit_count(F.col("odd")[i].bitwiseXOR(F.col("pivot.odd")[i])) for i in range(PARITY_WORDS))
+        near &= apart * (1 + similarity) <= (1 - similarity) * (F.col("size") + F.col("pivot.size")) + 1e-6
         met = open_bands.join(chosen, "band").where((F.col("class") != F.col("pivot.class")) & near)
         own, other = F.struct("key", "class"), F.struct("pivot.key", "pivot.class")
         pairs = met.select(F.least(own, other).alias("x"), F.greatest(own, other).alias("y")).distinct()
@@ -141,12 +157,15 @@ def _links(members: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
         if not links.isEmpty():
             merged = connected(links.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
             rest = rest.join(merged, F.col("class") == F.col("node"), "left")
-            rest = rest.select("band", "key", "size", F.coalesce("component", "class").alias("class"))
+            rest = rest.select("band", "key", "size", "odd", F.coalesce("component", "class").alias("class"))
+            merged = merged.withColumnRenamed("component", "next")
+            classes = classes.join(merged, F.col("component") == F.col("node"), "left")
+            classes = classes.select("key", F.coalesce("next", "component").alias("component")).checkpoint()
         mixed = rest.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
         open_bands = rest.join(mixed, "band", "left_semi").checkpoint()
         if open_bands.isEmpty():
-            return reduce(DataFrame.union, rounds)
-        pivots *= 4
+            return reduce(DataFrame.union, rounds), classes
+        pivots *= 16
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -162,16 +181,17 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, do
     columns = docs.select(F.col(f"`{doc_id}`").alias("id"), F.xxhash64(body).alias("key"), body.alias("text"))
     kind = columns.schema["id"].dataType.simpleString()
     path = scratch_path(spark, "sketches")
-    columns.mapInArrow(partial(_sketch, words=words), f"id {kind}, key long, bands array<long>, bag binary").write.parquet(path)
+    columns.mapInArrow(partial(_sketch, words=words), f"id {kind}, key long, bands array<long>, odd array<long>, bag binary").write.parquet(path)
     sketches = spark.read.parquet(path)
-    bands = sketches.select("key", (F.octet_length("bag") / 4).cast("int").alias("size"), F.explode("bands").alias("band")).distinct()
+    bands = sketches.select("key", F.explode("bands").alias("band")).distinct()
     shared = bands.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low != high")
     members = bands.join(shared, "band", "left_semi").checkpoint()
-    bags = sketches.select("key", "bag").join(members.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"]).checkpoint()
-    links = _links(members, bags, similarity)
+    bags = sketches.select("key", "odd", "bag").join(members.select("key").distinct(), "key", "left_semi")
+    bags = bags.dropDuplicates(["key"]).checkpoint()
+    members = members.join(bags.select("key", (F.octet_length("bag") / 4).cast("int").alias("size"), "odd"), "key")
+    links, classes = _links(members, bags, similarity)
     degree = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("links"))
-    classes = connected(links).join(degree, F.col("node") == F.col("key")).select("key", "component", "links")
-    rows = sketches.select("id", "key").join(classes, "key", "left")
+    rows = sketches.select("id", "key").join(classes.join(degree, "key"), "key", "left")
     rows = rows.withColumn("component", F.coalesce("component", "key"))
     sizes = rows.groupBy("component").agg(F.min("id").alias("class_id"), F.count("*").alias("class_size"))
     out = rows.join(sizes, "component")
