@@ -12,9 +12,9 @@ import argparse
 import inspect
 import sys
 
-from hidromet.plans import analytics, dashboard, loads, maps, quality, reports, streams
+from hidromet.plans import analytics, arrivals, dashboard, loads, maps, quality, reports, streams
 
-MODULES = (reports, dashboard, maps, loads, quality, analytics, streams)
+MODULES = (reports, dashboard, maps, loads, quality, analytics, arrivals, streams)
 
 
 def jobs() -> dict:

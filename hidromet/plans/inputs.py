@@ -11,6 +11,7 @@ from hidromet.sources.tables import read_table
 
 CONSUMPTION_TABLE = "consumo_crudo"
 WEATHER_TABLE = "clima_crudo"
+DELIVERY_TABLE = "consumo_entregas"
 BOUNDARY_TABLE = "alcaldias_limites"
 EXPECTED_TABLE = "alcaldias_esperadas"
 PREVIOUS_LOCATION_TABLE = "ubicacion_previa"

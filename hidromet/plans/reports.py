@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hidromet.functions.measures import exact_mean, rounded_sum
 from hidromet.functions.periods import filter_period
 from hidromet.operators import rankings
 from hidromet.operators import reports as rep
@@ -24,7 +25,9 @@ from hidromet.plans.sql import (
     as_double,
     grouped_cte,
     guarded_corr,
+    mean_cents,
     rollup_select,
+    total_cents,
 )
 from hidromet.session import scratch_path
 
@@ -86,6 +89,73 @@ SELECT anio, bimestre, {as_double('total_c')} AS total_agua, {as_double('prom_c'
 FROM g ORDER BY anio, bimestre"""
 
 
+USES = {"domestico": "dom", "no_domestico": "no_dom", "mixto": "mixto"}
+
+
+def consumption_by_use(spark: SparkSession, folder: str) -> DataFrame:
+    """Per period, borough and use: total, mean average consumption and the use's share of the three totals."""
+    measures = []
+    for use, suffix in USES.items():
+        measures.append(rounded_sum(f"consumo_total_{suffix}").alias(f"total_{use}"))
+        measures.append(exact_mean(f"consumo_prom_{suffix}", 10).alias(f"prom_{use}"))
+    groups = inputs.fact_rows(spark, folder).groupBy(*PERIOD, "alcaldia").agg(*measures)
+    whole = sum(F.coalesce(F.col(f"total_{use}"), F.lit(0)) for use in USES).cast("double")
+    rows = F.array(*[
+        F.struct(
+            F.lit(use).alias("uso"),
+            F.col(f"total_{use}").cast("double").alias("total_agua"),
+            F.col(f"prom_{use}").cast("double").alias("consumo_promedio"),
+        )
+        for use in USES
+    ])
+    out = groups.select(*PERIOD, "alcaldia", whole.alias("whole"), F.explode(rows).alias("x")).select(*PERIOD, "alcaldia", "whole", "x.*")
+    share = F.when(F.col("whole") != 0, F.col("total_agua") / F.col("whole"))
+    return out.withColumn("participacion", share).drop("whole").orderBy(*PERIOD, "alcaldia", "uso")
+
+
+CONSUMPTION_BY_USE_SQL = "WITH u AS (" + " UNION ALL ".join(
+    f"""SELECT year(fecha_referencia)::INT AS anio, ((month(fecha_referencia) + 1) // 2)::INT AS bimestre, alcaldia, '{use}' AS uso,
+    {total_cents(f'consumo_total_{suffix}')} AS t, {mean_cents(f'consumo_prom_{suffix}')} AS p
+    FROM consumo_crudo WHERE fecha_referencia IS NOT NULL AND alcaldia IS NOT NULL AND colonia IS NOT NULL AND indice_des IS NOT NULL
+    GROUP BY ALL"""
+    for use, suffix in USES.items()
+) + f""")
+SELECT anio, bimestre, alcaldia, uso, {as_double('t')}, {as_double('p')},
+       t::DOUBLE / nullif(sum(t) OVER (PARTITION BY anio, bimestre, alcaldia), 0)::DOUBLE
+FROM u ORDER BY anio, bimestre, alcaldia, uso"""
+
+
+HOT_DAY = 28
+SENSOR_ERROR = 999.9
+
+
+def heat_wave_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Unbroken runs of hot days, one row each, with their length and highest temperature.
+
+    A day is hot if a reading reaches 28 degrees; the sensor's error value does
+    not count.  A day without readings ends a run.
+    """
+    temperature = F.col("temperatura")
+    readings = inputs.weather_staging(spark, folder).where((temperature >= HOT_DAY) & (temperature != F.lit(SENSOR_ERROR).cast("decimal(24,10)")))
+    days = readings.where("fecha_hora IS NOT NULL").groupBy(F.to_date("fecha_hora").alias("fecha")).agg(F.max("temperatura").alias("temp"))
+    run = F.date_sub("fecha", F.row_number().over(Window.orderBy("fecha")))
+    spells = days.withColumn("run", run).groupBy("run").agg(
+        F.min("fecha").alias("inicio"),
+        F.max("fecha").alias("fin"),
+        F.count("*").cast("int").alias("dias"),
+        F.max("temp").cast("double").alias("temp_maxima"),
+    )
+    return spells.drop("run").orderBy("inicio")
+
+
+HEAT_WAVE_SPELLS_SQL = """WITH d AS (
+    SELECT fecha_hora::DATE AS fecha, max(temperatura) AS t FROM clima_crudo
+    WHERE fecha_hora IS NOT NULL AND temperatura NOT IN (999.9, -99.9) GROUP BY ALL HAVING t >= 28
+), s AS (SELECT fecha AS inicio FROM d WHERE fecha - 1 NOT IN (SELECT fecha FROM d)
+), f AS (SELECT inicio, (SELECT min(fecha) FROM d WHERE fecha >= inicio AND fecha + 1 NOT IN (SELECT fecha FROM d)) AS fin FROM s)
+SELECT inicio, fin, (fin - inicio + 1)::INT, (SELECT max(t)::DOUBLE FROM d WHERE fecha BETWEEN inicio AND fin) FROM f ORDER BY inicio"""
+
+
 def consumption_by_borough_period(spark: SparkSession, folder: str) -> DataFrame:
     """Per period and borough: totals, mean average consumption and record count."""
     return rep.as_report(inputs.period_borough(spark, folder)).orderBy(*PERIOD, "alcaldia")
@@ -476,11 +546,13 @@ __all__ = [
     "consumption_by_borough_period",
     "consumption_by_dev_index_period",
     "consumption_by_period",
+    "consumption_by_use",
     "consumption_weather_by_period",
     "dashboard_kpis",
     "dev_index_rollup",
     "dev_index_totals",
     "dropped_consumption_rows",
+    "heat_wave_spells",
     "kpis_by_bimester",
     "load_reconciliation",
     "period_leaderboard_borough",

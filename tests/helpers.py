@@ -5,7 +5,7 @@ import os
 
 import duckdb
 
-RAW_TABLES = ["consumo_crudo", "clima_crudo", "alcaldias_limites", "alcaldias_esperadas", "ubicacion_previa"]
+RAW_TABLES = ["consumo_crudo", "clima_crudo", "consumo_entregas", "alcaldias_limites", "alcaldias_esperadas", "ubicacion_previa"]
 
 
 def duck_for(folder: str):

@@ -2,11 +2,11 @@
 
 import pytest
 
-from hidromet.plans import analytics, dashboard, loads, maps, quality, reports, streams
+from hidromet.plans import analytics, arrivals, dashboard, loads, maps, quality, reports, streams
 
 from helpers import as_multiset, duck_for, norm
 
-MODULES = [reports, dashboard, maps, loads, quality, analytics, streams]
+MODULES = [reports, dashboard, maps, loads, quality, analytics, arrivals, streams]
 
 
 def paired_jobs():
