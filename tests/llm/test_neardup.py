@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 from corpus_rows import corpus, frame, rows
 
-from hidromet.llm.neardup import bag_signatures, near_duplicates, one_per_class
+from hidromet.llm.neardup import bag_signatures, near_duplicates, one_per_class, parities
 
 
 def bag(text):
@@ -57,3 +57,15 @@ def test_signatures_estimate_weighted_similarity():
     a, b = rng.integers(1, 9, 200), rng.integers(1, 9, 200)
     both = bag_signatures(np.tile(runs, 2), np.repeat([0, 1], 200), np.concatenate([a, b]), 2, 4096)
     assert abs(np.mean(both[0] == both[1]) - np.minimum(a, b).sum() / np.maximum(a, b).sum()) < 0.03
+
+
+def test_parities_never_differ_more_than_the_multisets():
+    rng = np.random.default_rng(5)
+    for size in (0, 1, 50, 3000):
+        a, b = (rng.integers(0, 2 * size + 1, size).astype(np.uint32) for _ in range(2))
+        marks, rows = np.concatenate([a, b]), np.repeat([0, 1], size)
+        x, y = parities(marks, rows, 2)
+        apart = np.unpackbits((x ^ y).view(np.uint8)).sum()
+        a, b = Counter(a.tolist()), Counter(b.tolist())
+        assert apart <= ((a - b) + (b - a)).total()
+        assert (apart > 0) == (a != b)
