@@ -22,7 +22,6 @@ from hidromet.session import scratch_path
 
 CHUNK_WORDS = 6
 SLICE_BYTES = 2 << 20
-ORDER_BITS = 20
 GEAR = np.random.default_rng(20).integers(0, 2**32, 256, dtype=np.uint32)
 
 
@@ -49,13 +48,19 @@ def cut_chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's chunks, and the places of those that stand earlier in the same document."""
     for batch in batches:
         for first, data, offsets in text_slices(batch.column("text"), SLICE_BYTES):
             starts, ends, rows, _ = cut_chunks(data, offsets)
             values = Fingerprints(data).of(starts, ends).view(np.int64)
-            bounds = np.searchsorted(rows, np.arange(len(offsets))).astype(np.int32)
-            chunks = pa.ListArray.from_arrays(pa.array(bounds), pa.array(values))
-            yield pa.RecordBatch.from_arrays([batch.column("doc").slice(first, len(offsets) - 1), chunks], ["doc", "chunks"])
+            order = np.lexsort((values, rows))
+            same = (values[order[1:]] == values[order[:-1]]) & (rows[order[1:]] == rows[order[:-1]])
+            again = np.sort(order[1:][same])
+            bounds = np.searchsorted(rows, np.arange(len(offsets)))
+            chunks = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values))
+            places = pa.array((again - bounds[rows[again]]).astype(np.int32))
+            own = pa.ListArray.from_arrays(pa.array(np.searchsorted(again, bounds).astype(np.int32)), places)
+            yield pa.RecordBatch.from_arrays([batch.column("doc").slice(first, len(offsets) - 1), chunks, own], ["doc", "chunks", "own"])
 
 
 def _without(batches: Iterator[pa.RecordBatch], text: str, min_words: int) -> Iterator[pa.RecordBatch]:
@@ -96,17 +101,16 @@ def remove_repeats(docs: DataFrame, min_words: int = 12, doc_id: str = "doc_id",
     """
     spark = docs.sparkSession
     body = F.col(f"`{text}`").cast("string")
-    # The upper bits tell documents apart, the lower ones hold a chunk's place.
-    doc = F.shiftleft(F.shiftright(F.xxhash64(F.col(f"`{doc_id}`"), body), ORDER_BITS), ORDER_BITS)
+    doc = F.xxhash64(F.col(f"`{doc_id}`"), body)
     path = scratch_path(spark, "chunks")
-    docs.select(doc.alias("doc"), body.alias("text")).mapInArrow(_digests, "doc long, chunks array<long>").write.parquet(path)
-    chunks = spark.read.parquet(path).select("doc", F.posexplode("chunks").alias("at", "digest"))
-    place = F.col("doc") + F.least("at", F.lit((1 << ORDER_BITS) - 1))
-    chunks = chunks.select("digest", place.alias("place"), "at")
-    firsts = chunks.groupBy("digest").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first != last")
-    later = chunks.join(firsts, "digest").where("place != first")
-    own = F.shiftleft(F.shiftright("place", ORDER_BITS), ORDER_BITS)
-    repeated = later.groupBy(own.alias("doc")).agg(F.collect_set("at").alias("repeated"))
+    columns = docs.select(doc.alias("doc"), body.alias("text"))
+    columns.mapInArrow(_digests, "doc long, chunks array<long>, own array<int>").write.parquet(path)
+    written = spark.read.parquet(path)
+    chunks = written.select("doc", F.posexplode("chunks").alias("at", "digest"))
+    firsts = chunks.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first != last")
+    later = chunks.join(firsts.select("digest", "first"), "digest").where("doc != first").select("doc", "at")
+    later = later.union(written.select("doc", F.explode("own").alias("at")))
+    repeated = later.groupBy("doc").agg(F.collect_set("at").alias("repeated"))
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"), doc.alias("doc"))
     rows = rows.join(repeated, "doc", "left").select("document", "repeated")
     kind = rows.schema["document"].dataType.simpleString()

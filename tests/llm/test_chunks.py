@@ -24,3 +24,17 @@ def test_passage_stays_once(spark):
         else:
             assert got[i].document.text == t and got[i].removed_words == 0
     assert remove_repeats(frame(spark, [])).count() == 0
+
+
+def numbered(letter, n=60):
+    return " ".join(f"{letter}{i}" for i in range(n))
+
+
+def test_documents_with_similar_keys_keep_their_own_text(spark):
+    # The ids are chosen so that the hashes of the first two documents agree in their upper 44 bits.
+    texts = {1003532: f"{numbered('a')} {numbered('p')}", 4530447: f"{numbered('b')} {numbered('c')}"}
+    texts |= {i: f"{numbered(f'd{i}_')} {numbered('p')}" for i in range(10)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.document.doc_id: r for r in remove_repeats(docs).collect()}
+    assert got[1003532].removed_words > 30
+    assert got[4530447].document.text == texts[4530447] and got[4530447].removed_words == 0
