@@ -107,13 +107,13 @@ def binomial_tail(k: Column, n: Column, rate: float) -> Column:
     return F.exp(F.aggregate(steps, start, step, lambda s: s["total"]))
 
 
-def choose_cutoffs(holdout: DataFrame, limit: float = 0.04, error: float = 0.05) -> DataFrame:
+def tested_cutoffs(holdout: DataFrame, limit: float = 0.04, error: float = 0.05) -> DataFrame:
     """Per stratum and rule, the cut-off that rejects most poor documents for good ones lost.
 
     ``holdout`` has the counts of labelled documents, ``stratum`` and ``good``.
     Strata with under a thousandth of the good documents are pooled as null, so
-    there are at most a thousand others.  A rule without an allowed cut-off is
-    left out; with too few labels that is every rule, and nothing is rejected.
+    there are at most a thousand others.  The cut-off is null where none is
+    allowed; with too few labels that is every rule, and nothing is rejected.
     """
     sums = [
         F.sum(F.when((_share(rule) > cut) & (F.col("good") == good), 1).otherwise(0)).alias(f"{rule}_{i}_{good}")
@@ -136,9 +136,14 @@ def choose_cutoffs(holdout: DataFrame, limit: float = 0.04, error: float = 0.05)
     rate = limit / len(RULES)
     made = counts.select("stratum", "n", F.count("*").over(_everything()).alias("strata"), F.inline(tests))
     chance = F.when(F.col("lost") < rate * F.col("n"), binomial_tail(F.col("lost"), F.col("n"), rate)).otherwise(1.0)
-    allowed = made.where(chance <= error / (F.col("strata") * len(RULES) * len(CUTOFFS))).where("caught > 0")
-    best = F.max_by("cutoff", F.struct(F.col("caught") - F.col("lost"), F.col("cutoff")))
-    return allowed.groupBy("stratum", "rule").agg(best.alias("cutoff"))
+    allowed = (chance <= error / (F.col("strata") * len(RULES) * len(CUTOFFS))) & (F.col("caught") > 0)
+    best = F.max_by("cutoff", F.when(allowed, F.struct(F.col("caught") - F.col("lost"), F.col("cutoff"))))
+    return made.groupBy("stratum", "rule").agg(best.alias("cutoff"))
+
+
+def choose_cutoffs(holdout: DataFrame, **options) -> DataFrame:
+    """The cut-offs of ``tested_cutoffs`` that are allowed."""
+    return tested_cutoffs(holdout, **options).where("cutoff is not null")
 
 
 def _everything():
@@ -151,16 +156,19 @@ def judged(rows: DataFrame, labels: DataFrame, doc_id: str = "doc_id", stratum:
     """The measured rows with ``base_failed`` and ``kept``; ``labels`` has 1 for good and 0 for poor documents.
 
     A document with several labels counts as poor if one of them says so; null
-    labels and null ids are no labels.
+    labels and null ids are no labels.  The pooled cut-offs hold for every
+    stratum but those tested on their own, whatever these tests allowed.
     """
     known = labels.where(F.col(doc_id).isNotNull() & F.col(label).isNotNull()).groupBy(F.col(doc_id).alias("labelled"))
     known = known.agg(F.min(label).cast("int").alias("good"))
     numbers = [c for c in rows.columns if c != "document"]
     small = rows.select(F.col(f"document.{doc_id}").alias("labelled"), F.col(f"document.{stratum}").alias("stratum"), *numbers)
-    chosen = choose_cutoffs(small.where(~base_failed()).join(known, "labelled"), **options).collect()
+    chosen = tested_cutoffs(small.where(~base_failed()).join(known, "labelled"), **options).collect()
     by_rule: dict[str, list[Column]] = {rule: [] for rule in RULES}
     own = {r.stratum for r in chosen if r.stratum is not None}
     for r in chosen:
+        if r.cutoff is None:
+            continue
         here = F.col(f"document.{stratum}") == r.stratum if r.stratum is not None else ~F.coalesce(F.col(f"document.{stratum}").isin(*own), F.lit(False))
         by_rule[r.rule].append(F.coalesce(here, F.lit(False)) & (_share(r.rule) > r.cutoff))
     rejected = F.lit(False)

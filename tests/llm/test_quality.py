@@ -74,3 +74,13 @@ def test_a_cutoff_that_loses_good_documents_is_not_chosen(spark):
     rows = [(i % 2, 100, 100, 0, 0, 10 if i % 20 == 1 else 0, 1, 0, "en") for i in range(20000)]
     names = "good int, n_words long, word_chars long, n_symbols long, n_exclamations long, n_repeat_words long, n_lines long, n_dup_lines long, stratum string"
     assert choose_cutoffs(spark.createDataFrame(rows, names)).count() == 0
+
+
+def test_a_language_tested_on_its_own_never_gets_the_pooled_cutoffs(spark):
+    docs, labels = labelled(spark, 2040)
+    # Made-up mix: the last 40 texts are of a language whose good texts are full of symbols.
+    own = F.col("doc_id") >= 2000
+    docs = docs.withColumn("lang", F.when(own, "xx")).withColumn("text", F.when(own, F.replace("text", F.lit(" "), F.lit("$$ "))).otherwise(F.col("text")))
+    labels = labels.withColumn("quality", F.when(own, 1).otherwise(F.col("quality")))
+    got = {r.doc_id: r.kept for r in quality_report(docs, labels).collect()}
+    assert all(got[i] == (i >= 2000 or i % 5 != 0) for i in range(2040))
