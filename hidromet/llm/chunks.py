@@ -1,8 +1,9 @@
 """Remove passages that repeat across documents, found by content-defined chunks.
 
 A gear hash rolls over the text, and a chunk ends at the white space where the
-hash of the last bytes is small.  The cuts depend on nearby text alone, so an
-insertion changes the chunk it falls in and no other.  Equal chunks meet by their
+hash of the last bytes is small, or the least among ``LONGEST`` words in a row.
+The cuts depend on nearby text alone, so an insertion changes few chunks around
+it, and any long passage is cut alike wherever it stands.  Equal chunks meet by their
 digest; the first keeps its place and a run of later ones is removed if it is
 long enough to be a passage rather than a phrase.
 """
@@ -21,6 +22,7 @@ from hidromet.llm.arrays import SPACES, Fingerprints, spans, text_slices
 from hidromet.session import scratch_path
 
 CHUNK_WORDS = 6
+LONGEST = 12  # words in a row of which one at least ends a chunk
 SLICE_BYTES = 2 << 20
 GEAR = np.random.default_rng(20).integers(0, 2**32, 256, dtype=np.uint32)
 
@@ -36,12 +38,28 @@ def gear_hashes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
+def least_nearby(values: np.ndarray, rows: np.ndarray, span: int) -> np.ndarray:
+    """Whether each value is the least of some ``span`` neighbours in its row; equal ones all are."""
+    n = len(values) - span + 1
+    if n < 1:
+        return np.zeros(len(values), bool)
+    least = values[:n].copy()
+    for k in range(1, span):
+        np.minimum(least, values[k : k + n], out=least)
+    whole = rows[:n] == rows[span - 1 :]
+    out = np.zeros(len(values), bool)
+    for k in range(span):
+        out[k : k + n] |= whole & (values[k : k + n] == least)
+    return out
+
+
 def cut_chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Start, end, row and number of words of each chunk; a chunk begins and ends with a word."""
     starts, ends, rows = spans(data, offsets, SPACES)
     if not len(starts):
         return starts, ends, rows, starts
-    cut = gear_hashes(data, offsets)[ends - 1] < np.uint32(2**32 // CHUNK_WORDS)
+    hashes = gear_hashes(data, offsets)[ends - 1]
+    cut = (hashes < np.uint32(2**32 // CHUNK_WORDS)) | least_nearby(hashes, rows, LONGEST)
     first = np.flatnonzero(np.append(True, cut[:-1] | (rows[1:] != rows[:-1])))
     last = np.append(first[1:], len(starts)) - 1
     return starts[first], ends[last], rows[first], last - first + 1

@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 from corpus_rows import ODD, frame
 
-from hidromet.llm.chunks import remove_repeats
+from hidromet.llm.chunks import cut_chunks, remove_repeats
 
 
 def test_passage_stays_once(spark):
@@ -38,3 +39,31 @@ def test_documents_with_similar_keys_keep_their_own_text(spark):
     got = {r.document.doc_id: r for r in remove_repeats(docs).collect()}
     assert got[1003532].removed_words > 30
     assert got[4530447].document.text == texts[4530447] and got[4530447].removed_words == 0
+
+
+def test_a_passage_repeats_far_inside_a_long_text(spark):
+    # Every "cut" ends a chunk, so the passage stands behind more than a million chunks.
+    filler = next(w for w in (f"cut{i}" for i in range(100)) if len(cut_chunks(*one(f"{w} " * 50))[0]) > 40)
+    text = f"{filler} " * (1 << 20) + f"{numbered('p')} {numbered('q')} {numbered('p')} {numbered('r')}"
+    got = remove_repeats(frame(spark, [text])).first()
+    left = got.document.text.split()
+    assert left.count("p30") == 1 and left.count("q30") == left.count("r30") == 1
+
+
+def one(text):
+    data = np.frombuffer(text.encode(), np.uint8)
+    return data, np.array([0, len(data)])
+
+
+def test_every_passage_of_fifty_words_has_enough_whole_chunks():
+    rng = np.random.default_rng(6)
+    word = lambda: "".join(chr(97 + c) for c in rng.integers(0, 26, rng.integers(1, 9)))
+    for _ in range(3000):
+        before, passage, after = ([word() for _ in range(n)] for n in (20, 50, 20))
+        other = [word() for _ in range(20)]
+        chunks = []
+        for words in (before + passage + after, other + passage + other):
+            data, offsets = one(" ".join(words))
+            starts, ends, _, n = cut_chunks(data, offsets)
+            chunks.append({data[a:b].tobytes(): int(k) for a, b, k in zip(starts, ends, n)})
+        assert sum(chunks[0][c] for c in chunks[0].keys() & chunks[1].keys()) >= 12
