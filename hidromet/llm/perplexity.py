@@ -8,7 +8,7 @@ fit anywhere whole.
 
 The parts are mixed by weights that depend on how often the previous word was
 seen.  Expectation-maximisation learns them on held-out counts: each training
-token of the held-out blocks is predicted from counts without itself.
+token is predicted from counts without itself.
 """
 
 from __future__ import annotations
@@ -28,14 +28,24 @@ from hidromet.session import scratch_path
 SLICE_BYTES = 2 << 20
 BLOCK_BYTES = 8 << 20
 GRAMS_PER_RANGE = 1 << 21
-HELD_OUT_BLOCKS = 8
-# A block's number has its partition in the upper half and its place there in the lower.
-HELD_OUT = f"pmod(shiftright(block, 32) + (block & 4294967295), {HELD_OUT_BLOCKS}) = 0"
 CELL = 0.25  # width of a cell of held-out counts, in natural logarithms
 END = np.uint64(0)
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Compressed bytes: blocks and their counts are shuffled twice, once to learn weights and once to score."""
+    sink = pa.BufferOutputStream()
+    with pa.CompressedOutputStream(sink, "zstd") as out:
+        out.write(np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes())
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    raw = np.frombuffer(pa.CompressedInputStream(pa.BufferReader(data), "zstd").read(), np.uint8)
+    return np.ascontiguousarray(raw.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Fingerprints of each row's words and its end, and the number of tokens of each row."""
     data = LOWER[data]
@@ -61,7 +71,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array([np.concatenate(train).tobytes()], pa.binary()),
             pa.array([np.concatenate(lengths).astype(np.int64).tobytes()], pa.binary()),
             pa.array([vocabulary.tobytes()], pa.binary()),
-            pa.array([sequence.astype(np.uint32).tobytes()], pa.binary()),
+            pa.array([packed(sequence.astype(np.uint32))], pa.binary()),
         ]
         return pa.RecordBatch.from_arrays(values, ["block", "tokens", "ids", "train", "lengths", "vocabulary", "sequence"])
 
@@ -81,7 +91,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _unpack(row: dict) -> tuple[np.ndarray, ...]:
     """Lengths and training flags of the documents; vocabulary, word places and pair fingerprints of the tokens."""
     lengths, train = np.frombuffer(row["lengths"], np.int64), np.frombuffer(row["train"], bool)
-    vocabulary, sequence = np.frombuffer(row["vocabulary"], np.uint64), np.frombuffer(row["sequence"], np.uint32)
+    vocabulary, sequence = np.frombuffer(row["vocabulary"], np.uint64), unpacked(row["sequence"], np.uint32)
     words = vocabulary[sequence]
     before = np.append(END, words[:-1])  # every document but the first follows another's end
     return lengths, train, vocabulary, sequence, mix(before * STEP + words)
@@ -111,7 +121,7 @@ def _total(table: pa.Table) -> pa.Table:
     distinct, place = np.unique(np.concatenate(grams), return_inverse=True)
     sums = np.bincount(place, counts, len(distinct)).astype(np.int64)
     bounds = np.cumsum([0, *map(len, grams)])
-    answers = [sums[place[a:b]].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+    answers = [packed(sums[place[a:b]]) for a, b in zip(bounds[:-1], bounds[1:])]
     n = len(answers)
     known, seen = [int((sums > 0).sum())] + [0] * (n - 1), [int(sums.sum())] + [0] * (n - 1)
     columns = [table.column("range"), table.column("block"), pa.array(answers, pa.binary()), pa.array(known, pa.int64()), pa.array(seen, pa.int64())]
@@ -123,7 +133,8 @@ def _with_counts(block: pa.Table, totals: pa.Table) -> tuple[dict, np.ndarray, n
     row = block.to_pylist()[0]
     lengths, train, _, sequence, pairs = _unpack(row)
     answers = sorted(zip(totals.column("range").to_pylist(), totals.column("totals").to_pylist()))
-    words, twos = (np.frombuffer(b"".join(t for r, t in answers if r % 2 == kind), np.int64) for kind in (0, 1))
+    none = np.zeros(0, np.int64)
+    words, twos = (np.concatenate([none, *(unpacked(t, np.int64) for r, t in answers if r % 2 == kind)]) for kind in (0, 1))
     word = words[sequence]
     ends = words[0] if len(words) else 0  # the end's fingerprint is the least of all
     return row, lengths, train, word, np.append(ends, word[:-1]), twos[np.unique(pairs, return_inverse=True)[1]]
@@ -198,15 +209,15 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     n, v = known.n or 0, known.v or 0
     answers = totals.select("block", "range", "totals")
 
-    def joined(which: str, function, schema: str) -> DataFrame:
+    def joined(function, schema: str) -> DataFrame:
         def one(a: pa.Table, b: pa.Table) -> pa.Table:
             return function(a, b) if a.num_rows else pa.schema([]).empty_table()
 
-        return blocks.where(which).groupBy("block").cogroup(answers.where(which).groupBy("block")).applyInArrow(one, schema)
+        return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(one, schema)
 
-    cells = joined(HELD_OUT, partial(_held_out_cells, n=n, v=v), "bucket long, two long, one long, times long")
+    cells = joined(partial(_held_out_cells, n=n, v=v), "bucket long, two long, one long, times long")
     cells = cells.groupBy("bucket", "two", "one").agg(F.sum("times").alias("times")).collect()  # a fixed grid at most
     weights = learn_weights([tuple(r) for r in cells])
     fields = f"id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double"
-    out = joined("true", partial(_score, weights=weights, n=n, v=v), fields)
+    out = joined(partial(_score, weights=weights, n=n, v=v), fields)
     return out.withColumn("train_tokens", F.lit(n).cast("long")).withColumnRenamed("id", doc_id)

@@ -41,3 +41,9 @@ def test_weights_follow_the_better_estimate():
     weights = perplexity.learn_weights([(3, 20, 4, 900), (3, -9999, 8, 100), (5, -9999, 8, 50)])
     assert weights[3][0] > 0.8 and weights[5][1] > 0.9
     assert all(math.isclose(sum(w), 1) for w in weights)
+
+
+def test_scores_do_not_depend_on_how_the_corpus_is_cut_into_blocks(spark):
+    docs = frame(spark, corpus(size=100))
+    one, many = ({r.doc_id: r.score for r in perplexity.score_texts(docs.repartition(n, "doc_id"), F.col("doc_id") % 5 == 2).collect()} for n in (1, 6))
+    assert all(math.isclose(one[i], many[i], rel_tol=1e-6) for i in one)
