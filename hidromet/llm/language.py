@@ -22,7 +22,6 @@ from hidromet.llm.arrays import LOWER, text_slices
 
 FEATURES = 2048
 SAMPLE_PER_LANGUAGE = 1000
-MAX_LANGUAGES = 200
 SLICE_BYTES = 2 << 20
 LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
@@ -113,14 +112,15 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit(labelled: DataFrame, text: str, language: str, sample: int = SAMPLE_PER_LANGUAGE, seed: int = 5) -> LanguageModel | None:
-    """Learn from about ``sample`` texts of each of the ``MAX_LANGUAGES`` most frequent languages."""
+    """Learn every labelled language, from about ``sample`` texts of each."""
     rows = labelled.select(F.col(f"`{language}`").cast("string").alias("lang"), F.col(f"`{text}`").cast("string").alias("text"))
     rows = rows.where("lang is not null and text is not null")
-    counts = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES).collect()}
+    counts = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not counts:
         return None
-    chance = F.create_map(*(F.lit(v) for k, n in counts.items() for v in (k, min(1.0, sample / n))))
-    got = rows.where(F.rand(seed) < chance[F.col("lang")]).mapInArrow(_features, "lang string, x binary").collect()
+    large = {k: sample / n for k, n in sorted(counts.items()) if n > sample}
+    chance = F.create_map(*(F.lit(v) for item in large.items() for v in item))[F.col("lang")] if large else F.lit(None)
+    got = rows.where(F.rand(seed) < F.coalesce(chance, F.lit(1.0))).mapInArrow(_features, "lang string, x binary").collect()
     got = [r for r in got if any(r.x)]
     return LanguageModel(np.array([np.frombuffer(r.x, np.float16) for r in got], np.float32), [r.lang for r in got]) if got else None
 

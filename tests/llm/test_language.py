@@ -31,3 +31,13 @@ def test_no_labels(spark):
     got = predict_languages(frame(spark, ["some text"]), F.lit(False)).collect()
     assert [(r.lang_pred, r.score) for r in got] == [("und", 0.0)]
     assert predict_languages(frame(spark, []), F.lit(False)).count() == 0
+
+
+def test_every_labelled_language_is_learned(spark):
+    rows = []
+    for i in range(205):  # made-up languages, each with letters of its own; the last has the fewest texts
+        word = "".join(chr(0x4E00 + 50 * i + k) for k in range(8))
+        rows += [(10 * i + k, f"{word} {word[k:]} {word[::-1]}", f"l{i:03}", None, "x", None, "y") for k in range(3 if i < 204 else 2)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    got = {r.doc_id: r.lang_pred for r in predict_languages(docs, F.lit(False)).collect()}
+    assert got[2040] == got[2041] == "l204"
