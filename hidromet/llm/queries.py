@@ -14,7 +14,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hidromet.llm import chunks, contamination, language, neardup, packing, perplexity, quality, shards, suffixes, tokencount
+from hidromet.llm import centroids, chunks, contamination, infill, language, neardup, packing, perplexity, quality, shards, suffixes, tokencount
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -88,3 +88,17 @@ def without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
         (F.size("bounds") / 2).cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def fill_in_middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with digests of the example and of the text rebuilt from it."""
+    return infill.restore_texts(infill.fill_in_middle(_table(spark, folder, "documents"))).drop("output", "restored")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each embedding of 64 finite components, with its distance from the centroid."""
+    members, clusters = centroids.cluster_vectors(_table(spark, folder, "embeddings"))
+    digest = F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
+    return members.join(F.broadcast(clusters.select("cluster", "cluster_inertia", "inertia", digest)), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
