@@ -14,4 +14,7 @@ and column names, reads only those columns, and returns a DataFrame of its own.
 ``quality``     quality rules with cut-offs of bounded false rejection.
 ``shards``      shards of near equal size over the metadata space.
 ``neardup``     classes of near-duplicate documents.
+``toxicity``    probability that a text is toxic, by boosted trees.
+``infill``      fill-in-the-middle examples by piece tables.
+``centroids``   groups of vectors around centroids, in exact integers.
 """

@@ -115,3 +115,23 @@ def large_binary_rows(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     data = pa.py_buffer(np.ascontiguousarray(values))
     bounds = pa.py_buffer(np.ascontiguousarray(offsets, np.int64) * width)
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, bounds, data]).cast(pa.binary())
+
+
+def text_pieces(column: pa.Array, max_bytes: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Like ``text_slices``, but a longer text comes in pieces, cut after white space where there is some.
+
+    Gives the row of each piece, the bytes of all pieces and their offsets.
+    """
+    for first, data, offsets in text_slices(column, max_bytes):
+        if len(data) <= max_bytes:
+            yield first + np.arange(len(offsets) - 1), data, offsets
+            continue
+        start = 0
+        while start < len(data):
+            piece = data[start : start + max_bytes]
+            if start + max_bytes < len(data):
+                spaces = np.flatnonzero(SPACES[piece[-4096:]])
+                if len(spaces):
+                    piece = piece[: len(piece) - len(piece[-4096:]) + spaces[-1] + 1]
+            yield np.array([first]), piece, np.array([0, len(piece)])
+            start += len(piece)

@@ -86,15 +86,14 @@ def _assigned(batches: Iterator[pa.RecordBatch], centroids: np.ndarray):
 
 
 def _totals(batches: Iterator[pa.RecordBatch], centroids: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row per cluster for the whole task: its rows, distances and coefficients added up."""
-    k = len(centroids)
-    sums = np.zeros((k, SIZE + 2), np.int64)
+    """Per cluster, the whole task's number of rows, distances and coefficients added up, one per row."""
+    sums = np.zeros((len(centroids), SIZE + 2), np.int64)
     for _, rows, cluster, distance in _assigned(batches, centroids):
         for c in np.unique(cluster):
             mine = cluster == c
             sums[c] += [mine.sum(), distance[mine].sum(), *rows[mine].sum(axis=0)]
-    columns = [pa.array(np.arange(k, dtype=np.int32)), pa.array(list(sums), pa.list_(pa.int64()))]
-    yield pa.RecordBatch.from_arrays(columns, ["cluster", "sums"])
+    cluster, item = np.indices(sums.shape, np.int32)
+    yield pa.RecordBatch.from_arrays([pa.array(cluster.ravel()), pa.array(item.ravel()), pa.array(sums.ravel())], ["cluster", "item", "part"])
 
 
 def _members(batches: Iterator[pa.RecordBatch], centroids: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -102,17 +101,19 @@ def _members(batches: Iterator[pa.RecordBatch], centroids: np.ndarray) -> Iterat
         yield pa.RecordBatch.from_arrays([ids, pa.array(cluster.astype(np.int32)), pa.array(distance)], ["id", "cluster", "distance"])
 
 
-def _add_up(table: DataFrame, centroids: np.ndarray) -> dict[int, list[int]]:
+def _add_up(table: DataFrame, centroids: np.ndarray) -> list[list[int]]:
     """Per cluster its number of rows, its inertia and its sums of coefficients."""
-    parts = table.mapInArrow(partial(_totals, centroids=transform(centroids)), "cluster int, sums array<long>")
-    wide = [F.sum(F.col("sums")[i].cast("decimal(20,0)")) for i in range(SIZE + 2)]
-    return {r[0]: [int(v) for v in r[1:]] for r in parts.groupBy("cluster").agg(*wide).collect()}
+    parts = table.mapInArrow(partial(_totals, centroids=transform(centroids)), "cluster int, item int, part long")
+    totals = [[0] * (SIZE + 2) for _ in centroids]
+    for r in parts.groupBy("cluster", "item").agg(F.expr("sum(cast(part as decimal(20, 0))) as total")).collect():
+        totals[r.cluster][r.item] = int(r.total)
+    return totals
 
 
-def _floor_means(centroids: np.ndarray, totals: dict[int, list[int]]) -> np.ndarray:
+def _floor_means(centroids: np.ndarray, totals: list[list[int]]) -> np.ndarray:
     """Each centroid's new components; one without rows stays."""
     moved = centroids.copy()
-    for cluster, (count, _, *sums) in totals.items():
+    for cluster, (count, _, *sums) in enumerate(totals):
         if count:
             components = np.array(sums, object) @ WALSH.astype(object)
             moved[cluster] = [c // SIZE // count for c in components]
@@ -154,9 +155,9 @@ def cluster_vectors(
         rounds = 0
     for _ in range(rounds):
         centroids = _floor_means(centroids, _add_up(table, centroids))
-    totals = _add_up(table, centroids) if chosen else {}
-    inertia = sum(t[1] for t in totals.values())
-    clusters = [Row(c, [int(v) for v in centroids[c]], t[0], t[1], inertia) for c, t in sorted(totals.items())]
+    totals = _add_up(table, centroids) if chosen else []
+    inertia = sum(t[1] for t in totals)
+    clusters = [Row(c, [int(v) for v in centroids[c]], t[0], t[1], inertia) for c, t in enumerate(totals)]
     members = table.mapInArrow(partial(_members, centroids=transform(centroids)), f"id {kind}, cluster int, distance long")
     return members.withColumnRenamed("id", vec_id), spark.createDataFrame(
         clusters, "cluster int, centroid array<long>, n_vectors long, cluster_inertia long, inertia long"

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hidromet.llm import centroids, chunks, contamination, infill, language, neardup, packing, perplexity, quality, shards, suffixes, tokencount
+from hidromet.llm import centroids, chunks, contamination, infill, language, neardup, packing, perplexity, quality, shards, suffixes, tokencount, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,6 +90,11 @@ def without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is toxic, learned from three quarters of the labelled ones."""
+    return toxicity.score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"), _held_out(4))
+
+
 def fill_in_middle_examples(spark: SparkSession, folder: str) -> DataFrame:
     """How each document is cut for fill-in-the-middle training, with digests of the example and of the text rebuilt from it."""
     return infill.restore_texts(infill.fill_in_middle(_table(spark, folder, "documents"))).drop("output", "restored")
