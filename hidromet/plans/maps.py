@@ -78,9 +78,15 @@ def borough_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     return grouped.orderBy(F.col("variantes").desc(), F.col("clave"))
 
 
+def borough_location_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How many records with coordinates lie in the borough they name, in another one or in none."""
+    return maps.audit_locations(read_table(spark, folder, inputs.CONSUMPTION_TABLE), features(spark, folder))
+
+
 __all__ = [
     "FOLD_NAMES_SQL",
     "READ_BOUNDARIES_SQL",
+    "borough_location_audit",
     "borough_map_layer",
     "borough_name_variants",
     "fold_names",

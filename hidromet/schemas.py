@@ -62,6 +62,36 @@ WEATHER_STAGING = T.StructType(
     )
 )
 
+# Deliveries of consumption records; a later one with the same record number replaces the record.
+DELIVERIES = T.StructType(
+    _fields(
+        ("id_entrega", T.LongType()),
+        ("llegada", T.TimestampNTZType()),
+        ("id_registro", T.LongType()),
+        ("anulado", T.BooleanType()),
+        ("fecha_referencia", T.DateType()),
+        ("alcaldia", T.StringType()),
+        ("colonia", T.StringType()),
+        ("indice_des", T.StringType()),
+        ("consumo_total", DEC),
+        ("consumo_prom", DEC),
+    )
+)
+
+# What is stored per period and borough to keep its total and mean current.
+PERIOD_COUNTERS = T.StructType(
+    _fields(
+        ("anio", T.IntegerType()),
+        ("bimestre", T.IntegerType()),
+        ("alcaldia", T.StringType()),
+        ("registros", T.LongType()),
+        ("total", T.DecimalType(34, 10)),
+        ("con_total", T.LongType()),
+        ("promedios", T.DecimalType(34, 10)),
+        ("con_promedio", T.LongType()),
+    )
+)
+
 BOUNDARY_FEATURE = T.StructType(
     [
         T.StructField("type", T.StringType()),
