@@ -10,6 +10,7 @@ No row is moved between partitions, and only the last window is not full.
 from __future__ import annotations
 
 import re
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache, partial
@@ -22,10 +23,12 @@ from pyspark.sql import functions as F
 
 from hidromet.session import scratch_path
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 450_000
 # str.split() also splits at these, which tokenizers don't take for white space.
-SEPARATORS = re.compile("[\x1c-\x1f]")
-MARKS = ".,;:!?"
+SEPARATORS = "[\x1c-\x1f]"
+# A mark that ends a word of letters is a word of its own to the tokenizer.  In lower
+# case, U+0130 ends in a combining dot, which joins the mark.
+END_MARK = re.compile(r"[.,;:!?](?<=[^\W\d_\u0130].)(?!\S)")
 WORD_END = "</w>"
 
 
@@ -34,14 +37,16 @@ class CachedTokenizer:
 
     Each distinct word is tokenized once while the cache holds it.  New words of
     letters alone go through the tokenizer as one text, whose ids are cut after
-    each word's last token.  Ids are kept as little-endian 32-bit numbers.
+    each word's last token.  A text that holds a special token goes through
+    whole.  Ids are kept as little-endian 32-bit numbers.
     """
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = re.compile("|".join([SEPARATORS, *special]))
         vocabulary = self.tokenizer.get_vocab()
         self.last = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         self.last[[i for piece, i in vocabulary.items() if piece.endswith(WORD_END)]] = True
@@ -60,24 +65,21 @@ class CachedTokenizer:
             return self._encode(words)
         return [ids[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
+    def _words(self, text: str) -> list[str] | None:
+        if self.whole.search(text):
+            return None
+        # Normalised first, as some letters become a letter and a mark, which joins the marks after it.
+        text = text.lower() if text.isascii() else unicodedata.normalize("NFC", text)
+        return END_MARK.sub(r" \g<0>", text).split()
+
     def _learn(self, words: set[str]) -> None:
-        cores, odd = {}, []
-        for word in words:
-            core = word.rstrip(MARKS)
-            low = core.lower()
-            if low.isalpha() and core.isalpha() and "Σ" not in core:
-                cores[word] = low
-            else:
-                odd.append(word)
-        new = list(set(cores.values()))
-        ids = dict(zip(new, self._encode_letters(new)))
-        tails = list({w[len(c) :] for w, c in cores.items()})
-        marks = dict(zip(tails, self._encode(tails)))
-        self.known.update(zip(odd, self._encode(odd)))
-        self.known.update((w, ids[c] + marks[w[len(c) :]]) for w, c in cores.items())
+        letters = [w for w in words if w.isalpha() and (w.isascii() or w.lower().isalpha())]
+        self.known.update(zip(letters, self._encode_letters(letters)))
+        others = list(words.difference(letters))
+        self.known.update(zip(others, self._encode(others)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [None if SEPARATORS.search(t) else t.split() for t in texts]
+        split = [self._words(t) for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known = {}
         self._learn(set().union(*(w for w in split if w is not None)).difference(self.known))

@@ -1,6 +1,7 @@
 """Packed windows give back every document's ids."""
 
 import os
+import sys
 import zlib
 from collections import defaultdict
 
@@ -8,7 +9,7 @@ import numpy as np
 from corpus_rows import corpus, frame
 from tokenizers import Tokenizer
 
-from hidromet.llm.packing import pack_sequences
+from hidromet.llm.packing import CachedTokenizer, pack_sequences
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -35,5 +36,15 @@ def test_round_trip(spark):
         assert {n for *_, n in documents[i]} == {len(ids)}
 
 
+def test_every_letter_before_a_mark_and_special_tokens():
+    tokenizer = CachedTokenizer(open(FILE, encoding="utf-8").read())
+    letters = [chr(c) for c in range(sys.maxunicode + 1) if chr(c).isalnum() and not 0xD800 <= c < 0xE000]
+    texts = [" ".join(f"a{x}{m} {x}{m}{m} B{x}" for x in letters[k : k + 50]) for m in ",!" for k in range(0, len(letters), 50)]
+    texts += ["a<|endoftext|>b, c.", "<|startoftext|> A", "it's J\u030c, x\u0338. Σας ΣΑΣ. İ! ½, 3. ). a.b. ...", "a\u0301, e\u0301.", "a_. _, b-c; d'll."]
+    plain = Tokenizer.from_file(FILE)
+    for text, ids in zip(texts, tokenizer.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
+
+
 def test_no_documents(spark):
     assert pack_sequences(frame(spark, []), FILE).count() == 0
