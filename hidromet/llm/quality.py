@@ -41,7 +41,8 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     rows = rows.withColumn("hashes", F.expr(f"transform(array_remove(split(body, r'{SPLIT}'), ''), w -> xxhash64(w))"))
     rows = _kept(rows, "document", "body", "hashes", n="cast(size(hashes) as long)")
     # A window's hash gives up its lowest bits to the window's place, so that one
-    # sort of plain numbers brings equal windows together.
+    # sort of plain numbers brings equal windows together.  Those that then seem
+    # equal, few in most texts, are compared by their whole hashes.
     rows = _kept(
         rows, "document", "body", "n",
         mask="shiftleft(1L, cast(ceil(log2(n + 1)) as int)) - 1",
@@ -49,13 +50,22 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
                    slice(hashes, 3, greatest(size(hashes), 1)), (a, b) -> xxhash64(a, b)), 1, greatest(size(hashes) - 2, 0))""",
     )
     rows = _kept(
-        rows, "document", "body", "n", "mask",
+        rows, "document", "body", "n", "mask", "windows",
         sorted="sort_array(transform(windows, (w, i) -> coalesce((w & ~mask) | cast(i as long), 0L)))",
     )
+    rows = _kept(
+        rows, "document", "body", "n", "windows",
+        alike="""array_distinct(flatten(filter(zip_with(sorted, slice(sorted, 2, greatest(size(sorted), 1)),
+                 (a, b) -> if(((a ^ b) & ~mask) = 0, array(a & mask, b & mask), null)), x -> x is not null)))""",
+    )
     rows = _kept(
         rows, "document", "body", "n",
-        repeats="""sort_array(array_distinct(flatten(filter(zip_with(sorted, slice(sorted, 2, greatest(size(sorted), 1)),
-                   (a, b) -> if(((a ^ b) & ~mask) = 0, array(a & mask, b & mask), null)), x -> x is not null))))""",
+        hashed="array_sort(transform(alike, i -> struct(windows[cast(i as int)] as hash, i as place)))",
+    )
+    rows = _kept(
+        rows, "document", "body", "n",
+        repeats="""sort_array(array_distinct(flatten(filter(zip_with(hashed, slice(hashed, 2, greatest(size(hashed), 1)),
+                   (a, b) -> if(a.hash = b.hash, array(a.place, b.place), null)), x -> x is not null))))""",
         lines=f"filter(split(body, '\\n'), x -> btrim(x, '{_escaped(SPACE)}') != '')",
     )
     covered = """aggregate(zip_with(repeats, slice(repeats, 2, greatest(size(repeats), 1)),
@@ -111,9 +121,9 @@ def tested_cutoffs(holdout: DataFrame, limit: float = 0.04, error: float = 0.05)
     """Per stratum and rule, the cut-off that rejects most poor documents for good ones lost.
 
     ``holdout`` has the counts of labelled documents, ``stratum`` and ``good``.
-    Strata with under a thousandth of the good documents are pooled as null, so
-    there are at most a thousand others.  The cut-off is null where none is
-    allowed; with too few labels that is every rule, and nothing is rejected.
+    Strata with under a thousandth of the good documents aren't tested, so there
+    are at most a thousand tested ones.  The cut-off is null where none is
+    allowed; with too few labels that is every rule.
     """
     sums = [
         F.sum(F.when((_share(rule) > cut) & (F.col("good") == good), 1).otherwise(0)).alias(f"{rule}_{i}_{good}")
@@ -123,9 +133,7 @@ def tested_cutoffs(holdout: DataFrame, limit: float = 0.04, error: float = 0.05)
     ]
     counts = holdout.groupBy("stratum").agg(F.sum("good").alias("n"), *sums)
     total = counts.agg(F.sum("n").alias("all"))
-    pooled = F.when(F.col("n") >= F.lit(STRATUM_SHARE) * F.col("all"), F.col("stratum"))
-    names = [c for c in counts.columns if c != "stratum"]
-    counts = counts.join(F.broadcast(total)).groupBy(pooled.alias("stratum")).agg(*(F.sum(c).alias(c) for c in names))
+    counts = counts.join(F.broadcast(total)).where(F.col("n") >= F.lit(STRATUM_SHARE) * F.col("all"))
     tests = F.array(
         *(
             F.struct(F.lit(rule).alias("rule"), F.lit(cut).alias("cutoff"), F.col(f"{rule}_{i}_1").alias("lost"), F.col(f"{rule}_{i}_0").alias("caught"))
@@ -156,8 +164,8 @@ def judged(rows: DataFrame, labels: DataFrame, doc_id: str = "doc_id", stratum:
     """The measured rows with ``base_failed`` and ``kept``; ``labels`` has 1 for good and 0 for poor documents.
 
     A document with several labels counts as poor if one of them says so; null
-    labels and null ids are no labels.  The pooled cut-offs hold for every
-    stratum but those tested on their own, whatever these tests allowed.
+    labels and null ids are no labels.  Cut-offs hold only in the stratum they were
+    tested on (null is one too); elsewhere only the fixed rules reject.
     """
     known = labels.where(F.col(doc_id).isNotNull() & F.col(label).isNotNull()).groupBy(F.col(doc_id).alias("labelled"))
     known = known.agg(F.min(label).cast("int").alias("good"))
@@ -165,12 +173,10 @@ def judged(rows: DataFrame, labels: DataFrame, doc_id: str = "doc_id", stratum:
     small = rows.select(F.col(f"document.{doc_id}").alias("labelled"), F.col(f"document.{stratum}").alias("stratum"), *numbers)
     chosen = tested_cutoffs(small.where(~base_failed()).join(known, "labelled"), **options).collect()
     by_rule: dict[str, list[Column]] = {rule: [] for rule in RULES}
-    own = {r.stratum for r in chosen if r.stratum is not None}
     for r in chosen:
-        if r.cutoff is None:
-            continue
-        here = F.col(f"document.{stratum}") == r.stratum if r.stratum is not None else ~F.coalesce(F.col(f"document.{stratum}").isin(*own), F.lit(False))
-        by_rule[r.rule].append(F.coalesce(here, F.lit(False)) & (_share(r.rule) > r.cutoff))
+        if r.cutoff is not None:
+            here = F.col(f"document.{stratum}").eqNullSafe(F.lit(r.stratum))
+            by_rule[r.rule].append(here & (_share(r.rule) > r.cutoff))
     rejected = F.lit(False)
     for conditions in by_rule.values():
         for c in conditions:
@@ -179,7 +185,10 @@ def judged(rows: DataFrame, labels: DataFrame, doc_id: str = "doc_id", stratum:
 
 
 def quality_report(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", stratum: str = "lang", **options) -> DataFrame:
-    """Per document its counts, whether it fails the fixed rules, and whether it is kept."""
+    """Per document its counts, whether it fails the fixed rules, and whether it is kept.
+
+    Repeated rows are judged each; an empty table gives no rows.
+    """
     rows = measured(docs.select(doc_id, stratum, text), text)
     slim = F.struct(F.col(f"document.{doc_id}"), F.col(f"document.{stratum}")).alias("document")
     path = scratch_path(docs.sparkSession, "quality")
@@ -191,5 +200,5 @@ def quality_report(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
 def keep_good(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", stratum: str = "lang", **options) -> DataFrame:
     """The documents that pass the rules, with all their columns."""
     path = scratch_path(docs.sparkSession, "quality")
-    measured(docs, text).write.parquet(path)
+    measured(docs, text).write.option("compression", "zstd").parquet(path)
     return judged(docs.sparkSession.read.parquet(path), labels, doc_id, stratum, **options).where("kept").select("document.*")

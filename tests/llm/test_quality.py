@@ -38,6 +38,11 @@ def test_counts_equal_plain_python(spark):
     assert {r[0]: tuple(r[1:]) for r in got} == {i: expected(t) for i, t in enumerate(TEXTS)}
 
 
+def test_a_very_long_text_of_different_words_has_no_repeats(spark):
+    docs = spark.range(1).selectExpr("id AS doc_id", "array_join(transform(sequence(1, 500000), i -> conv(i, 10, 36)), ' ') AS text", "'en' AS lang")
+    assert measured(docs).select("n_words", "n_repeat_words").first() == (500_000, 0)
+
+
 def test_binomial_tail_is_exact(spark):
     cases = [(0, 10), (3, 40), (10, 100), (30, 3000), (10, 10)]
     df = spark.createDataFrame(cases, "k long, n long")
