@@ -8,7 +8,6 @@ labelled texts; each text to predict is read whole.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations
@@ -23,7 +22,6 @@ from hidromet.llm.arrays import LOWER, text_slices
 FEATURES = 2048
 SAMPLE_PER_LANGUAGE = 1000
 SLICE_BYTES = 2 << 20
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 # Families of widespread languages; a language that isn't listed is a family of its own.
@@ -132,7 +130,7 @@ def _predict(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatc
             n = len(offsets) - 1
             names, scores = learned.predict(features(data, offsets)) if learned else (np.full(n, UNKNOWN, object), np.zeros(n))
             texts = batch.column("text").slice(first, n)
-            blank = np.array([not (t.is_valid and LETTER.search(t.as_py())) for t in texts], bool)
+            blank = np.array([not (t.is_valid and any(map(str.isalpha, t.as_py()))) for t in texts], bool)
             names[blank], scores[blank] = UNKNOWN, 0.0
             columns = [batch.column("id").slice(first, n), batch.column("held_out").slice(first, n), pa.array(names, pa.string()), pa.array(np.clip(scores, 0, 1))]
             yield pa.RecordBatch.from_arrays(columns, ["id", "held_out", "lang_pred", "score"])
@@ -143,7 +141,8 @@ def predict_languages(docs: DataFrame, held_out: Column, doc_id: str = "doc_id",
 
     A text that is null or has no letters is ``und`` with score 0, and so is
     every text if no labelled one was given.  A null ``held_out`` counts as
-    false in the result, but its document isn't learned from.
+    false in the result, but its document isn't learned from.  Repeated rows are
+    predicted each, equal texts alike, and an empty table gives no rows.
     """
     model = docs.sparkSession.sparkContext.broadcast(fit(docs.where(~held_out), text, language, **options))
     columns = docs.select(F.col(f"`{doc_id}`").alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(f"`{text}`").cast("string").alias("text"))

@@ -3,7 +3,7 @@
 import random
 
 SCHEMA = "doc_id long, text string, lang string, source string, id string, key string, block string"
-ODD = [None, "", " ", "\n\t\n", "x", "Ω", "a\x1cb", "no letters? 123!", "\U0001F600 é́ 中文", "same same same same same same same same"]
+ODD = [None, "", " ", "\n\t\n", "x", "Ω", "a\x1cb", "no letters? 123!", "½ ①²", "\U0001F600 é́ 中文", "same same same same same same same same"]
 
 
 def rows(texts, **columns):
