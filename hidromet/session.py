@@ -13,7 +13,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from hidromet.sources import files
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -49,3 +51,20 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared folder, for one run's output."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+class Scratch:
+    """Tables that one run writes for itself and can remove once its result no longer reads them."""
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self.spark, self.folder, self.tables = spark, scratch_path(spark, name), 0
+
+    def saved(self, rows: DataFrame) -> DataFrame:
+        """The rows, written to the shared folder and read back, so that later steps don't compute them again."""
+        self.tables += 1
+        path = f"{self.folder}/{self.tables}"
+        rows.write.option("compression", "zstd").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def remove(self) -> None:
+        files.remove_own(self.spark, self.folder)
