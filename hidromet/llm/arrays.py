@@ -66,7 +66,8 @@ class Fingerprints:
     """
 
     def __init__(self, data: np.ndarray, seed: int = 0) -> None:
-        values, forward, self.back = _powers(seed, 1 << max(16, int(len(data)).bit_length()))
+        # One size serves all slices of usual length, so a process keeps one table of powers.
+        values, forward, self.back = _powers(seed, 1 << max(21, int(len(data)).bit_length() if len(data) > 1 << 21 else 0))
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(values[data] * forward[: len(data)], out=self.sums[1:])
 
@@ -74,7 +75,7 @@ class Fingerprints:
         return mix((self.sums[ends] - self.sums[starts]) * self.back[starts])
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def _powers(seed: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     rng = np.random.default_rng(7919 + seed)
     values = rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

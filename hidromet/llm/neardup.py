@@ -19,7 +19,7 @@ in more places than the multisets do, before any multiset is moved.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from hidromet.llm.arrays import LOWER, SPACES, Fingerprints, large_binary_rows, mix, ngrams, spans, text_slices
 from hidromet.llm.components import connected
-from hidromet.session import scratch_path
+from hidromet.session import Scratch
 
 BANDS, ROWS = 32, 7
 SLICE_BYTES = 2 << 20
@@ -124,8 +124,8 @@ def _verify(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa
         yield batch.select(["a", "b", "class_a", "class_b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _links(members: DataFrame, bags: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
-    """Verified links ``a``, ``b``, and the ``component`` of each ``key``: the least key it is linked with.
+def _classes(members: DataFrame, bags: DataFrame, similarity: float, work: Scratch) -> DataFrame:
+    """The ``component`` of each ``key``: the least key that verified links lead to.
 
     ``members`` has a row per ``band`` and document ``key`` with its ``size`` and parities ``odd``.
     Each round compares the members of a band with some of them, the pivots,
@@ -134,7 +134,7 @@ def _links(members: DataFrame, bags: DataFrame, similarity: float) -> tuple[Data
     """
     open_bands = members.withColumn("class", F.col("key"))
     classes = bags.select("key", F.col("key").alias("component"))
-    rounds, pivots = [], 2
+    pivots = 2
     while True:
         part = F.pmod(F.xxhash64("key"), F.lit(pivots))
         chosen = open_bands.groupBy("band", part.alias("part")).agg(F.min(F.struct("key", "class", "size", "odd")).alias("pivot"))
@@ -151,61 +151,62 @@ def _links(members: DataFrame, bags: DataFrame, similarity: float) -> tuple[Data
         found = pairs.join(bags.select(F.col("key").alias("a"), F.col("bag").alias("bag_a")), "a")
         found = found.join(bags.select(F.col("key").alias("b"), F.col("bag").alias("bag_b")), "b")
         found = found.select("a", "b", "class_a", "class_b", "bag_a", "bag_b")
-        links = found.mapInArrow(partial(_verify, similarity=similarity), "a long, b long, class_a long, class_b long").checkpoint()
-        rounds.append(links.select("a", "b"))
+        links = found.mapInArrow(partial(_verify, similarity=similarity), "a long, b long, class_a long, class_b long")
+        links = work.saved(links)
         rest = open_bands.join(chosen.select("band", F.col("pivot.key").alias("key")), ["band", "key"], "left_anti")
         if not links.isEmpty():
-            merged = connected(links.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
+            merged = connected(links.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")), work)
             rest = rest.join(merged, F.col("class") == F.col("node"), "left")
             rest = rest.select("band", "key", "size", "odd", F.coalesce("component", "class").alias("class"))
             merged = merged.withColumnRenamed("component", "next")
             classes = classes.join(merged, F.col("component") == F.col("node"), "left")
-            classes = classes.select("key", F.coalesce("next", "component").alias("component")).checkpoint()
+            classes = work.saved(classes.select("key", F.coalesce("next", "component").alias("component")))
         mixed = rest.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
-        open_bands = rest.join(mixed, "band", "left_semi").checkpoint()
+        open_bands = work.saved(rest.join(mixed, "band", "left_semi"))
         if open_bands.isEmpty():
-            return reduce(DataFrame.union, rounds), classes
+            return classes
         pivots *= 16
 
 
-def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document the class of its near duplicates and whether it is the one to keep.
+def near_duplicates(
+    docs: DataFrame, similarity: float = 0.8, words: int = 5, doc_id: str = "doc_id", text: str = "text", work: Scratch | None = None
+) -> DataFrame:
+    """Per document the class of its near duplicates.
 
-    ``class_id`` is the smallest id in the class, ``class_size`` its number of
-    rows, ``links`` the document's number of verified links to other texts.
-    ``text_key`` is a hash of the text and ``class_key`` the least of its class.  Equal texts are always one class; a text
-    of under five words is one run; texts without words are near no other text.
+    ``class_id`` is the smallest id in the class and ``class_size`` its number of
+    rows; ``text_key`` is a hash of the text and ``class_key`` the least of its
+    class.  Equal texts are always one class; a text of under five words is one
+    run; texts without words are near no other text.  The result reads tables in
+    ``work``, by default a folder that is kept.
     """
-    spark = docs.sparkSession
+    work = work or Scratch(docs.sparkSession, "near-duplicates")
     body = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
     columns = docs.select(F.col(f"`{doc_id}`").alias("id"), F.xxhash64(body).alias("key"), body.alias("text"))
     kind = columns.schema["id"].dataType.simpleString()
-    path = scratch_path(spark, "sketches")
-    columns.mapInArrow(partial(_sketch, words=words), f"id {kind}, key long, bands array<long>, odd array<long>, bag binary").write.parquet(path)
-    sketches = spark.read.parquet(path)
+    sketches = columns.mapInArrow(partial(_sketch, words=words), f"id {kind}, key long, bands array<long>, odd array<long>, bag binary")
+    sketches = work.saved(sketches)
     bands = sketches.select("key", F.explode("bands").alias("band")).distinct()
     shared = bands.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low != high")
-    members = bands.join(shared, "band", "left_semi").checkpoint()
+    members = work.saved(bands.join(shared, "band", "left_semi"))
     bags = sketches.select("key", "odd", "bag").join(members.select("key").distinct(), "key", "left_semi")
-    bags = bags.dropDuplicates(["key"]).checkpoint()
+    bags = work.saved(bags.dropDuplicates(["key"]))
     members = members.join(bags.select("key", (F.octet_length("bag") / 4).cast("int").alias("size"), "odd"), "key")
-    links, classes = _links(members, bags, similarity)
-    degree = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("links"))
-    rows = sketches.select("id", "key").join(classes.join(degree, "key"), "key", "left")
+    rows = sketches.select("id", "key").join(_classes(members, bags, similarity, work), "key", "left")
     rows = rows.withColumn("component", F.coalesce("component", "key"))
     sizes = rows.groupBy("component").agg(F.min("id").alias("class_id"), F.count("*").alias("class_size"))
-    out = rows.join(sizes, "component")
-    return out.select(
-        F.col("id").alias(doc_id), "class_id", "class_size", F.coalesce("links", F.lit(0)).alias("links"),
-        F.col("key").alias("text_key"), F.col("component").alias("class_key"),
+    return rows.join(sizes, "component").select(
+        F.col("id").alias(doc_id), "class_id", "class_size", F.col("key").alias("text_key"), F.col("component").alias("class_key")
     )
 
 
 def one_per_class(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """One document of each class, the one with the smallest id, with all its columns."""
-    classes = near_duplicates(docs, doc_id=doc_id, text=text, **options)
+    work = Scratch(docs.sparkSession, "near-duplicates")
+    classes = near_duplicates(docs, doc_id=doc_id, text=text, work=work, **options)
     first = F.min(F.struct(F.col(doc_id).isNull(), F.col(doc_id).alias("id"), F.col("text_key").alias("key")))
     kept = classes.groupBy("class_key").agg(first.alias("x")).select(F.col("x.id").alias("kept_id"), F.col("x.key").alias("kept_key"))
+    kept = Scratch(docs.sparkSession, "kept").saved(kept)
+    work.remove()
     key = F.xxhash64(F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")))
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"), F.col(f"`{doc_id}`").alias("id"), key.alias("key"))
     rows = rows.join(kept, rows.id.eqNullSafe(kept.kept_id) & (rows.key == kept.kept_key), "left_semi")
