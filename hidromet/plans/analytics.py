@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hidromet.operators import analytics
+from hidromet.operators import analytics, conformance, leaks
 from hidromet.operators import reports as rep
 from hidromet.plans import inputs
 from hidromet.session import shared_dir
@@ -33,9 +33,20 @@ def forecast_period_consumption(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.forecast_next_period(inputs.period_borough(spark, folder).checkpoint(), weather).orderBy("alcaldia")
 
 
+def leak_suspects(spark: SparkSession, folder: str) -> DataFrame:
+    """Neighbourhoods and periods whose consumption rose well above their own past and their peers."""
+    facts = inputs.fact_rows(spark, folder)
+    for column in ("alcaldia", "indice_des"):
+        # One spelling per name, so that a place's past isn't split.
+        spelling = conformance.official_names(facts, column, facts.select(column).distinct())
+        facts = facts.join(spelling, column).drop(column).withColumnRenamed("oficial", column)
+    return leaks.leak_suspects(facts)
+
+
 __all__ = [
     "approx_consumption_quantiles",
     "approx_distinct_locations",
     "consumption_weather_regression",
     "forecast_period_consumption",
+    "leak_suspects",
 ]

@@ -19,6 +19,7 @@ from hidromet.operators.warehouse_tables import consumption_rows, weather_days
 from hidromet.schemas import DIM_UBICACION, MEASURES
 from hidromet.session import scratch_path
 from hidromet.sources import files
+from hidromet.sources.csv_files import write_csv
 from hidromet.sources.sinks import cast_to
 from hidromet.sources.staging import read_consumption_csv, read_weather_csv
 from hidromet.sources.tables import read_table, table_path
@@ -86,6 +87,36 @@ def rerun_warehouse_build(spark: SparkSession, folder: str, root: str | None = N
 RERUN_WAREHOUSE_BUILD_SQL = TABLE_COUNTS_SQL
 
 
+def load_warehouse_csv(spark: SparkSession, folder: str, root: str | None = None, force: bool = False) -> DataFrame:
+    """Write both raw tables as CSV, load the warehouse from these files alone, and give each table a control total.
+
+    ``total`` adds up the consumption of the fact rows and the rain of all days.
+    """
+    target, files_ = root or scratch_path(spark, "almacen"), scratch_path(spark, "csv")
+    for table in (inputs.CONSUMPTION_TABLE, inputs.WEATHER_TABLE):
+        write_csv(read_table(spark, folder, table), f"{files_}/{table}")
+    consumption = read_consumption_csv(spark, f"{files_}/{inputs.CONSUMPTION_TABLE}", multi_line=True)
+    counts = wh_mod.load_warehouse(spark, consumption, read_weather_csv(spark, f"{files_}/{inputs.WEATHER_TABLE}"), target, force=force)
+    wh = wh_mod.open_warehouse(spark, target)
+    totals = wh["fact_consumo_agua"].selectExpr("'fact_consumo_agua' AS tabla", "CAST(sum(consumo_total) AS DOUBLE) AS total")
+    totals = totals.union(wh["fact_clima"].selectExpr("'fact_clima'", "CAST(sum(lluvia_total) AS DOUBLE)"))
+    return counts.join(totals, "tabla", "left")
+
+
+LOAD_WAREHOUSE_CSV_SQL = f"""SELECT tabla, registros, CASE tabla
+    WHEN 'fact_consumo_agua' THEN (SELECT sum(consumo_total)::DOUBLE FROM consumo_crudo WHERE fecha_referencia IS NOT NULL
+                                   AND alcaldia IS NOT NULL AND colonia IS NOT NULL AND indice_des IS NOT NULL)
+    WHEN 'fact_clima' THEN (SELECT sum(lluvia)::DOUBLE FROM clima_crudo WHERE fecha_hora IS NOT NULL) END
+FROM ({TABLE_COUNTS_SQL})"""
+
+
+def warehouse_build_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load into a warehouse, again without need, then forced; list what was published when and how large it is."""
+    target = root or scratch_path(spark, "almacen")
+    rerun_warehouse_build(spark, folder, target)
+    return wh_mod.build_history(spark, target)
+
+
 def load_consumption_staging(spark: SparkSession, folder: str) -> DataFrame:
     """The raw consumption records, typed and validated (types, lengths, emptiness), unchanged."""
     return inputs.consumption_staging(spark, folder, validate=True)
@@ -195,6 +226,7 @@ __all__ = [
     "BUILD_WAREHOUSE_SQL",
     "DATE_SPINE_SQL",
     "FACT_CONSUMPTION_NATURAL_SQL",
+    "LOAD_WAREHOUSE_CSV_SQL",
     "FACT_WEATHER_NATURAL_SQL",
     "LOAD_CONSUMPTION_STAGING_SQL",
     "LOAD_WEATHER_STAGING_SQL",
@@ -209,8 +241,10 @@ __all__ = [
     "build_warehouse",
     "date_spine",
     "load_consumption_staging",
+    "load_warehouse_csv",
     "load_weather_staging",
     "register_views",
     "rerun_warehouse_build",
     "upsert_dim_location",
+    "warehouse_build_history",
 ]

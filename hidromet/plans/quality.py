@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hidromet.operators import quality
+from hidromet.operators import conformance, quality
 from hidromet.plans import inputs
 from hidromet.plans.loads import TABLE_COUNTS_SQL, session_warehouse
 from hidromet.plans.warehouse import row_counts
 from hidromet.plans.sql import DAY_CTE, FACT_CTE
+from hidromet.session import scratch_path
 from hidromet.sources.tables import read_table
 
 
@@ -139,6 +140,19 @@ WHERE temperatura_fuera_de_rango + humedad_fuera_de_rango + lluvia_negativa > 0
 ORDER BY fecha"""
 
 
+def conform_consumption_records(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Records with official borough and class names and upright coordinates; the others are set aside with the reason.
+
+    One pass writes both under ``path``: usable records to ``usable=true``, the
+    unchanged others with their ``motivo`` to ``usable=false``.
+    """
+    path = path or scratch_path(spark, "conformados")
+    boroughs = read_table(spark, folder, inputs.EXPECTED_TABLE).select("alcaldia")
+    rows = conformance.conform_records(inputs.consumption_staging(spark, folder), boroughs)
+    rows.withColumn("usable", F.col("motivo").isNull()).write.partitionBy("usable").mode("errorifexists").parquet(path)
+    return spark.read.schema(rows.schema.add("usable", "boolean")).parquet(path).where("usable").drop("motivo", "usable")
+
+
 __all__ = [
     "CHECK_CONSTRAINTS_SQL",
     "CHECK_COVERAGE_SQL",
@@ -158,4 +172,5 @@ __all__ = [
     "distinct_date_count",
     "table_row_counts",
     "weather_sensor_errors",
+    "conform_consumption_records",
 ]

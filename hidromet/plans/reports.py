@@ -515,6 +515,38 @@ FROM g JOIN weather w ON g.anio = w.anio AND g.bimestre = w.bimestre
 ORDER BY g.anio, g.bimestre, g.alcaldia"""
 
 
+def weather_before_billing(spark: SparkSession, folder: str, days: int = 60) -> DataFrame:
+    """Each neighbourhood's billed consumption beside the weather of the ``days`` before its billing date."""
+    facts = inputs.fact_rows(spark, folder).groupBy("fecha", "alcaldia", "colonia")
+    billed = facts.agg(F.count("*").alias("registros"), F.sum("consumo_total").cast("double").alias("total_agua"))
+    # Billing dates take their place among the days, so one pass over the calendar serves them all.
+    calendar = inputs.weather_days(spark, folder).withColumn("dia", F.lit(1)).unionByName(
+        billed.select("fecha").distinct().withColumn("fin", F.lit(True)), allowMissingColumns=True
+    )
+    before = Window.orderBy(F.unix_date("fecha")).rangeBetween(-days, -1)
+    weather = calendar.select(
+        "fecha",
+        "fin",
+        F.count("dia").over(before).alias("dias_con_clima"),
+        F.avg("temp_promedio").over(before).cast("double").alias("temp_promedio"),
+        F.count_if(F.col("temp_maxima") >= 28).over(before).alias("dias_ola_calor"),
+        F.count_if(F.col("temp_minima") <= 10).over(before).alias("dias_frio"),
+        F.sum("lluvia_total").over(before).cast("double").alias("total_lluvia"),
+    )
+    return billed.join(weather.where("fin").drop("fin"), "fecha").orderBy("fecha", "alcaldia", "colonia")
+
+
+WEATHER_BEFORE_BILLING_SQL = f"""WITH {FACT_CTE}, d AS (
+    SELECT CAST(fecha_hora AS DATE) AS dia, avg(temperatura) AS media, max(temperatura) AS alta, min(temperatura) AS baja, sum(lluvia) AS lluvia
+    FROM clima_crudo WHERE fecha_hora IS NOT NULL GROUP BY 1
+), w AS (
+    SELECT fecha, count(dia) AS dias, avg(media) AS media, count(*) FILTER (alta >= 28) AS calor, count(*) FILTER (baja <= 10) AS frio, sum(lluvia)::DOUBLE AS lluvia
+    FROM (SELECT DISTINCT fecha FROM fact) LEFT JOIN d ON dia < fecha AND dia >= fecha - 60 GROUP BY fecha
+)
+SELECT fecha, alcaldia, colonia, count(*), sum(consumo_total)::DOUBLE, any_value(dias), any_value(w.media), any_value(calor), any_value(frio), any_value(w.lluvia)
+FROM fact JOIN w USING (fecha) GROUP BY ALL"""
+
+
 __all__ = [
     "CONSUMPTION_WEATHER_BY_BOROUGH_PERIOD_SQL",
     "consumption_weather_by_borough_period",
@@ -564,4 +596,5 @@ __all__ = [
     "weather_by_period",
     "weather_consumption_correlation",
     "weather_summary_by_period",
+    "weather_before_billing",
 ]

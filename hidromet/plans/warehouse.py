@@ -13,7 +13,8 @@
 3. Key the facts against the written dimensions (so keys never change under
    recomputation) and write them.
 4. Gate: both facts must have rows, and every declared constraint must hold.
-5. Publish: write the build's completion marker, last, then drop staging.
+5. Publish: write the build's completion marker with its row counts, last, then
+   drop staging.
 
 Spark has no multi-table transaction, so each build lives in its own folder
 under ``<root>/builds`` and readers open the newest build with a marker in
@@ -25,6 +26,7 @@ counts untouched, unless ``force`` is set.  One writer at a time is assumed.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
@@ -74,6 +76,26 @@ def open_warehouse(spark: SparkSession, root: str, build_id: str | None = None)
     return {name: spark.read.schema(schema).parquet(f"{base}/{name}") for name, schema in WAREHOUSE_TABLES.items()}
 
 
+def build_history(spark: SparkSession, root: str) -> DataFrame:
+    """The published builds in order, as their completion markers tell: when, and how many rows each table had.
+
+    A build stays in the history after a later one replaced it.
+    ``staging_eliminado`` tells whether its staging data is gone.
+    """
+    ids = published_builds(spark, root)
+    staged = [f"{root}/builds/{b}/_staging" for b in ids]
+    builds = [(b, k + 1, not files.exists(spark, path)) for k, (b, path) in enumerate(zip(ids, staged))]
+    listed = spark.createDataFrame(builds, "id string, construccion int, staging_eliminado boolean")
+    manifest = f"publicada double, {', '.join(f'{t} long' for t in TABLE_ORDER)}"
+    if not ids:
+        told = spark.createDataFrame([], f"{manifest}, id string")
+    else:
+        told = spark.read.schema(manifest).json([f"{root}/published/{b}" for b in ids]).withColumn("id", F.element_at(F.split("_metadata.file_path", "/"), -1))
+    return listed.join(told, "id").select(
+        "construccion", F.timestamp_seconds("publicada").alias("publicada"), *TABLE_ORDER, "staging_eliminado"
+    ).orderBy("construccion")
+
+
 def row_counts(wh: dict[str, DataFrame]) -> DataFrame:
     """``tabla, registros`` of the five tables, in publication order."""
     return quality.table_row_counts({name: wh[name] for name in TABLE_ORDER})
@@ -93,10 +115,11 @@ def _materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _write(df: DataFrame, name: str, base: str) -> DataFrame:
+def _write(df: DataFrame, name: str, base: str, counts: dict[str, int]) -> DataFrame:
     schema = WAREHOUSE_TABLES[name]
-    path = f"{base}/{name}"
-    cast_to(df, schema).write.mode("errorifexists").parquet(path)
+    path, rows = f"{base}/{name}", Observation(name)
+    cast_to(df, schema).observe(rows, F.expr("count(*) AS n")).write.mode("errorifexists").parquet(path)
+    counts[name] = rows.get["n"]
     return df.sparkSession.read.schema(schema).parquet(path)
 
 
@@ -140,11 +163,12 @@ def load_warehouse(
             raise_on_metrics(obs_w.get, "clima")
 
         wh: dict[str, DataFrame] = {}
+        counts: dict[str, int] = {}
         for name, df in dimensions_from_candidates(candidates).items():
-            wh[name] = _write(df, name, base)
+            wh[name] = _write(df, name, base, counts)
         fact_c = build_fact_consumption(staging_c, wh["dim_tiempo"], wh["dim_ubicacion"], wh["dim_indice_des"])
-        wh["fact_consumo_agua"] = _write(fact_c, "fact_consumo_agua", base)
-        wh["fact_clima"] = _write(build_fact_weather(staging_w, wh["dim_tiempo"]), "fact_clima", base)
+        wh["fact_consumo_agua"] = _write(fact_c, "fact_consumo_agua", base, counts)
+        wh["fact_clima"] = _write(build_fact_weather(staging_w, wh["dim_tiempo"]), "fact_clima", base, counts)
 
         quality.require_not_empty(quality.fact_counts(wh["fact_consumo_agua"], wh["fact_clima"]))
         quality.require_no_violations(quality.constraint_violations(wh))
@@ -152,7 +176,7 @@ def load_warehouse(
         files.remove_own(spark, base)
         raise
 
-    files.touch(spark, f"{root}/published/{build_id}")
+    files.create(spark, f"{root}/published/{build_id}", json.dumps({"publicada": time.time(), **counts}))
     files.remove_own(spark, f"{base}/_staging")
     return row_counts(open_warehouse(spark, root, build_id))
 

@@ -35,10 +35,12 @@ def state(spark: SparkSession, path: str) -> tuple[int, int]:
     return tuple(found.agg(F.count("*"), F.coalesce(F.bit_xor(F.xxhash64("path", "length", "modificationTime")), F.lit(0))).first())
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file, failing if it already exists."""
+def create(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, failing if it already exists."""
     fs, p = _fs(spark, path)
-    fs.create(p, False).close()
+    out = fs.create(p, False)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
 
 
 def remove_own(spark: SparkSession, path: str) -> None:

@@ -20,6 +20,7 @@ from hidromet.schemas import (
     MAX_LEN_PLACE,
     WEATHER_STAGING,
 )
+from hidromet.sources.csv_files import read_csv
 
 
 class StagingError(ValueError):
@@ -90,38 +91,14 @@ def load_weather_staging(df: DataFrame, validate: bool = True) -> DataFrame:
 
 
 def read_consumption_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read consumption CSV files by position: header skipped, ``NA`` as NULL.
+    """Read consumption CSV files by position; only an unquoted ``NA`` (or nothing) is NULL.
 
-    ``FAILFAST`` raises on a value that does not parse as its column's type
-    once that column is read; staging reads every column.  Leading and
-    trailing spaces are kept: names compare exactly.  ``multi_line`` allows
-    line breaks inside quoted fields, at the price of reading each file in
-    one task.
+    ``multi_line`` allows line breaks inside quoted fields, at the price of
+    reading each file in one task.
     """
-    return spark.read.schema(CONSUMPTION_STAGING).csv(
-        path,
-        header=True,
-        nullValue="NA",
-        escape='"',
-        mode="FAILFAST",
-        encoding="UTF-8",
-        enforceSchema=True,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        multiLine=multi_line,
-    )
+    return read_csv(spark, path, CONSUMPTION_STAGING, multi_line=multi_line)
 
 
 def read_weather_csv(spark: SparkSession, path: str, null_value: str = "NA") -> DataFrame:
     """Read weather CSV files by position; timestamps like ``2019-01-01T05:00`` have no zone."""
-    return spark.read.schema(WEATHER_STAGING).csv(
-        path,
-        header=True,
-        nullValue=null_value,
-        escape='"',
-        mode="FAILFAST",
-        encoding="UTF-8",
-        enforceSchema=True,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    return read_csv(spark, path, WEATHER_STAGING, null_value)
