@@ -115,11 +115,10 @@ def _materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _write(df: DataFrame, name: str, base: str, counts: dict[str, int]) -> DataFrame:
+def _write(df: DataFrame, name: str, base: str) -> DataFrame:
     schema = WAREHOUSE_TABLES[name]
-    path, rows = f"{base}/{name}", Observation(name)
-    cast_to(df, schema).observe(rows, F.expr("count(*) AS n")).write.mode("errorifexists").parquet(path)
-    counts[name] = rows.get["n"]
+    path = f"{base}/{name}"
+    cast_to(df, schema).write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(schema).parquet(path)
 
 
@@ -163,15 +162,15 @@ def load_warehouse(
             raise_on_metrics(obs_w.get, "clima")
 
         wh: dict[str, DataFrame] = {}
-        counts: dict[str, int] = {}
         for name, df in dimensions_from_candidates(candidates).items():
-            wh[name] = _write(df, name, base, counts)
+            wh[name] = _write(df, name, base)
         fact_c = build_fact_consumption(staging_c, wh["dim_tiempo"], wh["dim_ubicacion"], wh["dim_indice_des"])
-        wh["fact_consumo_agua"] = _write(fact_c, "fact_consumo_agua", base, counts)
-        wh["fact_clima"] = _write(build_fact_weather(staging_w, wh["dim_tiempo"]), "fact_clima", base, counts)
+        wh["fact_consumo_agua"] = _write(fact_c, "fact_consumo_agua", base)
+        wh["fact_clima"] = _write(build_fact_weather(staging_w, wh["dim_tiempo"]), "fact_clima", base)
 
         quality.require_not_empty(quality.fact_counts(wh["fact_consumo_agua"], wh["fact_clima"]))
         quality.require_no_violations(quality.constraint_violations(wh))
+        counts = {r.tabla: r.registros for r in row_counts(wh).collect()}
     except Exception:
         files.remove_own(spark, base)
         raise
