@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hidromet.operators import analytics, conformance, leaks
+from hidromet.operators import analytics, conformance, leaks, places
 from hidromet.operators import reports as rep
+from hidromet.operators.facts import keys_present
 from hidromet.plans import inputs
 from hidromet.session import shared_dir
 
@@ -43,10 +44,22 @@ def leak_suspects(spark: SparkSession, folder: str) -> DataFrame:
     return leaks.leak_suspects(facts)
 
 
+def consumption_hot_spots(spark: SparkSession, folder: str, km: float = 2.0) -> DataFrame:
+    """Where neighbourhoods of high or low mean consumption lie together, beyond what chance would give."""
+    return places.hot_spots(inputs.consumption_staging(spark, folder).where(keys_present()), km)
+
+
+def demand_profiles(spark: SparkSession, folder: str, groups: int = 4) -> DataFrame:
+    """Neighbourhoods grouped by the seasonal shape of their consumption, to plan supply per type."""
+    return places.demand_profiles(inputs.fact_rows(spark, folder), groups)
+
+
 __all__ = [
     "approx_consumption_quantiles",
     "approx_distinct_locations",
+    "consumption_hot_spots",
     "consumption_weather_regression",
+    "demand_profiles",
     "forecast_period_consumption",
     "leak_suspects",
 ]

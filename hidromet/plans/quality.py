@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hidromet.operators import conformance, quality
+from hidromet.operators import conformance, places, quality
 from hidromet.plans import inputs
 from hidromet.plans.loads import TABLE_COUNTS_SQL, session_warehouse
 from hidromet.plans.warehouse import row_counts
@@ -153,6 +153,11 @@ def conform_consumption_records(spark: SparkSession, folder: str, path: str | No
     return spark.read.schema(rows.schema.add("usable", "boolean")).parquet(path).where("usable").drop("motivo", "usable")
 
 
+def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Neighbourhoods without records for one or more periods, so that a missing delivery isn't read as a fall in consumption."""
+    return places.reporting_gaps(inputs.consumption_staging(spark, folder))
+
+
 __all__ = [
     "CHECK_CONSTRAINTS_SQL",
     "CHECK_COVERAGE_SQL",
@@ -170,6 +175,7 @@ __all__ = [
     "check_not_empty",
     "check_orphans",
     "distinct_date_count",
+    "reporting_gaps",
     "table_row_counts",
     "weather_sensor_errors",
     "conform_consumption_records",

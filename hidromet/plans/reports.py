@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hidromet.functions.measures import exact_mean, rounded_sum
 from hidromet.functions.periods import filter_period
-from hidromet.operators import rankings
+from hidromet.operators import hourly, rankings
 from hidromet.operators import reports as rep
 from hidromet.operators.facts import dropped_consumption, keys_present
 from hidromet.plans import inputs
@@ -547,6 +547,11 @@ SELECT fecha, alcaldia, colonia, count(*), sum(consumo_total)::DOUBLE, any_value
 FROM fact JOIN w USING (fecha) GROUP BY ALL"""
 
 
+def hourly_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """The weather at every full hour, so that results don't depend on when readings were taken."""
+    return hourly.hourly_weather(inputs.weather_staging(spark, folder))
+
+
 __all__ = [
     "CONSUMPTION_WEATHER_BY_BOROUGH_PERIOD_SQL",
     "consumption_weather_by_borough_period",
@@ -585,6 +590,7 @@ __all__ = [
     "dev_index_totals",
     "dropped_consumption_rows",
     "heat_wave_spells",
+    "hourly_weather",
     "kpis_by_bimester",
     "load_reconciliation",
     "period_leaderboard_borough",
