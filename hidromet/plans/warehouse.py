@@ -53,7 +53,7 @@ from hidromet.sources.staging import (
 )
 
 
-def _new_build_id() -> str:
+def new_build_id() -> str:
     """A build id that sorts by creation time, to the nanosecond, then a random suffix."""
     ns = time.time_ns()
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(ns // 10**9))
@@ -142,7 +142,7 @@ def load_warehouse(
         if current is not None and current["fact_consumo_agua"].limit(1).count() > 0:
             return row_counts(current)
 
-    build_id = _new_build_id()
+    build_id = new_build_id()
     base = f"{root}/builds/{build_id}"
     try:
         if stage:

@@ -59,7 +59,7 @@ def _stored(spark: SparkSession, path: str, schema, before: int | None = None) -
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def _incoming(candidates: DataFrame) -> dict[str, DataFrame]:
+def incoming_dimensions(candidates: DataFrame) -> dict[str, DataFrame]:
     """The batch's rows of each dimension, cut from one grouping-sets pass."""
 
     def part(name: str) -> DataFrame:
@@ -81,7 +81,7 @@ def append_batch(table: str):
         # result is small (bounded by the batch's distinct keys) and kept.
         no_weather = spark.createDataFrame([], WEATHER_STAGING)
         candidates = dimension_candidate_rows(batch, no_weather).persist()
-        incoming = _incoming(candidates)
+        incoming = incoming_dimensions(candidates)
         dims = {}
         for name, (schema, keys, id_col) in DIMENSIONS.items():
             path = f"{table}/{name}"

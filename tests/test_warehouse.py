@@ -306,5 +306,5 @@ def test_unforced_rerun_leaves_published_files_untouched(spark, golden):
 
 
 def test_build_ids_sort_by_creation_time():
-    ids = [wh._new_build_id() for _ in range(50)]
+    ids = [wh.new_build_id() for _ in range(50)]
     assert ids == sorted(ids) and len(set(ids)) == len(ids)
