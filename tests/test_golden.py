@@ -1,6 +1,7 @@
 """Hand-worked expected results on the golden input."""
 
 import tempfile
+from datetime import date
 
 import pytest
 
@@ -146,3 +147,74 @@ def test_borough_period_change(spark, golden):
     assert got[("TLAHUAC", 4)] == (150.0, -90.0, -60.0)
     assert got[("Coyoacán", 2)][:2] == (300.01, -0.01)
     assert got[("Milpa Alta", 3)] == (None, None, None)
+
+
+def test_classes_by_period(spark, golden):
+    assert sorted(rows(reports.consumption_by_dev_index_period(spark, golden))) == [
+        (2019, 1, "ALTO", 100.01, 10.0, 1),
+        (2019, 1, "BAJO", 240.0, 12.0, 2),
+        (2019, 2, "ALTO", 300.0, 45.01, 1),
+        (2019, 2, "BAJO", 200.0, 8.0, 1),
+        (2019, 3, "BAJO", 150.0, 6.0, 1),
+        (2019, 3, "MEDIO", None, None, 1),
+        (2019, 4, "BAJO", 60.0, 2.0, 1),
+    ]
+
+
+def test_classes_by_borough_largest_first_within_a_period(spark, golden):
+    assert rows(reports.consumption_by_borough_dev_index(spark, golden)) == [
+        (2019, 1, "Coyoacán", "BAJO", 200.0, 20.0),
+        (2019, 1, "Coyoacán", "ALTO", 100.01, 10.0),
+        (2019, 1, "TLAHUAC", "BAJO", 40.0, 4.0),
+        (2019, 2, "Coyoacán", "ALTO", 300.0, 45.01),
+        (2019, 2, "TLAHUAC", "BAJO", 200.0, 8.0),
+        (2019, 3, "Milpa Alta", "MEDIO", None, None),
+        (2019, 3, "TLAHUAC", "BAJO", 150.0, 6.0),
+        (2019, 4, "TLAHUAC", "BAJO", 60.0, 2.0),
+    ]
+
+
+def test_class_totals_put_null_first_and_round_half_up(spark, golden):
+    assert rows(reports.dev_index_totals(spark, golden)) == [("MEDIO", None, None), ("BAJO", 650.0, 8.0), ("ALTO", 400.01, 27.51)]
+
+
+def test_weather_summary(spark, golden):
+    assert rows(reports.weather_summary_by_period(spark, golden)) == [
+        (2019, 1, 17.25, 20.5, 10.0, 1.5),
+        (2019, 2, 20.0, 28.0, 12.0, 0.0),
+        (2019, 3, 24.0, 24.0, 24.0, 12.25),
+    ]
+
+
+def test_written_period_that_disagrees_with_the_date(spark, golden):
+    assert rows(reports.source_period_mismatch(spark, golden)) == [(2019, 9, 2019, 3, 1)]
+
+
+def test_consumption_by_use(spark, golden):
+    got = rows(reports.consumption_by_use(spark, golden))
+    assert len(got) == 21
+    assert sorted(r for r in got if r[4] is not None) == [
+        (2019, 1, "Coyoacán", "domestico", 3.0, 2.0, 0.3),
+        (2019, 1, "Coyoacán", "mixto", 1.0, 4.0, 0.1),
+        (2019, 1, "Coyoacán", "no_domestico", 6.0, 5.0, 0.6),
+    ]
+
+
+def test_one_hot_day_is_a_spell(spark, golden):
+    assert rows(reports.heat_wave_spells(spark, golden)) == [(date(2019, 3, 10), date(2019, 3, 10), 1, 28.0)]
+
+
+def test_boroughs_beside_the_weather(spark, golden):
+    got = {(r.bimestre, r.alcaldia): (r.total_agua, r.temp_promedio, r.total_lluvia) for r in reports.consumption_weather_by_borough_period(spark, golden).collect()}
+    assert got == {
+        (1, "Coyoacán"): (300.01, 17.25, 1.5),
+        (1, "TLAHUAC"): (40.0, 17.25, 1.5),
+        (2, "Coyoacán"): (300.0, 20.0, 0.0),
+        (2, "TLAHUAC"): (200.0, 20.0, 0.0),
+        (3, "TLAHUAC"): (150.0, 24.0, 12.25),
+        (3, "Milpa Alta"): (None, 24.0, 12.25),
+    }
+    fits = {r.alcaldia: (r.correlacion_consumo_temperatura, r.correlacion_consumo_lluvia) for r in reports.borough_weather_correlation(spark, golden).collect()}
+    assert fits["TLAHUAC"] == pytest.approx((0.58939, 0.10056), abs=1e-4)
+    assert fits["Coyoacán"] == pytest.approx((-1.0, 1.0))
+    assert fits["Milpa Alta"] == (None, None)
