@@ -1,10 +1,12 @@
 """Score texts with an interpolated word model: pairs, single words and a uniform part.
 
-The corpus is cut into blocks.  Each block sends its distinct words and word
-pairs, as fingerprints with their training counts, to the partition that owns
-their range of fingerprints, and gets back the counts of the whole corpus.  So
-a word costs a row per block, not per occurrence, and no table of counts has to
-fit anywhere whole.
+The corpus is cut into blocks.  Each block cuts its distinct words and word
+pairs, as sorted fingerprints with their training counts, into 256 slices.
+Equal slices of some 256 blocks are merged into one unit of about a block's
+size, and units are cut and merged again until each range of fingerprints has
+one owner.  The counts of the whole corpus then return the same way.  So a block
+sends a fixed number of rows however large the corpus is, a word costs an entry
+per block, not per occurrence, and no table of counts has to fit anywhere whole.
 
 The parts are mixed by weights that depend on how often the previous word was
 seen.  Expectation-maximisation learns them on held-out counts: each training
@@ -18,6 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +30,7 @@ from hidromet.session import scratch_path
 
 SLICE_BYTES = 2 << 20
 BLOCK_BYTES = 8 << 20
-GRAMS_PER_RANGE = 1 << 21
+SLICE_BITS = 8  # a unit is cut into 2 ** SLICE_BITS slices, and as many units are merged
 CELL = 0.25  # width of a cell of held-out counts, in natural logarithms
 END = np.uint64(0)
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -66,14 +69,13 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, sequence = np.unique(np.concatenate(words), return_inverse=True)
         values = [
             pa.array([(part << 32) + number]),
-            pa.array([len(sequence)]),
             pa.ListArray.from_arrays(pa.array([0, sum(map(len, ids))], pa.int32()), pa.concat_arrays(ids)),
             pa.array([np.concatenate(train).tobytes()], pa.binary()),
             pa.array([np.concatenate(lengths).astype(np.int64).tobytes()], pa.binary()),
             pa.array([vocabulary.tobytes()], pa.binary()),
             pa.array([packed(sequence.astype(np.uint32))], pa.binary()),
         ]
-        return pa.RecordBatch.from_arrays(values, ["block", "tokens", "ids", "train", "lengths", "vocabulary", "sequence"])
+        return pa.RecordBatch.from_arrays(values, ["block", "ids", "train", "lengths", "vocabulary", "sequence"])
 
     for batch in batches:
         for first, data, offsets in text_slices(batch.column("text"), SLICE_BYTES):
@@ -97,44 +99,107 @@ def _unpack(row: dict) -> tuple[np.ndarray, ...]:
     return lengths, train, vocabulary, sequence, mix(before * STEP + words)
 
 
-def _grams(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
-    """A block's distinct words (kind 0) and pairs (kind 1) with training counts, by range."""
-    edges = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits) if bits else np.zeros(0, np.uint64)
+def _slices(kind: int, unit: int, grams: np.ndarray, counts: np.ndarray, bits: int) -> pa.RecordBatch:
+    """Sorted fingerprints and their counts, cut where the first ``bits`` bits change."""
+    branch = grams >> np.uint64(64 - bits)
+    first = np.flatnonzero(np.append(True, branch[1:] != branch[:-1])[: len(grams)])
+    bounds = list(zip(first.tolist(), [*first[1:].tolist(), len(grams)]))
+    lists = [pa.array([packed(values[a:b]) for a, b in bounds], pa.binary()) for values in (grams, counts.astype(np.int64))]
+    columns = [pa.array([kind] * len(first), pa.int32()), pa.array(branch[first].astype(np.int64)), pa.array([unit] * len(first), pa.int64())]
+    return pa.RecordBatch.from_arrays([*columns, *lists], ["kind", "branch", "unit", "grams", "counts"])
+
+
+def _block_slices(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+    """Slices of a block's distinct words (kind 0) and pairs (kind 1) with training counts."""
     for batch in batches:
         for row in batch.to_pylist():
             lengths, train, vocabulary, sequence, pairs = _unpack(row)
             used = np.repeat(train, lengths)
             distinct, place = np.unique(pairs, return_inverse=True)
             for kind, grams, at in ((0, vocabulary, sequence), (1, distinct, place)):
-                counts = np.bincount(at[used], minlength=len(grams)).astype(np.uint32)
-                bounds = [0, *np.searchsorted(grams, edges).tolist(), len(grams)]
-                n = len(bounds) - 1
-                parts = [(grams[a:b].tobytes(), counts[a:b].tobytes()) for a, b in zip(bounds[:-1], bounds[1:])]
-                columns = [pa.array(np.arange(n) * 2 + kind), pa.array([row["block"]] * n), *(pa.array(x, pa.binary()) for x in zip(*parts))]
-                yield pa.RecordBatch.from_arrays(columns, ["range", "block", "grams", "counts"])
-
-
-def _total(table: pa.Table) -> pa.Table:
-    """Sum one range over all blocks and answer each block in its own order."""
-    grams = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("grams")]
-    counts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table.column("counts")])
-    distinct, place = np.unique(np.concatenate(grams), return_inverse=True)
-    sums = np.bincount(place, counts, len(distinct)).astype(np.int64)
-    bounds = np.cumsum([0, *map(len, grams)])
-    answers = [packed(sums[place[a:b]]) for a, b in zip(bounds[:-1], bounds[1:])]
-    n = len(answers)
-    known, seen = [int((sums > 0).sum())] + [0] * (n - 1), [int(sums.sum())] + [0] * (n - 1)
-    columns = [table.column("range"), table.column("block"), pa.array(answers, pa.binary()), pa.array(known, pa.int64()), pa.array(seen, pa.int64())]
-    return pa.table(columns, ["range", "block", "totals", "distinct", "seen"])
+                yield _slices(kind, row["block"], grams, np.bincount(at[used], minlength=len(grams)), bits)
+
+
+def _unit_slices(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            yield _slices(row["kind"], row["unit"], unpacked(row["grams"], np.uint64), unpacked(row["counts"], np.int64), bits)
+
+
+def _joined(slices: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct fingerprints of some slices, the place there of each entry, and where each slice's entries begin."""
+    grams = [unpacked(x, np.uint64) for x in slices.column("grams").to_pylist()]
+    return *np.unique(np.concatenate(grams), return_inverse=True), np.cumsum([0, *map(len, grams)])
+
+
+def _sums(slices: pa.Table, place: np.ndarray, size: int) -> np.ndarray:
+    counts = np.concatenate([unpacked(x, np.int64) for x in slices.column("counts").to_pylist()])
+    return np.bincount(place, counts, size).astype(np.int64)
+
+
+def _merge(slices: pa.Table) -> pa.Table:
+    grams, place, _ = _joined(slices)
+    values = [packed(grams), packed(_sums(slices, place, len(grams)))]
+    return pa.table([*(slices.column(c).slice(0, 1) for c in ("kind", "branch", "into")), *(pa.array([v], pa.binary()) for v in values)],
+                    ["kind", "branch", "unit", "grams", "counts"])
+
+
+def _answers(slices: pa.Table, totals: np.ndarray, place: np.ndarray, starts: np.ndarray, known: int, seen: int) -> pa.Table:
+    """The totals for each slice in its own order; the first row carries what all of them count."""
+    rest = [0] * (len(slices) - 1)
+    values = pa.array([packed(totals[place[a:b]]) for a, b in zip(starts[:-1], starts[1:])], pa.binary())
+    columns = [*(slices.column(c) for c in ("kind", "branch", "unit")), values, *(pa.array([int(x), *rest], pa.int64()) for x in (known, seen))]
+    return pa.table(columns, ["kind", "branch", "unit", "totals", "distinct", "seen"])
+
+
+def _own(slices: pa.Table) -> pa.Table:
+    """Answer the slices of all units there are."""
+    grams, place, starts = _joined(slices)
+    sums = _sums(slices, place, len(grams))
+    return _answers(slices, sums, place, starts, (sums > 0).sum(), sums.sum())
+
+
+def _hand_down(slices: pa.Table, above: pa.Table) -> pa.Table:
+    """Answer the slices of some units from what their merged unit was told."""
+    _, place, starts = _joined(slices)
+    known, seen = (sum(above.column(c).to_pylist()) for c in ("distinct", "seen"))
+    return _answers(slices, _in_order(above), place, starts, known, seen)
+
+
+def _in_order(answers: pa.Table) -> np.ndarray:
+    """The totals of one unit's slices, put together again."""
+    rows = sorted(zip(answers.column("branch").to_pylist(), answers.column("totals").to_pylist()))
+    return np.concatenate([np.zeros(0, np.int64), *(unpacked(t, np.int64) for _, t in rows)])
+
+
+def corpus_counts(slices: DataFrame, units: int, path: str, slice_bits: int = SLICE_BITS, depth: int = 1) -> DataFrame:
+    """``totals`` over the whole corpus for each slice's fingerprints, in their order.
+
+    The slices come from ``units`` units.  ``distinct`` and ``seen`` add up, for
+    each ``kind``, to the fingerprints with a count and to the sum of all counts.
+    """
+    groups = max(1, -(-units >> slice_bits))
+    together = slices.withColumn("into", F.pmod(F.xxhash64("unit"), F.lit(groups))).groupBy("kind", "branch", "into")
+    fields = "kind int, branch long, unit long, totals binary, distinct long, seen long"
+    if groups == 1:
+        out = together.applyInArrow(_own, fields)
+    else:
+        merged = f"{path}/merged{depth}"
+        unit = "kind int, branch long, unit long, grams binary, counts binary"
+        together.applyInArrow(_merge, unit).write.parquet(merged)
+        finer = slices.sparkSession.read.parquet(merged).mapInArrow(partial(_unit_slices, bits=slice_bits * (depth + 1)), unit)
+        above = corpus_counts(finer, groups, path, slice_bits, depth + 1)
+        whole = F.shiftright("branch", slice_bits).alias("whole")
+        out = together.cogroup(above.groupBy("kind", whole, "unit")).applyInArrow(_hand_down, fields)
+    out.write.parquet(f"{path}/totals{depth}")
+    return slices.sparkSession.read.parquet(f"{path}/totals{depth}")
 
 
 def _with_counts(block: pa.Table, totals: pa.Table) -> tuple[dict, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Per token the counts of its word, the word before it, and both together."""
     row = block.to_pylist()[0]
     lengths, train, _, sequence, pairs = _unpack(row)
-    answers = sorted(zip(totals.column("range").to_pylist(), totals.column("totals").to_pylist()))
-    none = np.zeros(0, np.int64)
-    words, twos = (np.concatenate([none, *(unpacked(t, np.int64) for r, t in answers if r % 2 == kind)]) for kind in (0, 1))
+    words, twos = (_in_order(totals.filter(pc.field("kind") == kind)) for kind in (0, 1))
     word = words[sequence]
     ends = words[0] if len(words) else 0  # the end's fingerprint is the least of all
     return row, lengths, train, word, np.append(ends, word[:-1]), twos[np.unique(pairs, return_inverse=True)[1]]
@@ -184,36 +249,33 @@ def _score(block: pa.Table, totals: pa.Table, weights: np.ndarray, n: int, v: in
     return pa.table([ids, pa.array(~train), pa.array(lengths), *map(pa.array, sums)], ["id", "held_out", "n_tokens", "n_known", "base_score", "score"])
 
 
-def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text", slice_bits: int = SLICE_BITS) -> DataFrame:
     """Per document its log10 probability under the model, and under add-one word counts.
 
     The model learns from documents where ``held_out`` is false; null counts as
-    held out.  A null or empty text has its end as the only token.  With nothing
-    to learn from, every token is as likely as any other.
+    held out.  A null or empty text has its end as the only token.  Repeated rows
+    count and are scored each.  A very long text is a block of its own.  With
+    nothing to learn from, every token is as likely as any other.
     """
     spark = docs.sparkSession
     body = F.col(f"`{text}`").cast("string")
     columns = docs.select(F.col(f"`{doc_id}`").alias("id"), F.coalesce(~held_out, F.lit(False)).alias("train"), body.alias("text"))
     kind = columns.schema["id"].dataType.simpleString()
     path = scratch_path(spark, "counts")
-    fields = f"block long, tokens long, ids array<{kind}>, train binary, lengths binary, vocabulary binary, sequence binary"
+    fields = f"block long, ids array<{kind}>, train binary, lengths binary, vocabulary binary, sequence binary"
     columns.mapInArrow(_blocks, fields).write.option("compression", "zstd").parquet(f"{path}/blocks")
     blocks = spark.read.parquet(f"{path}/blocks")
-    size = blocks.agg(F.sum("tokens")).first()[0] or 0
-    bits = max(0, (size // GRAMS_PER_RANGE).bit_length())
-    grams = blocks.drop("ids").mapInArrow(partial(_grams, bits=bits), "range long, block long, grams binary, counts binary")
-    totals = grams.groupBy("range").applyInArrow(_total, "range long, block long, totals binary, distinct long, seen long")
-    totals.write.option("compression", "zstd").parquet(f"{path}/totals")
-    totals = spark.read.parquet(f"{path}/totals")
-    known = totals.where("range % 2 = 0").agg(F.sum("seen").alias("n"), F.sum("distinct").alias("v")).first()
+    slices = blocks.drop("ids").mapInArrow(partial(_block_slices, bits=slice_bits), "kind int, branch long, unit long, grams binary, counts binary")
+    totals = corpus_counts(slices, blocks.count(), path, slice_bits)
+    known = totals.where("kind = 0").agg(F.sum("seen").alias("n"), F.sum("distinct").alias("v")).first()
     n, v = known.n or 0, known.v or 0
-    answers = totals.select("block", "range", "totals")
+    answers = totals.select("unit", "kind", "branch", "totals")
 
     def joined(function, schema: str) -> DataFrame:
         def one(a: pa.Table, b: pa.Table) -> pa.Table:
             return function(a, b) if a.num_rows else pa.schema([]).empty_table()
 
-        return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(one, schema)
+        return blocks.groupBy("block").cogroup(answers.groupBy("unit")).applyInArrow(one, schema)
 
     cells = joined(partial(_held_out_cells, n=n, v=v), "bucket long, two long, one long, times long")
     cells = cells.groupBy("bucket", "two", "one").agg(F.sum("times").alias("times")).collect()  # a fixed grid at most

@@ -3,11 +3,14 @@
 import math
 import re
 from collections import Counter
+from pathlib import Path
 
+import numpy as np
 from corpus_rows import corpus, frame
 from pyspark.sql import functions as F
 
 from hidromet.llm import perplexity
+from hidromet.llm.arrays import mix
 
 
 def tokens(text):
@@ -15,8 +18,7 @@ def tokens(text):
     return [*re.findall(r"[^\x20\x09-\x0D]+", lower), None]
 
 
-def test_scores(spark, monkeypatch):
-    monkeypatch.setattr(perplexity, "GRAMS_PER_RANGE", 2000)
+def test_scores(spark):
     texts = corpus(size=300)
     got = {r.doc_id: r for r in perplexity.score_texts(frame(spark, texts).repartition(4), F.col("doc_id") % 5 == 2).collect()}
     counts = Counter(w for i, t in enumerate(texts) if i % 5 != 2 for w in tokens(t))
@@ -30,6 +32,25 @@ def test_scores(spark, monkeypatch):
     assert all(r.score <= 0 for r in got.values())
 
 
+def test_counts_merged_in_several_steps_give_the_same_scores(spark):
+    texts = [*corpus(size=120), None, "", "word " * 50_000]
+    docs = frame(spark, texts).repartition(9, "doc_id")
+    one, many = ({r.doc_id: r for r in perplexity.score_texts(docs, F.col("doc_id") % 5 == 2, slice_bits=b).collect()} for b in (8, 1))
+    assert one == many and len(one) == len(texts)
+
+
+def test_every_merging_step_exchanges_a_fixed_number_of_rows_per_block(spark, tmp_path):
+    grams = np.sort(mix(np.arange(1000, dtype=np.uint64)))
+    for blocks, steps in ((4, 1), (16, 2), (40, 3)):
+        slices = [r for k in range(blocks) for r in perplexity._slices(0, k, grams, np.ones(1000), 2).to_pylist()]
+        table = spark.createDataFrame(slices, "kind int, branch long, unit long, grams binary, counts binary")
+        totals = perplexity.corpus_counts(table, blocks, f"{tmp_path}/{blocks}", 2).collect()
+        assert all((perplexity.unpacked(r.totals, np.int64) == blocks).all() for r in totals)
+        assert (sum(r.distinct for r in totals), sum(r.seen for r in totals)) == (1000, 1000 * blocks)
+        written = [spark.read.parquet(str(p)).count() for p in Path(f"{tmp_path}/{blocks}").glob("totals*")]
+        assert len(written) == steps and max(written) <= 2 * 4 * blocks
+
+
 def test_nothing_to_learn_from(spark):
     rows = perplexity.score_texts(frame(spark, ["a b", None]), F.lit(True)).collect()
     assert sorted((r.n_tokens, r.n_known, r.train_tokens) for r in rows) == [(1, 0, 0), (3, 0, 0)]
