@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from hidromet.llm.arrays import LOWER, SPACES, Fingerprints, mix, spans, text_slices
 from hidromet.session import scratch_path
 
+CODEC = pa.Codec("zstd")
 SLICE_BYTES = 2 << 20
 BLOCK_BYTES = 8 << 20
 SLICE_BITS = 8  # a unit is cut into 2 ** SLICE_BITS slices, and as many units are merged
@@ -37,15 +38,14 @@ STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Compressed bytes: blocks and their counts are shuffled twice, once to learn weights and once to score."""
-    sink = pa.BufferOutputStream()
-    with pa.CompressedOutputStream(sink, "zstd") as out:
-        out.write(np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes())
-    return sink.getvalue().to_pybytes()
+    """Compressed bytes after their full size: blocks and their counts are shuffled twice, once to learn weights and once to score."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + CODEC.compress(planes, asbytes=True)
 
 
 def unpacked(data: bytes, kind: type) -> np.ndarray:
-    raw = np.frombuffer(pa.CompressedInputStream(pa.BufferReader(data), "zstd").read(), np.uint8)
+    size = int.from_bytes(data[:8], "little")
+    raw = np.frombuffer(CODEC.decompress(data[8:], size), np.uint8) if size else np.zeros(0, np.uint8)
     return np.ascontiguousarray(raw.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
