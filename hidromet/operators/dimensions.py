@@ -13,11 +13,13 @@ rows are checkpointed first, so both passes see the same partitions.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hidromet.functions.periods import bimester
-from hidromet.session import shared_dir
+from hidromet.session import shared_dir, together
 
 
 def date_spine(consumption: DataFrame, weather: DataFrame) -> DataFrame:
@@ -119,11 +121,12 @@ def dimensions_from_candidates(candidates: DataFrame) -> dict[str, DataFrame]:
     dates = part("fecha").select("fecha").distinct()
     places = part("ubicacion").select("alcaldia", "colonia", "latitud", "longitud")
     classes = part("indice").select("indice_des")
-    return {
-        "dim_tiempo": assign_surrogate_keys(time_attributes(dates), "id_tiempo", ["fecha"]),
-        "dim_ubicacion": assign_surrogate_keys(places, "id_ubicacion", ["alcaldia", "colonia"]),
-        "dim_indice_des": assign_surrogate_keys(classes, "id_indice_des", ["indice_des"]),
-    }
+    keyed = together(
+        partial(assign_surrogate_keys, time_attributes(dates), "id_tiempo", ["fecha"]),
+        partial(assign_surrogate_keys, places, "id_ubicacion", ["alcaldia", "colonia"]),
+        partial(assign_surrogate_keys, classes, "id_indice_des", ["indice_des"]),
+    )
+    return dict(zip(("dim_tiempo", "dim_ubicacion", "dim_indice_des"), keyed))
 
 
 def insert_if_absent(existing: DataFrame, incoming: DataFrame, keys: list[str], id_col: str) -> DataFrame:

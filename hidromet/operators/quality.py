@@ -12,13 +12,14 @@ by bitmaps.  Foreign keys are checked by joins whose kind Spark chooses.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hidromet.functions.names import fold_key
 from hidromet.schemas import MAX_LEN_DEV_INDEX, MAX_LEN_PLACE
+from hidromet.session import together
 
 
 class QualityError(RuntimeError):
@@ -151,16 +152,16 @@ def constraint_violations(wh: dict[str, DataFrame]) -> DataFrame:
     fw_flagged = _with_presence(fw, [(t, "id_tiempo", "_t")])
     fw_rules = nulls("id_fact_clima", "id_tiempo") + [F.col("_t").isNull()]
 
-    parts = [
-        ("dim_tiempo", count_violations(t, "id_tiempo", time_rules, [["fecha"]])),
-        ("dim_ubicacion", count_violations(u, "id_ubicacion", loc_rules, [["alcaldia", "colonia"]])),
-        ("dim_indice_des", count_violations(i, "id_indice_des", dev_rules, [["indice_des"]])),
-        ("fact_consumo_agua", count_violations(fc_flagged, "id_fact", fc_rules)),
-        ("fact_clima", count_violations(fw_flagged, "id_fact_clima", fw_rules, [["id_tiempo"]])),
-    ]
+    counted = {
+        "dim_tiempo": partial(count_violations, t, "id_tiempo", time_rules, [["fecha"]]),
+        "dim_ubicacion": partial(count_violations, u, "id_ubicacion", loc_rules, [["alcaldia", "colonia"]]),
+        "dim_indice_des": partial(count_violations, i, "id_indice_des", dev_rules, [["indice_des"]]),
+        "fact_consumo_agua": partial(count_violations, fc_flagged, "id_fact", fc_rules),
+        "fact_clima": partial(count_violations, fw_flagged, "id_fact_clima", fw_rules, [["id_tiempo"]]),
+    }
     return reduce(
         DataFrame.unionByName,
-        [df.select(F.lit(name).alias("tabla"), "violaciones") for name, df in parts],
+        [df.select(F.lit(name).alias("tabla"), "violaciones") for name, df in zip(counted, together(*counted.values()))],
     )
 
 

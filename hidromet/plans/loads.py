@@ -39,7 +39,8 @@ def session_root(spark: SparkSession, folder: str) -> str:
 def session_warehouse(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The published warehouse of ``folder``'s tables, loading it on first use."""
     root = session_root(spark, folder)
-    wh_mod.load_warehouse(spark, read_table(spark, folder, inputs.CONSUMPTION_TABLE), read_table(spark, folder, inputs.WEATHER_TABLE), root)
+    c, w = (read_table(spark, folder, t) for t in (inputs.CONSUMPTION_TABLE, inputs.WEATHER_TABLE))
+    wh_mod.load_warehouse(spark, c, w, root, stage=False)
     return wh_mod.open_warehouse(spark, root)
 
 
@@ -53,13 +54,14 @@ def build_warehouse(
 ) -> DataFrame:
     """Load both raw tables into a validated star schema; the row count of each published table.
 
-    An input given as CSV is read from there instead of from ``folder``.  A
+    An input given as CSV is read from there instead of from ``folder``, and
+    staged first, so that it is parsed once.  Typed tables are not copied.  A
     warehouse published under ``root`` before is left as it is unless ``force``.
     """
     target = root or scratch_path(spark, "almacen")
     c = read_consumption_csv(spark, consumption_csv) if consumption_csv else read_table(spark, folder, inputs.CONSUMPTION_TABLE)
     w = read_weather_csv(spark, weather_csv) if weather_csv else read_table(spark, folder, inputs.WEATHER_TABLE)
-    return wh_mod.load_warehouse(spark, c, w, target, force=force)
+    return wh_mod.load_warehouse(spark, c, w, target, force=force, stage=bool(consumption_csv or weather_csv))
 
 
 TABLE_COUNTS_SQL = f"""WITH {FACT_CTE},

@@ -29,6 +29,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,7 @@ from hidromet.operators.warehouse_tables import (
     weather_days,
 )
 from hidromet.schemas import CONSUMPTION_STAGING, TABLE_ORDER, WAREHOUSE_TABLES, WEATHER_STAGING
+from hidromet.session import together
 from hidromet.sources import files
 from hidromet.sources.sinks import cast_to
 from hidromet.sources.staging import (
@@ -146,8 +148,10 @@ def load_warehouse(
     base = f"{root}/builds/{build_id}"
     try:
         if stage:
-            staging_c = _stage(consumption, CONSUMPTION_STAGING, f"{base}/_staging/consumo", "consumo", consumption_violations())
-            staging_w = _stage(weather, WEATHER_STAGING, f"{base}/_staging/clima", "clima", {})
+            staging_c, staging_w = together(
+                partial(_stage, consumption, CONSUMPTION_STAGING, f"{base}/_staging/consumo", "consumo", consumption_violations()),
+                partial(_stage, weather, WEATHER_STAGING, f"{base}/_staging/clima", "clima", {}),
+            )
             candidates = _materialize(dimension_candidate_rows(staging_c, staging_w), f"{base}/_staging/candidatos")
         else:
             staging_c = conform(consumption, CONSUMPTION_STAGING, "consumo")
@@ -161,16 +165,19 @@ def load_warehouse(
             raise_on_metrics(obs_c.get, "consumo")
             raise_on_metrics(obs_w.get, "clima")
 
-        wh: dict[str, DataFrame] = {}
-        for name, df in dimensions_from_candidates(candidates).items():
-            wh[name] = _write(df, name, base)
-        fact_c = build_fact_consumption(staging_c, wh["dim_tiempo"], wh["dim_ubicacion"], wh["dim_indice_des"])
-        wh["fact_consumo_agua"] = _write(fact_c, "fact_consumo_agua", base)
-        wh["fact_clima"] = _write(build_fact_weather(staging_w, wh["dim_tiempo"]), "fact_clima", base)
+        def written(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+            return dict(zip(tables, together(*(partial(_write, df, name, base) for name, df in tables.items()))))
+
+        wh = written(dimensions_from_candidates(candidates))
+        wh |= written({
+            "fact_consumo_agua": build_fact_consumption(staging_c, wh["dim_tiempo"], wh["dim_ubicacion"], wh["dim_indice_des"]),
+            "fact_clima": build_fact_weather(staging_w, wh["dim_tiempo"]),
+        })
 
         quality.require_not_empty(quality.fact_counts(wh["fact_consumo_agua"], wh["fact_clima"]))
-        quality.require_no_violations(quality.constraint_violations(wh))
-        counts = {r.tabla: r.registros for r in row_counts(wh).collect()}
+        violations, counted = together(partial(quality.constraint_violations, wh), row_counts(wh).collect)
+        quality.require_no_violations(violations)
+        counts = {r.tabla: r.registros for r in counted}
     except Exception:
         files.remove_own(spark, base)
         raise

@@ -12,7 +12,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from hidromet.sources import files
@@ -53,6 +57,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def together(*steps: Callable[[], Any]) -> list[Any]:
+    """Results of steps that don't need each other, with their Spark jobs running side by side.
+
+    A small job leaves most of a cluster idle, so the next can start meanwhile.
+    If a step fails, the others still end before its error is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(step)) for step in steps]
+    return [r.result() for r in running]
+
+
 class Scratch:
     """Tables that one run writes for itself and can remove once its result no longer reads them."""
 
