@@ -63,8 +63,11 @@ def together(*steps: Callable[[], Any]) -> list[Any]:
     A small job leaves most of a cluster idle, so the next can start meanwhile.
     If a step fails, the others still end before its error is raised.
     """
+    spark = SparkSession.active()
+    # Wrapped one by one: each step needs job properties of its own.
+    wrapped = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(step)) for step in steps]
+        running = [pool.submit(step) for step in wrapped]
     return [r.result() for r in running]
 
 
