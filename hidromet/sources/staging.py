@@ -93,8 +93,7 @@ def load_weather_staging(df: DataFrame, validate: bool = True) -> DataFrame:
 def read_consumption_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read consumption CSV files by position; only an unquoted ``NA`` (or nothing) is NULL.
 
-    ``multi_line`` allows line breaks inside quoted fields, at the price of
-    reading each file in one task.
+    ``multi_line`` allows line breaks inside quoted fields (see ``read_csv``).
     """
     return read_csv(spark, path, CONSUMPTION_STAGING, multi_line=multi_line)
 

@@ -7,6 +7,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from hidromet.functions.names import normalize_key_py
 from hidromet.operators.leaks import leak_suspects
@@ -73,6 +74,24 @@ def test_text_survives_csv_files(spark):
             read_csv(spark, bad, df.schema).collect()
 
 
+def test_line_breaks_survive_where_a_file_is_read_in_blocks(spark):
+    """Made-up text; lines that look like records stand within quotes, and text spans whole blocks."""
+    texts = ["a", "x\n2020-01-01,b,7\ny", "\n", '"\n"', "\n\n" + "long\n" * 300, 'q"', "", None]
+    df = spark.createDataFrame([(date(2020, 1, 1), texts[i * i % 11 % 8], i) for i in range(400)], "fecha date, texto string, n int")
+    path, size = tempfile.mkdtemp(prefix="csv-") + "/t", "spark.sql.files.maxPartitionBytes"
+    write_csv(df.coalesce(1), path)
+    usual = spark.conf.get(size)
+    try:
+        spark.conf.set(size, "1000")
+        rows = read_csv(spark, path, df.schema, multi_line=True)
+        assert sorted(rows.collect(), key=lambda r: r.n) == df.collect()
+        one_line = tempfile.mkdtemp(prefix="csv-") + "/t"
+        write_csv(df.withColumn("texto", F.lit("a")).coalesce(1), one_line)
+        assert read_csv(spark, one_line, df.schema, multi_line=True).rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.set(size, usual)
+
+
 def test_history_lists_published_builds_only(spark, data_dir):
     folder, root = f"{data_dir}/sf0.001", tempfile.mkdtemp(prefix="history-") + "/almacen"
     assert warehouse.build_history(spark, root).count() == 0
