@@ -11,14 +11,16 @@ from hidromet.functions.periods import with_period
 CLASSES = ("ALTO", "MEDIO", "BAJO", "POPULAR")
 
 
-def official_names(spellings: DataFrame, column: str, official: DataFrame) -> DataFrame:
-    """``column`` and ``oficial``: each spelling that shares its name key with an official name, and that name.
+def with_official_name(records: DataFrame, column: str, official: DataFrame, name: str) -> DataFrame:
+    """Every record with ``name``: the official name that shares its name key with ``column``, or NULL.
 
     ``official`` has one column; of several names with one key the smallest counts.
+    The names are few, so every task gets them all: a join that brings equal names
+    together would put all records of a large borough or class into one task.
     """
-    names = official.toDF("oficial").where("oficial IS NOT NULL").groupBy(normalize_key(F.col("oficial")).alias("clave")).agg(F.min("oficial").alias("oficial"))
-    keyed = spellings.select(column).distinct().where(F.col(column).isNotNull()).withColumn("clave", normalize_key(F.col(column)))
-    return keyed.where("clave <> ''").join(names, "clave").select(column, "oficial")
+    names = official.toDF(name).where(F.col(name).isNotNull()).groupBy(normalize_key(F.col(name)).alias("clave")).agg(F.min(name).alias(name))
+    keyed = records.withColumn("clave", normalize_key(F.col(column)))
+    return keyed.join(F.broadcast(names.where("clave <> ''")), "clave", "left").drop("clave")
 
 
 def conform_records(records: DataFrame, boroughs: DataFrame) -> DataFrame:
@@ -26,13 +28,12 @@ def conform_records(records: DataFrame, boroughs: DataFrame) -> DataFrame:
 
     Usable records get the official borough and class names, the period of their
     date, and their coordinates exchanged if only that makes the latitude
-    possible.  Others stay as they are.  Names are matched once per spelling.
+    possible.  Others stay as they are.
     """
     spark = records.sparkSession
     classes = spark.range(1).selectExpr(f"explode(array{CLASSES}) AS nombre")
-    borough = official_names(records, "alcaldia", boroughs).withColumnRenamed("oficial", "alcaldia_oficial")
-    level = official_names(records, "indice_des", classes).withColumnRenamed("oficial", "indice_oficial")
-    rows = records.join(borough, "alcaldia", "left").join(level, "indice_des", "left")
+    rows = with_official_name(records, "alcaldia", boroughs, "alcaldia_oficial")
+    rows = with_official_name(rows, "indice_des", classes, "indice_oficial")
     rows = with_period(rows, "fecha_referencia", "anio_", "bimestre_").withColumn(
         "motivo",
         F.expr(

@@ -39,8 +39,8 @@ def leak_suspects(spark: SparkSession, folder: str) -> DataFrame:
     facts = inputs.fact_rows(spark, folder)
     for column in ("alcaldia", "indice_des"):
         # One spelling per name, so that a place's past isn't split.
-        spelling = conformance.official_names(facts, column, facts.select(column).distinct())
-        facts = facts.join(spelling, column).drop(column).withColumnRenamed("oficial", column)
+        named = conformance.with_official_name(facts, column, facts.select(column).distinct(), "oficial")
+        facts = named.where("oficial IS NOT NULL").drop(column).withColumnRenamed("oficial", column)
     return leaks.leak_suspects(facts)
 
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hidromet.functions.names import normalize_key_py
+from hidromet.operators import conformance
 from hidromet.operators.leaks import leak_suspects
 from hidromet.plans import loads, quality, warehouse
 from hidromet.schemas import CONSUMPTION_STAGING
@@ -41,6 +42,27 @@ def test_usable_and_other_records_add_up_to_the_input(spark, data_dir):
     assert aside.where("motivo IS NULL").count() == 0 < aside.count()
 
 
+@pytest.mark.parametrize("job", [quality.conform_consumption_records])
+def test_no_join_gathers_the_records_of_a_name(spark, data_dir, job, monkeypatch):
+    """Tables above the size for automatic broadcasts, as large inputs are."""
+    plans, conform = [], conformance.conform_records
+
+    def noted(*inputs):
+        plans.append(conform(*inputs))
+        return plans[0]
+
+    monkeypatch.setattr(conformance, "conform_records", noted)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(limit)
+    try:
+        spark.conf.set(limit, "-1")
+        plans.append(job(spark, f"{data_dir}/sf0.001"))
+        plan = plans[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, usual)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
 def test_planted_leaks_are_found_and_few_others(spark):
     """Made-up consumption with season, noise and typing errors; eight places leak in the last two periods."""
     rng, rows = random.Random(4), []
