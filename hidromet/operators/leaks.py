@@ -28,12 +28,14 @@ def leak_suspects(facts: DataFrame, score: float = 5.0, rise: float = 0.25, hist
     """
     used = facts.where("consumo_prom > 0").groupBy(*PLACE, *PERIOD).agg(F.avg(F.col("consumo_prom").cast("double")).alias("consumo"))
     typical = used.groupBy("indice_des", *PERIOD).agg(F.expr("percentile(ln(consumo), 0.5) AS tipico"), F.expr("count(*) AS pares"))
-    ratios = used.join(typical, ["indice_des", *PERIOD]).where(F.col("pares") > peers).withColumn("razon", F.expr("ln(consumo) - tipico"))
+    # A row per class and period, so every task gets them all and no class is gathered in one.
+    ratios = used.join(F.broadcast(typical), ["indice_des", *PERIOD]).where(F.col("pares") > peers).withColumn("razon", F.expr("ln(consumo) - tipico"))
     # A place has at most as many rows as the calendar has periods.
     before = Window.partitionBy(*PLACE).orderBy(*PERIOD).rowsBetween(Window.unboundedPreceding, -1)
     past = ratios.withColumn("pasado", F.collect_list("razon").over(before)).where(F.size("pasado") >= history)
-    middle = "(get(array_sort({0}), cast((size({0}) - 1) / 2 as int)) + get(array_sort({0}), cast(size({0}) / 2 as int))) / 2"
-    past = past.withColumn("centro", F.expr(middle.format("pasado"))).withColumn("desvios", F.expr("transform(pasado, x -> abs(x - centro))"))
+    middle = "(get(sort_array({0}), cast((size({0}) - 1) / 2 as int)) + get(sort_array({0}), cast(size({0}) / 2 as int))) / 2"
+    # Exploded from one element, so that it is calculated once and not again for each past ratio.
+    past = past.select("*", F.explode(F.array(F.expr(middle.format("pasado")))).alias("centro")).withColumn("desvios", F.expr("transform(pasado, x -> abs(x - centro))"))
     scored = past.withColumn("puntaje", F.expr(f"(razon - centro) / greatest({NORMAL} * {middle.format('desvios')}, {spread})"))
     return scored.withColumn("esperado", F.expr("exp(tipico + centro)")).where(
         (F.col("puntaje") >= score) & (F.col("consumo") >= (1 + rise) * F.col("esperado"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hidromet.functions.names import normalize_key_py
 from hidromet.operators import conformance
 from hidromet.operators.leaks import leak_suspects
-from hidromet.plans import loads, quality, warehouse
+from hidromet.plans import analytics, loads, quality, warehouse
 from hidromet.schemas import CONSUMPTION_STAGING
 from hidromet.sources.csv_files import read_csv, write_csv
 from hidromet.sources.tables import read_table
@@ -42,7 +42,7 @@ def test_usable_and_other_records_add_up_to_the_input(spark, data_dir):
     assert aside.where("motivo IS NULL").count() == 0 < aside.count()
 
 
-@pytest.mark.parametrize("job", [quality.conform_consumption_records])
+@pytest.mark.parametrize("job", [quality.conform_consumption_records, analytics.leak_suspects])
 def test_no_join_gathers_the_records_of_a_name(spark, data_dir, job, monkeypatch):
     """Tables above the size for automatic broadcasts, as large inputs are."""
     plans, conform = [], conformance.conform_records
